@@ -1,0 +1,70 @@
+"""A keyed table stored as Parquet versions, updated by key.
+
+Each write produces a complete new version folder ``v=<n>``; readers take
+the newest committed version, so a failed write never leaves a
+half-applied table.  Applying the same rows
+twice gives the same content.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions of the table, oldest first.
+
+    Spark's file commit moves a job's files into place only when the job
+    succeeds, so a version folder with data files is complete.  Only the
+    file listing is read, not the data.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    found = set()
+    for f in files:
+        m = re.search(r"/v=(\d+)/", f)
+        if m:
+            found.add(int(m.group(1)))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    done = versions(spark, path)
+    if not done:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    return spark.read.parquet(f"{path}/v={done[-1]}")
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/v={version}")
+
+
+def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Insert or replace ``rows`` by key; other rows of the table stay.
+
+    A null key fails the job.  The new version is the old one without the
+    keys being written, plus the new rows (one per key), in one shuffle.
+    """
+    guard = F.lit(None)
+    for k in key:
+        guard = F.when(F.col(k).isNull(), F.raise_error(F.lit(f"null key column {k}"))).otherwise(guard)
+    checked = rows.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
+    others = [c for c in rows.columns if c not in key]
+    incoming = (checked.groupBy(*key).agg(F.max(F.struct(*others)).alias("_r"))
+                       .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]))
+    current = read_current(spark, path)
+    done = versions(spark, path)
+    if current is None:
+        merged = incoming
+    else:
+        kept = current.join(incoming.select(*key), list(key), "left_anti")
+        merged = kept.unionByName(incoming)
+    write_version(merged, path, (done[-1] + 1) if done else 0)
+    return read_current(spark, path)
