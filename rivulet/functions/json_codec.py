@@ -8,7 +8,7 @@ every field: a text ``"7"`` and a number ``7`` are told apart, which plain
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reasons a message is rejected, in the order they are tested.
@@ -19,38 +19,6 @@ BAD_COUNT = "bad_count"
 _INT_TEXT = r"^-?[0-9]+\z"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def json_string_field(v: Column, name: str) -> Column:
-    """A field that must be a JSON string; any other JSON type gives null."""
-    f = _field(v, name)
-    return F.when(F.schema_of_variant(f) == F.lit("STRING"),
-                  F.variant_get(f, "$", "string"))
-
-
-def json_int_field(v: Column, name: str) -> tuple[Column, Column]:
-    """A 32-bit integer field given as a JSON integer or as digit text.
-
-    Returns ``(value, bad)``: ``value`` is the integer (null when the field
-    is missing or JSON null); ``bad`` is true when the field is present but
-    of any other form (fraction, exponent, boolean, object, out of range,
-    text that is not an optional minus followed by digits).
-    """
-    f = _field(v, name)
-    kind = F.schema_of_variant(f)
-    as_text = F.variant_get(f, "$", "string")
-    from_number = F.try_variant_get(f, "$", "int")
-    from_text = F.when(as_text.rlike(_INT_TEXT),
-                       as_text.try_cast("int"))
-    value = (F.when(kind == "BIGINT", from_number)
-              .when(kind == "STRING", from_text))
-    absent = f.isNull() | (kind == "VOID")
-    bad = ~absent & value.isNull()
-    return value, bad
-
-
 def is_json_object(text: Column, v: Column) -> Column:
     """True when ``text`` is one complete JSON object (trailing text refused)."""
     return (v.isNotNull()
@@ -58,26 +26,46 @@ def is_json_object(text: Column, v: Column) -> Column:
             & text.rlike(r"\}\s*$"))
 
 
-def decode_counted_message(value: Column) -> Column:
-    """Decode ``{"SOURCE": s, "TOPIC": t, "COUNT": n}`` messages.
+def decode_counted_messages(df: DataFrame, value: str = "value") -> DataFrame:
+    """Decode ``{"SOURCE": s, "TOPIC": t, "COUNT": n}`` messages in ``value``.
+
+    Adds ``SOURCE``, ``TOPIC`` (JSON strings, else null), ``COUNT`` (a JSON
+    integer or digit text fitting 32 bits; null when missing or JSON null)
+    and ``error``: null for a decoded message, else ``null_value``,
+    ``not_object`` or ``bad_count``; the fields are null when ``error`` is set.
+    Extra fields are ignored.
 
-    Returns a struct ``(SOURCE, TOPIC, COUNT, error)``.  ``error`` is null
-    for a decoded message, else ``null_value``, ``not_object`` or
-    ``bad_count``; the three fields are null whenever ``error`` is set.
-    Extra fields are ignored and a missing field is null.
+    The work is staged in separate projections (parse once, then pick the
+    fields, then read their JSON types) so that the optimizer does not copy
+    the parse into every output column.
     """
-    v = F.try_parse_json(value)
-    count, bad_count = json_int_field(v, "COUNT")
-    error = (F.when(value.isNull(), F.lit(NULL_VALUE))
-              .when(~is_json_object(value, v), F.lit(NOT_OBJECT))
-              .when(bad_count, F.lit(BAD_COUNT)))
-    ok = error.isNull()
-    return F.struct(
-        F.when(ok, json_string_field(v, "SOURCE")).alias("SOURCE"),
-        F.when(ok, json_string_field(v, "TOPIC")).alias("TOPIC"),
-        F.when(ok, count).alias("COUNT"),
-        error.alias("error"),
-    )
+    keep = df.columns
+    v = df.withColumn("_v", F.try_parse_json(F.col(value)))
+    fields = v.select(
+        *keep,
+        is_json_object(F.col(value), F.col("_v")).alias("_obj"),
+        *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_{n}") for n in ("SOURCE", "TOPIC", "COUNT")])
+    typed = fields.select(
+        *keep, "_obj",
+        *[F.schema_of_variant(f"_{n}").alias(f"_{n}_kind") for n in ("SOURCE", "TOPIC", "COUNT")],
+        *[F.variant_get(f"_{n}", "$", "string").alias(f"_{n}_text") for n in ("SOURCE", "TOPIC", "COUNT")],
+        F.try_variant_get("_COUNT", "$", "int").alias("_COUNT_int"),
+        F.col("_COUNT").isNull().alias("_COUNT_missing"))
+    count = (F.when(F.col("_COUNT_kind") == "BIGINT", F.col("_COUNT_int"))
+              .when((F.col("_COUNT_kind") == "STRING") & F.col("_COUNT_text").rlike(_INT_TEXT),
+                    F.col("_COUNT_text").try_cast("int")))
+    absent = F.col("_COUNT_missing") | (F.col("_COUNT_kind") == "VOID")
+    checked = typed.withColumn("_count", count).withColumn(
+        "error",
+        F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
+         .when(~F.col("_obj"), F.lit(NOT_OBJECT))
+         .when(~absent & F.col("_count").isNull(), F.lit(BAD_COUNT)))
+    ok = F.col("error").isNull()
+
+    def text(n: str) -> Column:
+        return F.when(ok & (F.col(f"_{n}_kind") == "STRING"), F.col(f"_{n}_text"))
+    return checked.select(*keep, text("SOURCE").alias("SOURCE"), text("TOPIC").alias("TOPIC"),
+                          F.when(ok, F.col("_count")).alias("COUNT"), "error")
 
 
 def fail_on_error(error: Column, what: str = "message") -> Column:

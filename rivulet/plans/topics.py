@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.json_codec import decode_counted_message, fail_on_error, to_json_keep_nulls
+from rivulet.functions.json_codec import decode_counted_messages, fail_on_error, to_json_keep_nulls
 from rivulet.operators.keyed import latest_per_key
 from rivulet.operators.running import running_aggregates
 from rivulet.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -44,13 +44,10 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
 
     In strict mode the job fails on the first message that cannot be decoded.
     """
-    d = decode_counted_message(F.col("value"))
-    out = messages.withColumn("_d", d)
+    out = decode_counted_messages(messages)
     if strict:
-        out = out.withColumn("_d", F.coalesce(fail_on_error(F.col("_d.error")), F.col("_d")))
-    return (out.select(*[c for c in messages.columns if c != "value"],
-                       F.col("_d.SOURCE").alias("SOURCE"), F.col("_d.TOPIC").alias("TOPIC"),
-                       F.col("_d.COUNT").alias("COUNT"), F.col("_d.error").alias("error")))
+        out = out.withColumn("error", F.coalesce(fail_on_error(F.col("error")), F.col("error")))
+    return out.drop("value")
 
 
 def accepted_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:

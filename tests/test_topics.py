@@ -5,9 +5,8 @@ import re
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from rivulet.functions.json_codec import decode_counted_message
+from rivulet.functions.json_codec import decode_counted_messages
 from rivulet.plans import topics
 from tests.util import read_pandas, rows, sort_rows
 
@@ -63,8 +62,8 @@ EDGE_VALUES = [
 
 def test_decode_edge_cases(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(EDGE_VALUES)], "i int, value string")
-    got = df.select("i", decode_counted_message(F.col("value")).alias("d")).select(
-        "i", "d.SOURCE", "d.TOPIC", "d.COUNT", "d.error").orderBy("i").collect()
+    got = decode_counted_messages(df).select(
+        "i", "SOURCE", "TOPIC", "COUNT", "error").orderBy("i").collect()
     for r in got:
         assert tuple(r)[1:] == model_decode(EDGE_VALUES[r[0]]), EDGE_VALUES[r[0]]
 
