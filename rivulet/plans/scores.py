@@ -20,6 +20,8 @@ from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available
+from rivulet.streaming.replay import replay_in_slices, slices_by
+from rivulet.streaming.stateful import stream_change_trace
 
 TABLE = "score_changes"
 
@@ -99,6 +101,24 @@ def changelog_score_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.change_trace(valid(spark, base_dir), "name", "seq", "score")
 
 
+def stream_score_trace(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:
+    """The change trace computed by a streaming query; the emitted rows read back.
+
+    Valid changes are replayed in ``slices`` micro-batches in ``seq`` order,
+    so each name's changes arrive in order across micro-batches as the
+    stateful step requires.
+    """
+    work = scratch_dir(spark, "score-trace")
+    sliced = slices_by(valid(spark, base_dir), F.col("seq"), slices)
+    out = f"{work}/trace"
+    upsert_log.init_log(spark, out, stream_change_trace(valid(spark, base_dir)).schema)
+
+    def build(stream: DataFrame):
+        return for_each_batch(stream_change_trace(stream), upsert_log.batch_writer(out), "append")
+    replay_in_slices(spark, sliced, slices, work, build)
+    return upsert_log.read_log(spark, out).drop(upsert_log.BATCH_COL)
+
+
 def upsert_records_from_trace(trace: DataFrame) -> DataFrame:
     """Keyed JSON upsert records; ``-U`` rows give none, ``-D`` a null value."""
     key = to_json_keep_nulls("name")

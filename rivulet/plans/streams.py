@@ -20,8 +20,9 @@ from rivulet.session import scratch_dir
 from rivulet.sinks.console import console_writer
 from rivulet.sinks.rolling_text import read_text_lines, write_rolling_text
 from rivulet.sources.tables import read_table
-from rivulet.streaming.replay import collect_batches, replay_in_time_slices, time_slices
+from rivulet.streaming.replay import collect_batches, replay_in_slices, time_slices
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available
+from rivulet.streaming.stateful import emit_once_word_counts, run_until_flushed
 from rivulet.sinks import upsert_log
 
 EVENTS = "name_events"
@@ -115,7 +116,7 @@ def run_watermarked(spark: SparkSession, rows: DataFrame, order_keys: list[str],
     def build(stream: DataFrame):
         counts = windowed_counts_with_watermark(stream, time_col, keys, width, delay, value)
         return for_each_batch(counts, upsert_log.batch_writer(out), "append")
-    replay_in_time_slices(spark, sliced, slices, work, build)
+    replay_in_slices(spark, sliced, slices, work, build)
     return upsert_log.read_log(spark, out).drop(upsert_log.BATCH_COL)
 
 
@@ -135,3 +136,22 @@ def topic_minute_totals_watermarked(spark: SparkSession, base_dir: str, delay: s
     return run_watermarked(spark, accepted, ["topic_name", "partition"], "offset", "timestamp",
                            ["SOURCE", "TOPIC"], "1 minute", delay, "COUNT", slices,
                            "topic-minutes").select("window_start", "SOURCE", "TOPIC", "total")
+
+
+# ---------------------------------------------------------------- emit once
+
+def window_word_count_emit_once(spark: SparkSession, base_dir: str, width_seconds: int = 5,
+                                trigger: str = "1 second") -> DataFrame:
+    """Word counts per processing-time window of the line stream, each
+    (window, word) emitted once after the window closes; all rows emitted
+    over the run read back."""
+    work = scratch_dir(spark, "emit-once")
+    lines = table_stream(spark, base_dir, words.TABLE).select("value")
+    counts = emit_once_word_counts(lines, width_seconds=width_seconds)
+    out = f"{work}/windows"
+    upsert_log.init_log(spark, out, counts.schema)
+    query = (for_each_batch(counts, upsert_log.batch_writer(out), "append")
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(processingTime=trigger).start())
+    run_until_flushed(query)
+    return upsert_log.read_log(spark, out).drop(upsert_log.BATCH_COL)

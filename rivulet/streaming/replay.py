@@ -5,7 +5,7 @@ and writes every micro-batch into its own output folder; the run stops by
 itself once the input is read, and a restart from the same checkpoint reads
 nothing twice (a batch repeated after a failure overwrites its own folder).
 
-``replay_in_time_slices`` feeds a table to one streaming query slice by
+``replay_in_slices`` feeds a table to one streaming query slice by
 slice, in the order of a time column, for jobs whose result depends on
 arrival order (event-time watermarks).  Each slice is one micro-batch, so
 the watermark only moves between slices.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,18 +43,22 @@ def collect_batches(spark: SparkSession, stream: DataFrame, out: str, checkpoint
     return upsert_log.read_log(spark, out)
 
 
-def time_slices(df: DataFrame, time_col: str, slices: int) -> DataFrame:
-    """Add ``_slice``: ``slices`` equal spans of ``time_col`` from first to last."""
-    bounds = df.select(F.min(F.unix_micros(F.col(time_col))).alias("lo"),
-                       F.max(F.unix_micros(F.col(time_col))).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+def slices_by(df: DataFrame, position: Column, slices: int) -> DataFrame:
+    """Add ``_slice``: ``slices`` equal spans of the numeric ``position``."""
+    bounds = df.select(position.alias("_p"))
+    lo = bounds.select(F.min("_p")).scalar()
+    hi = bounds.select(F.max("_p")).scalar()
     width = F.greatest((hi - lo + F.lit(1)) / F.lit(slices), F.lit(1.0))
-    return df.withColumn(SLICE, F.least(F.floor((F.unix_micros(F.col(time_col)) - lo) / width),
+    return df.withColumn(SLICE, F.least(F.floor((position - lo) / width),
                                         F.lit(slices - 1)).cast("int"))
 
 
-def replay_in_time_slices(spark: SparkSession, sliced: DataFrame, slices: int, work: str,
+def time_slices(df: DataFrame, time_col: str, slices: int) -> DataFrame:
+    """Add ``_slice``: ``slices`` equal spans of ``time_col`` from first to last."""
+    return slices_by(df, F.unix_micros(F.col(time_col)), slices)
+
+
+def replay_in_slices(spark: SparkSession, sliced: DataFrame, slices: int, work: str,
                           build: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Feed ``sliced`` (with ``_slice`` in ``0..slices-1``) to a stream in order.
 

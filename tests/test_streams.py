@@ -89,3 +89,24 @@ def test_topic_minute_totals_watermarked(spark, sf):
     for key, vals in lo_all.items():
         if key[0] + pd.Timedelta(minutes=1) < last - pd.Timedelta(seconds=20) and any(s for s, _ in vals):
             assert key in got, key
+
+
+def test_emit_once_window_counts(spark, sf):
+    from tests.test_words import model_split
+    pdf = read_pandas(sf, "text_lines")
+    totals = Counter(w for v in pdf["value"] for w in model_split(v))
+    got = streams.window_word_count_emit_once(spark, sf).collect()
+    keys = [(r["window_start"], r["word"]) for r in got]
+    assert len(keys) == len(set(keys))
+    per_word = Counter()
+    for r in got:
+        assert r["cnt"] >= 1
+        assert (r["window_end"] - r["window_start"]).total_seconds() == 5
+        assert r["window_start"].timestamp() % 5 == 0
+        per_word[r["word"]] += r["cnt"]
+    assert per_word == totals
+
+
+def test_stream_trace_equals_batch(spark, sf):
+    from rivulet.plans import scores
+    assert rows(scores.stream_score_trace(spark, sf)) == rows(scores.changelog_score_trace(spark, sf))
