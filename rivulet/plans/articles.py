@@ -135,3 +135,40 @@ def upsert_articles(spark: SparkSession, target_path: str, source: DataFrame) ->
 def reconcile_articles(source: DataFrame, target: DataFrame) -> DataFrame:
     """Ids missing from, extra in, or changed in the target."""
     return reconcile(source, target, ["id"], ["title", "author", "submission_date"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored articles that state what the jobs
+# return; the tests compare the jobs with them.
+
+AUTHOR_DATED_COUNT_SQL = """
+SELECT author, COUNT(*) AS articles, COUNT(submission_date) AS dated FROM articles GROUP BY author
+"""
+
+ARTICLE_COLUMN_EDITS_SQL = """
+SELECT id, title, author || 'sunny' AS author, submission_date FROM articles
+"""
+
+ARTICLE_CONSTRAINT_CHECK_SQL = """
+WITH c AS (SELECT id, COUNT(*) AS n FROM articles WHERE id IS NOT NULL GROUP BY id),
+r AS (
+  SELECT a.id, concat_ws(',',
+      CASE WHEN a.id IS NULL THEN 'id_null' END,
+      CASE WHEN c.n > 1 THEN 'id_repeated' END,
+      CASE WHEN a.title IS NULL THEN 'title_null' END,
+      CASE WHEN length(a.title) > 100 THEN 'title_length' END,
+      CASE WHEN a.author IS NULL THEN 'author_null' END,
+      CASE WHEN length(a.author) > 40 THEN 'author_length' END,
+      CASE WHEN length(a.submission_date) > 40 THEN 'date_length' END) AS reasons
+  FROM articles a LEFT JOIN c ON a.id = c.id
+)
+SELECT id, reasons = '' AS ok, reasons FROM r
+"""
+
+INSERT_SELECT_POSITIONAL_SQL = """
+SELECT id AS article_id, author AS writer, title AS headline FROM articles
+"""
+
+JDBC_ARTICLE_COPY_SQL = """
+SELECT id, title, author, submission_date FROM articles
+"""

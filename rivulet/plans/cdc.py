@@ -197,3 +197,74 @@ def cdc_comment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return (deltas.groupBy(F.col("a").alias("article_id"))
                   .agg(F.sum("w").cast("bigint").alias("comments"))
                   .filter(F.col("comments") > 0))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored feed that state what the jobs return;
+# the tests compare the jobs with them.
+
+CDC_CHANGE_COUNTS_SQL = """
+SELECT json_extract_string(payload, '$.source.db') AS db,
+       json_extract_string(payload, '$.source.table') AS table_name,
+       json_extract_string(payload, '$.op') AS op, COUNT(DISTINCT payload) AS events
+FROM article_changes GROUP BY 1, 2, 3
+"""
+
+CDC_COMMENT_COUNTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT payload FROM article_changes
+  WHERE json_extract_string(payload, '$.source.db') = 'blog'
+    AND json_extract_string(payload, '$.source.table') = 'comments'
+), d AS (
+  SELECT CAST(json_extract(payload, '$.after.article_id') AS BIGINT) AS a, 1 AS w
+  FROM e WHERE json_extract_string(payload, '$.op') IN ('c', 'r', 'u')
+  UNION ALL
+  SELECT CAST(json_extract(payload, '$.before.article_id') AS BIGINT) AS a, -1 AS w
+  FROM e WHERE json_extract_string(payload, '$.op') IN ('d', 'u')
+)
+SELECT a AS article_id, CAST(SUM(w) AS BIGINT) AS comments FROM d GROUP BY a HAVING SUM(w) > 0
+"""
+
+_ARTICLE_CHANGELOG_ROWS = """
+WITH e AS (
+  SELECT DISTINCT payload FROM article_changes
+  WHERE json_extract_string(payload, '$.source.db') = 'blog'
+    AND json_extract_string(payload, '$.source.table') = 'articles'
+), p AS (
+  SELECT json_extract_string(payload, '$.op') AS kind,
+         json_extract_string(payload, '$.source.file') AS file,
+         CAST(json_extract(payload, '$.source.pos') AS BIGINT) AS pos,
+         CAST(json_extract(payload, '$.source.row') AS INTEGER) AS "row",
+         CAST(json_extract(payload, '$.ts_ms') AS BIGINT) AS ts_ms,
+         json_extract(payload, '$.before') AS b, json_extract(payload, '$.after') AS a
+  FROM e
+), s AS (
+  SELECT file AS sfile, pos AS spos FROM p WHERE kind = 'r' ORDER BY file, pos LIMIT 1
+), k AS (
+  SELECT p.* FROM p LEFT JOIN s ON true
+  WHERE p.kind = 'r' OR s.sfile IS NULL OR p.file > s.sfile OR (p.file = s.sfile AND p.pos >= s.spos)
+), c AS (
+  SELECT '+I' AS op, a AS img, file, pos, "row", 0 AS ord, ts_ms FROM k WHERE kind IN ('r', 'c')
+  UNION ALL SELECT '-U', b, file, pos, "row", 0, ts_ms FROM k WHERE kind = 'u'
+  UNION ALL SELECT '+U', a, file, pos, "row", 1, ts_ms FROM k WHERE kind = 'u'
+  UNION ALL SELECT '-D', b, file, pos, "row", 0, ts_ms FROM k WHERE kind = 'd'
+), rows AS (
+  SELECT op, CAST(json_extract(img, '$.id') AS BIGINT) AS id,
+         json_extract_string(img, '$.title') AS title,
+         json_extract_string(img, '$.author') AS author,
+         json_extract_string(img, '$.submission_date') AS submission_date,
+         file, pos, "row", ord, ts_ms
+  FROM c
+)
+"""
+
+CDC_ARTICLE_CHANGELOG_SQL = _ARTICLE_CHANGELOG_ROWS + """
+SELECT op, id, title, author, submission_date, file, pos, "row", ord, ts_ms FROM rows
+"""
+
+CDC_ARTICLE_REPLICA_SQL = _ARTICLE_CHANGELOG_ROWS + """
+SELECT id, title, author, submission_date FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY file DESC, pos DESC, "row" DESC, ord DESC) AS rn
+  FROM rows WHERE op <> '-U'
+) WHERE rn = 1 AND op <> '-D'
+"""

@@ -80,3 +80,14 @@ def label_lookup(items: DataFrame, side: DataFrame, item_key: str, side_key: str
     reduced = side.groupBy(side_key).agg(F.max(side_name).alias(side_name))
     joined = lookup.left_lookup(items, reduced, item_key, side_key, [side_name])
     return joined.select(item_id, format_pair(F.col(item_name), F.col(side_name)).alias("label"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the stored side data that states what the reduction
+# returns; the tests compare the job with it.
+
+PERSON_AGES_LATEST_SQL = """
+SELECT name, age, row_no FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY name ORDER BY row_no DESC) AS rn FROM person_ages
+) WHERE rn = 1
+"""

@@ -173,3 +173,41 @@ def changelog_envelopes(changes: DataFrame) -> DataFrame:
 
 def score_changelog_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changelog_envelopes(valid(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored changelog that state what the table jobs
+# return; the tests compare the jobs with them.
+
+_VALID_WEIGHTED = """
+WITH v AS (
+  SELECT DISTINCT ON (seq) seq, op, name, score FROM score_changes
+  WHERE op IN ('+I', '-U', '+U', '-D')
+), w AS (
+  SELECT seq, op, name, score, CASE WHEN op IN ('+I', '+U') THEN 1 ELSE -1 END AS w FROM v
+)
+"""
+
+CHANGELOG_SCORE_TOTALS_SQL = _VALID_WEIGHTED + """
+SELECT name,
+       CASE WHEN SUM(CASE WHEN score IS NOT NULL THEN w ELSE 0 END) = 0 THEN NULL
+            ELSE CAST(SUM(w * score) AS BIGINT) END AS score
+FROM w GROUP BY name HAVING SUM(w) > 0
+"""
+
+SCORE_ROW_COUNTS_SQL = _VALID_WEIGHTED + """
+SELECT name, CAST(SUM(w) AS BIGINT) AS rows,
+       CAST(SUM(CASE WHEN score IS NOT NULL THEN w ELSE 0 END) AS BIGINT) AS scored_rows
+FROM w GROUP BY name HAVING SUM(w) > 0
+"""
+
+SCORE_TABLE_MULTISET_SQL = _VALID_WEIGHTED + """
+SELECT name, score, CAST(SUM(w) AS BIGINT) AS copies
+FROM w GROUP BY name, score HAVING SUM(w) > 0
+"""
+
+SCORE_TABLE_KEYED_SQL = _VALID_WEIGHTED + """
+SELECT name, score, seq FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY name ORDER BY seq DESC) AS rn FROM w
+) WHERE rn = 1 AND op IN ('+I', '+U')
+"""

@@ -263,3 +263,46 @@ def topic_late_message_report(spark: SparkSession, base_dir: str,
     return (marked.filter(lag_us > allowed_disorder_seconds * 1_000_000)
                   .select("partition", "offset", "timestamp",
                           F.floor(lag_us / 1000).cast("bigint").alias("lag_ms")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables that state what the decoding jobs
+# return; the tests compare the jobs with them.
+
+TOPIC_JSON_DECODE_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", value,
+         CASE WHEN coalesce(json_valid(value), false) THEN value END AS j
+  FROM topic_messages
+), m AS (
+  SELECT partition, "offset", value, j,
+         json_type(j) AS t, json_type(j, '$.COUNT') AS ct, json_extract_string(j, '$.COUNT') AS cs
+  FROM r
+), d AS (
+  SELECT *, CASE
+      WHEN value IS NULL THEN 'null_value'
+      WHEN j IS NULL OR t <> 'OBJECT' THEN 'not_object'
+      WHEN ct IS NULL OR ct = 'NULL' THEN NULL
+      WHEN ct IN ('BIGINT', 'UBIGINT') AND TRY_CAST(cs AS INTEGER) IS NOT NULL THEN NULL
+      WHEN ct = 'VARCHAR' AND regexp_full_match(cs, '-?[0-9]+')
+           AND TRY_CAST(cs AS INTEGER) IS NOT NULL THEN NULL
+      ELSE 'bad_count' END AS error
+  FROM m
+)
+SELECT partition, "offset",
+       CASE WHEN error IS NULL AND json_type(j, '$.SOURCE') = 'VARCHAR'
+            THEN json_extract_string(j, '$.SOURCE') END AS SOURCE,
+       CASE WHEN error IS NULL AND json_type(j, '$.TOPIC') = 'VARCHAR'
+            THEN json_extract_string(j, '$.TOPIC') END AS TOPIC,
+       CASE WHEN error IS NULL AND ct IS NOT NULL AND ct <> 'NULL'
+            THEN TRY_CAST(cs AS INTEGER) END AS COUNT,
+       error
+FROM d
+"""
+
+TOPIC_REJECT_COUNTS_SQL = f"""
+SELECT partition, error, COUNT(*) AS messages
+FROM ({TOPIC_JSON_DECODE_SQL}) decoded
+WHERE error IS NOT NULL
+GROUP BY partition, error
+"""

@@ -105,3 +105,27 @@ def word_distinct_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact token count and estimated distinct words per hour."""
     return hourly_tokens(spark, base_dir).groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("tokens"), approx_distinct("word").alias("words"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored lines that state what the token jobs
+# return; the tests compare the jobs with them.
+
+_LINE_PARTS = """
+WITH t AS (
+  SELECT line_id, CASE WHEN value = '' THEN ['']
+                       WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(value, ' '), ' ') END AS parts
+  FROM text_lines
+)
+"""
+
+LINE_TOKENS_SQL = _LINE_PARTS + """
+SELECT line_id, CAST(UNNEST(generate_series(0, len(parts) - 1)) AS INTEGER) AS pos,
+       UNNEST(parts) AS word
+FROM t WHERE len(parts) > 0
+"""
+
+WORD_TOTALS_SQL = _LINE_PARTS + """
+SELECT word, COUNT(*) AS cnt FROM (SELECT UNNEST(parts) AS word FROM t) GROUP BY word
+"""
