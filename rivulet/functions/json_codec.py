@@ -64,8 +64,12 @@ def decode_counted_messages(df: DataFrame, value: str = "value") -> DataFrame:
 
     def text(n: str) -> Column:
         return F.when(ok & (F.col(f"_{n}_kind") == "STRING"), F.col(f"_{n}_text"))
-    return checked.select(*keep, text("SOURCE").alias("SOURCE"), text("TOPIC").alias("TOPIC"),
-                          F.when(ok, F.col("_count")).alias("COUNT"), "error")
+    decoded = F.struct(text("SOURCE").alias("SOURCE"), text("TOPIC").alias("TOPIC"),
+                       F.when(ok, F.col("_count")).alias("COUNT"), F.col("error"))
+    # Emitting the fields through a generator keeps later filters on them
+    # (such as ``error IS NULL``) above this step; pushed below, a filter
+    # would repeat the whole decoding inside its condition.
+    return checked.select(*keep, F.inline(F.array(decoded)))
 
 
 def fail_on_error(error: Column, what: str = "message") -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.dedupe import drop_copies
 from rivulet.operators.keyed import latest_per_key
 from rivulet.operators.running import DEFAULT_CHUNK_SPAN, running_aggregates
 
@@ -33,8 +34,9 @@ def is_valid_op(op: str | Column = "op") -> Column:
 
 
 def valid_changes(df: DataFrame, seq: str = "seq", op: str = "op") -> DataFrame:
-    """Changes with a valid kind, one per ``seq`` (repeated deliveries dropped)."""
-    return df.filter(is_valid_op(op)).dropDuplicates([seq])
+    """Changes with a valid kind, one per ``seq`` (repeated deliveries are
+    copies and are dropped)."""
+    return drop_copies(df.filter(is_valid_op(op)), [seq])
 
 
 def rejected_changes(df: DataFrame, op: str = "op") -> DataFrame:
@@ -89,7 +91,7 @@ def keyed_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[st
 
 
 def change_trace(df: DataFrame, key: str, seq: str, value: str, op: str = "op",
-                 chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                 chunk_span: int = DEFAULT_CHUNK_SPAN, drop_copies: bool = False) -> DataFrame:
     """Report the per-key total as a trace of ``+I``, ``-U``, ``+U``, ``-D`` rows.
 
     Changes of a key are applied in ``seq`` order.  After each change the
@@ -97,7 +99,8 @@ def change_trace(df: DataFrame, key: str, seq: str, value: str, op: str = "op",
     that appears emits ``+I``, a changed total emits ``-U`` (old) and ``+U``
     (new, ``ord`` 1), an unchanged total emits nothing, and a key whose last
     row goes emits ``-D`` (old).  Running sums are computed with chunked
-    carries, so a hot key is not sorted in a single task.  Batch only; see
+    carries, so a hot key is not sorted in a single task; ``drop_copies``
+    removes repeated deliveries inside the same shuffle.  Batch only; see
     ``rivulet.streaming.trace`` for the stateful streaming form.
     """
     w = weight(op)
@@ -107,7 +110,7 @@ def change_trace(df: DataFrame, key: str, seq: str, value: str, op: str = "op",
         df, [key], seq,
         {"_n": ("sum", w), "_m": ("sum", F.when(has, w).otherwise(0)),
          "_t": ("sum", F.when(has, w * v).otherwise(0))},
-        inclusive=True, chunk_span=chunk_span)
+        inclusive=True, chunk_span=chunk_span, drop_copies=drop_copies)
     prev_n = F.col("_n") - w
     prev_m = F.col("_m") - F.when(has, w).otherwise(0)
     prev_t = F.col("_t") - F.when(has, w * v).otherwise(0)

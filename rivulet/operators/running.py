@@ -41,16 +41,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: str,
                        aggregates: Mapping[str, tuple[str, Column]],
                        inclusive: bool = True,
-                       chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                       chunk_span: int = DEFAULT_CHUNK_SPAN,
+                       drop_copies: bool = False) -> DataFrame:
     """Add one column per entry of ``aggregates``: ``name -> (kind, expr)``.
 
     Each new column aggregates ``expr`` over the rows of the same ``keys``
     whose ``order`` is smaller (and, when ``inclusive``, the row itself).
     ``order`` must be numeric and unique within a key.  Rows without an
     earlier row get null for an exclusive aggregate.
+
+    With ``drop_copies`` identical rows are removed first, inside the same
+    shuffle (by key and chunk) that the final window needs.
     """
     chunk = F.floor(F.col(order) / F.lit(chunk_span))
     staged = df.withColumn("_chunk", chunk)
+    if drop_copies:
+        staged = staged.repartition(*keys, "_chunk").distinct()
     for name, (_, expr) in aggregates.items():
         staged = staged.withColumn(f"_in_{name}", expr)
 

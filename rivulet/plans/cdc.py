@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.keyed import apply_upserts
+from rivulet.session import scratch_dir
 from rivulet.sources.tables import read_table
+from rivulet.streaming.replica import batch_merger, read_replica
+from rivulet.streaming.runner import file_stream, run_available
 
 TABLE = "article_changes"
 
@@ -65,8 +68,8 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """Parsed envelopes, one per distinct payload text."""
-    return parse_envelopes(feed).dropDuplicates(["payload"])
+    """Parsed envelopes, one per distinct payload text (removed before parsing)."""
+    return parse_envelopes(feed.select("payload").distinct())
 
 
 def cdc_capture_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,8 +150,37 @@ def replica(changelog: DataFrame, key: str = "id",
     return apply_upserts(applied, [key], POSITION, values, F.col("op") == "-D").select(*columns)
 
 
-def cdc_article_replica(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replica(article_changelog(spark, base_dir))
+def snapshot_position(events: DataFrame) -> tuple[str, int] | None:
+    """The (file, pos) of the snapshot events, or None when there are none."""
+    row = events.filter(F.col("op") == "r").select(F.min(F.struct("file", "pos")).alias("p")).first()
+    return None if row is None or row["p"] is None else (row["p"]["file"], row["p"]["pos"])
+
+
+def stream_article_replica(spark: SparkSession, feed: DataFrame, snapshot: tuple[str, int] | None,
+                           replica_path: str, checkpoint: str) -> None:
+    """Keep a replica current from a CDC feed stream, one merge per micro-batch.
+
+    Replayed envelopes are removed by payload in the streaming state, rows
+    before the snapshot position are dropped, and each micro-batch's
+    changelog rows are merged into the replica by id; a restart resumes from
+    the checkpoint, and a repeated batch leaves the replica unchanged.
+    """
+    kept = capture_filter(feed.select("payload"), ["blog"], ["blog\\.articles"])
+    events = parse_envelopes(kept.dropDuplicates(["payload"]))
+    rows = changelog_rows(after_snapshot(events, snapshot))
+    values = [c for c in ARTICLE_COLUMNS if c != "id"]
+    run_available(rows.writeStream.foreachBatch(batch_merger(replica_path, "id", values)),
+                  checkpoint)
+
+
+def cdc_article_replica(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The articles replica, kept current by a streaming merge of the feed."""
+    work = scratch_dir(spark, "article-replica")
+    snapshot = snapshot_position(table_events(read_feed(spark, base_dir), "blog", "articles"))
+    feed = file_stream(spark, base_dir, read_feed(spark, base_dir).schema, files_per_batch,
+                       glob=f"{TABLE}.parquet")
+    stream_article_replica(spark, feed, snapshot, f"{work}/replica", f"{work}/checkpoint")
+    return read_replica(spark, f"{work}/replica", "id", [c for c in ARTICLE_COLUMNS if c != "id"])
 
 
 def cdc_article_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import format_pair
 from rivulet.operators import lookup
+from rivulet.operators.dedupe import drop_copies
 from rivulet.sources.tables import read_table
 
 EVENTS, SIDE = "name_events", "person_ages"
@@ -44,9 +45,8 @@ def enrich_with_ages(events: DataFrame, side: DataFrame) -> DataFrame:
     after it, by ``event_id``.
     """
     joined = lookup.left_lookup(events, latest_ages(side), "name", "name", ["age"])
-    return (joined.dropDuplicates(["event_id"])
-                  .select("event_id", "ts", "name", "age",
-                          format_pair(F.col("name"), F.col("age")).alias("label")))
+    return drop_copies(joined, ["event_id"]).select(
+        "event_id", "ts", "name", "age", format_pair(F.col("name"), F.col("age")).alias("label"))
 
 
 def age_lookup_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def age_lookup_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_lookup_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event with the age valid at its time from the versioned side data."""
-    events = read_events(spark, base_dir).dropDuplicates(["event_id"])
+    events = drop_copies(read_events(spark, base_dir), ["event_id"])
     return lookup.as_of_lookup(events, read_side(spark, base_dir), "name", "ts",
                                "name", "updated_at", "row_no", ["age"]).select(
         "event_id", "ts", "name", "age", "row_no")
@@ -63,7 +63,7 @@ def age_lookup_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_lookup_miss_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names without a side entry, with their event count and time range."""
-    events = read_events(spark, base_dir).dropDuplicates(["event_id"])
+    events = drop_copies(read_events(spark, base_dir), ["event_id"])
     missed = lookup.misses(events, read_side(spark, base_dir), "name", "name")
     return missed.groupBy("name").agg(F.count(F.lit(1)).alias("events"),
                                       F.min("ts").alias("first_ts"),

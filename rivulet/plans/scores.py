@@ -46,7 +46,7 @@ def stream_score_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
     are removed by ``seq`` in the streaming state, so a restart from the
     checkpoint neither loses nor double counts a change.
     """
-    changes = stream.filter(cl.is_valid_op("op")).dropDuplicates(["seq"])
+    changes = cl.valid_changes(stream)
     sums = cl.weighted_sums(changes, ["name"], "score")
     upsert_log.init_log(spark, sink_path, sums.schema)
     run_available(for_each_batch(sums, upsert_log.batch_writer(sink_path)),
@@ -98,7 +98,9 @@ def score_table_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def changelog_score_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record-by-record trace of the per-name totals (+I, -U, +U, -D)."""
-    return cl.change_trace(valid(spark, base_dir), "name", "seq", "score")
+    changes = read_changes(spark, base_dir).filter(cl.is_valid_op("op"))
+    return cl.change_trace(changes.select("seq", "op", "name", "score"), "name", "seq", "score",
+                           drop_copies=True)
 
 
 def stream_score_trace(spark: SparkSession, base_dir: str, slices: int = 3) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import upper_text
 from rivulet.operators.columns import rename_by_position
+from rivulet.operators.dedupe import drop_copies
 from rivulet.operators.running import running_aggregates
 from rivulet.plans import topics, words
 from rivulet.session import scratch_dir
@@ -123,7 +124,7 @@ def run_watermarked(spark: SparkSession, rows: DataFrame, order_keys: list[str],
 def name_window_counts_watermarked(spark: SparkSession, base_dir: str, delay: str = "20 seconds",
                                    slices: int = 8) -> DataFrame:
     """Name events per 5-second event-time window, appended once per window."""
-    events = read_table(spark, base_dir, EVENTS).dropDuplicates(["event_id"])
+    events = drop_copies(read_table(spark, base_dir, EVENTS), ["event_id"])
     return run_watermarked(spark, events, [], "event_id", "ts", ["name"], "5 seconds", delay,
                            None, slices, "name-windows").select("window_start", "name", "cnt")
 

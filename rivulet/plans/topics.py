@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.json_codec import decode_counted_messages, fail_on_error, to_json_keep_nulls
+from rivulet.operators.dedupe import drop_copies
 from rivulet.operators.keyed import latest_per_key
 from rivulet.operators.running import running_aggregates
 from rivulet.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -58,23 +59,23 @@ def accepted_messages(messages: DataFrame, columns: list[str] | None = None) ->
     """
     columns = columns or ["SOURCE", "TOPIC", "COUNT"]
     decoded = decode_messages(messages.select(*IDENTITY, *[c for c in ("timestamp", "value")]))
-    return (decoded.filter(F.col("error").isNull())
-                   .select(*IDENTITY, *[c for c in columns if c not in IDENTITY])
-                   .dropDuplicates(IDENTITY))
+    return drop_copies(decoded.filter(F.col("error").isNull())
+                              .select(*IDENTITY, *[c for c in columns if c not in IDENTITY]),
+                       IDENTITY)
 
 
 def topic_json_decode(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Every record of the topic with its decoded fields or rejection reason."""
     messages = read_messages(spark, base_dir).select(*IDENTITY, "value")
-    decoded = decode_messages(messages, strict=strict).dropDuplicates(IDENTITY)
-    return decoded.select("partition", "offset", "SOURCE", "TOPIC", "COUNT", "error")
+    decoded = decode_messages(messages, strict=strict)
+    return drop_copies(decoded, IDENTITY).select("partition", "offset", "SOURCE", "TOPIC", "COUNT", "error")
 
 
 def topic_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected records per partition and reason, each record once."""
     messages = read_messages(spark, base_dir).select(*IDENTITY, "value")
-    rejected = (decode_messages(messages).filter(F.col("error").isNotNull())
-                .select(*IDENTITY, "error").dropDuplicates(IDENTITY))
+    rejected = drop_copies(decode_messages(messages).filter(F.col("error").isNotNull())
+                           .select(*IDENTITY, "error"), IDENTITY)
     return rejected.groupBy("partition", "error").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -110,9 +111,8 @@ def stream_upsert_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
     quarantine folder.  Both resume from their checkpoints.
     """
     decoded = decode_messages(with_topic_name(stream).select(*IDENTITY, "value"))
-    accepted = (decoded.filter(F.col("error").isNull())
-                       .select(*IDENTITY, "SOURCE", "TOPIC", "COUNT")
-                       .dropDuplicates(IDENTITY))
+    accepted = drop_copies(decoded.filter(F.col("error").isNull())
+                                  .select(*IDENTITY, "SOURCE", "TOPIC", "COUNT"), IDENTITY)
     records = upsert_records(running_totals(accepted), count_type)
     upsert_log.init_log(spark, sink_path, records.schema)
     run_available(for_each_batch(records, upsert_log.batch_writer(sink_path)),
@@ -244,21 +244,21 @@ def topic_heavy_hitters_approx(spark: SparkSession, base_dir: str, share: float
 # ---------------------------------------------------------------- lateness
 
 def with_partition_high_water(messages: DataFrame, inclusive: bool = False,
-                              chunk_span: int | None = None) -> DataFrame:
+                              chunk_span: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Add ``high_water``: the highest timestamp of earlier offsets in the partition."""
     kwargs = {"chunk_span": chunk_span} if chunk_span else {}
     return running_aggregates(
         messages, ["topic_name", "partition"], "offset",
-        {"high_water": ("max", F.col("timestamp"))}, inclusive=inclusive, **kwargs)
+        {"high_water": ("max", F.col("timestamp"))}, inclusive=inclusive,
+        drop_copies=drop_copies, **kwargs)
 
 
 def topic_late_message_report(spark: SparkSession, base_dir: str,
                               allowed_disorder_seconds: int = ALLOWED_DISORDER_SECONDS) -> DataFrame:
     """Records whose timestamp lags their partition's running maximum by more
     than the allowed disorder, with the lag in whole milliseconds."""
-    records = (read_messages(spark, base_dir)
-               .select(*IDENTITY, "timestamp").dropDuplicates(IDENTITY))
-    marked = with_partition_high_water(records)
+    records = read_messages(spark, base_dir).select(*IDENTITY, "timestamp")
+    marked = with_partition_high_water(records, drop_copies=True)
     lag_us = F.unix_micros("high_water") - F.unix_micros("timestamp")
     return (marked.filter(lag_us > allowed_disorder_seconds * 1_000_000)
                   .select("partition", "offset", "timestamp",

@@ -1,0 +1,15 @@
+"""A change-data-capture feed: the table's current rows as snapshot
+envelopes, followed by the logged change envelopes after the snapshot."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def cdc_feed(snapshot_envelopes: DataFrame, log_envelopes: DataFrame) -> DataFrame:
+    """Union of snapshot and log envelopes (column ``payload``), batch or stream.
+
+    Consumers order the feed by log position, and snapshot rows sort first;
+    ``rivulet.plans.cdc`` turns it into changelog rows.
+    """
+    return snapshot_envelopes.select("payload").unionByName(log_envelopes.select("payload"))

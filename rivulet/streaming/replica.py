@@ -1,0 +1,51 @@
+"""A replica table kept current by applying changelog micro-batches by key.
+
+Each micro-batch of changelog rows is merged into a versioned Parquet table
+(``rivulet.sinks.keyed_table``): for every key the row with the latest log
+position wins, whether it comes from the table or the batch.  Deleted keys
+stay as tombstones with their position, so an older change that arrives
+later (a snapshot overlapping the log, or a replayed batch) cannot revive
+them.  Re-applying a batch leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.operators.keyed import latest_per_key
+from rivulet.sinks import keyed_table
+
+POSITION = ["file", "pos", "row", "ord"]
+
+
+def _positioned(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    return changes.filter(F.col("op") != "-U").select(
+        key, *values, *POSITION, (F.col("op") == "-D").alias("deleted"))
+
+
+def merge_batch(spark: SparkSession, path: str, changes: DataFrame, key: str,
+                values: Sequence[str]) -> None:
+    """Merge one batch of changelog rows into the replica at ``path``."""
+    batch = _positioned(changes, key, values)
+    current = keyed_table.read_current(spark, path, batch.schema)
+    both = current.unionByName(batch)
+    merged = latest_per_key(both, [key], [F.struct(*POSITION)], [*values, *POSITION, "deleted"])
+    done = keyed_table.versions(spark, path)
+    keyed_table.write_version(merged, path, (done[-1] + 1) if done else 0)
+
+
+def batch_merger(path: str, key: str, values: Sequence[str]):
+    """A ``foreachBatch`` function that merges each micro-batch into the replica."""
+    def _merge(batch: DataFrame, _batch_id: int) -> None:
+        merge_batch(batch.sparkSession, path, batch, key, values)
+    return _merge
+
+
+def read_replica(spark: SparkSession, path: str, key: str, values: Sequence[str]) -> DataFrame:
+    current = keyed_table.read_current(spark, path)
+    if current is None:
+        raise ValueError(f"no replica at {path}")
+    return current.filter(~F.col("deleted")).select(key, *values)
