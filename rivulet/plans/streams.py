@@ -122,7 +122,7 @@ def run_watermarked(spark: SparkSession, rows: DataFrame, order_keys: list[str],
 
 
 def name_window_counts_watermarked(spark: SparkSession, base_dir: str, delay: str = "20 seconds",
-                                   slices: int = 8) -> DataFrame:
+                                   slices: int = 4) -> DataFrame:
     """Name events per 5-second event-time window, appended once per window."""
     events = drop_copies(read_table(spark, base_dir, EVENTS), ["event_id"])
     return run_watermarked(spark, events, [], "event_id", "ts", ["name"], "5 seconds", delay,
@@ -130,7 +130,7 @@ def name_window_counts_watermarked(spark: SparkSession, base_dir: str, delay: st
 
 
 def topic_minute_totals_watermarked(spark: SparkSession, base_dir: str, delay: str = "20 seconds",
-                                    slices: int = 8) -> DataFrame:
+                                    slices: int = 4) -> DataFrame:
     """COUNT per (SOURCE, TOPIC) per one-minute event-time window, appended once."""
     accepted = topics.accepted_messages(topics.read_messages(spark, base_dir),
                                         ["SOURCE", "TOPIC", "COUNT", "timestamp"])

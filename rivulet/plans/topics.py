@@ -108,14 +108,16 @@ def stream_upsert_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
     Two queries share the source: one keeps the totals per (SOURCE, TOPIC)
     in update mode and appends each micro-batch's changed keys to a keyed
     upsert log; the other writes rejected records with their reason to a
-    quarantine folder.  Both resume from their checkpoints.
+    quarantine folder.  Both resume from their checkpoints.  Repeated
+    deliveries are removed before decoding, so the decoding runs after the
+    shuffle by record identity, on all of its partitions.
     """
-    decoded = decode_messages(with_topic_name(stream).select(*IDENTITY, "value"))
-    accepted = drop_copies(decoded.filter(F.col("error").isNull())
-                                  .select(*IDENTITY, "SOURCE", "TOPIC", "COUNT"), IDENTITY)
-    records = upsert_records(running_totals(accepted), count_type)
-    upsert_log.init_log(spark, sink_path, records.schema)
-    run_available(for_each_batch(records, upsert_log.batch_writer(sink_path)),
+    records = drop_copies(with_topic_name(stream).select(*IDENTITY, "value"), IDENTITY)
+    decoded = decode_messages(records)
+    accepted = decoded.filter(F.col("error").isNull()).select(*IDENTITY, "SOURCE", "TOPIC", "COUNT")
+    totals = upsert_records(running_totals(accepted), count_type)
+    upsert_log.init_log(spark, sink_path, totals.schema)
+    run_available(for_each_batch(totals, upsert_log.batch_writer(sink_path)),
                   f"{checkpoint}/totals")
     rejected = decoded.filter(F.col("error").isNotNull()).select(*IDENTITY, "error")
     run_available(rejected.writeStream.format("parquet").option("path", quarantine_path)
