@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import upper_text
+from rivulet.functions.text import format_fields
 from rivulet.operators.columns import rename_by_position
 from rivulet.operators.dedupe import drop_copies
 from rivulet.operators.running import running_aggregates
@@ -20,6 +20,7 @@ from rivulet.plans import topics, words
 from rivulet.session import scratch_dir
 from rivulet.sinks.console import console_writer
 from rivulet.sinks.rolling_text import read_text_lines, write_rolling_text
+from rivulet.sources.generated import generated_rows
 from rivulet.sources.tables import read_table
 from rivulet.streaming.replay import collect_batches, replay_in_slices, time_slices
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available
@@ -156,3 +157,19 @@ def window_word_count_emit_once(spark: SparkSession, base_dir: str, width_second
              .trigger(processingTime=trigger).start())
     run_until_flushed(query)
     return upsert_log.read_log(spark, out).drop(upsert_log.BATCH_COL)
+
+
+# ---------------------------------------------------------------- generated files
+
+def generated_text_files(spark: SparkSession, rows: int, folder: str,
+                         records_per_file: int = 50000) -> DataFrame:
+    """Generate ``rows`` reproducible rows, select them with SQL, render each
+    as ``"<f0> <f1>"`` (nulls as ``null``) and write rolling text files;
+    the files read back."""
+    view = f"generated_{abs(hash(folder)) % 10**9}"
+    generated_rows(spark, rows).createOrReplaceTempView(view)
+    picked = spark.sql(f"SELECT f0, f1 FROM {view}")
+    lines = picked.select(format_fields(F.col("f0"), F.col("f1")).alias("value"))
+    lines.write.option("maxRecordsPerFile", records_per_file).option("lineSep", "\n").mode(
+        "overwrite").text(folder)
+    return read_text_lines(spark, folder)

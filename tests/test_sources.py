@@ -63,3 +63,12 @@ def test_text_records_from_binary(spark):
         "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
     got = as_text_records(df).collect()[0]
     assert (got["key"], got["value"]) == ("k", '{"a":1}')
+
+
+def test_generated_text_files(spark):
+    from rivulet.plans.streams import generated_text_files
+    folder = tempfile.mkdtemp(prefix="rivulet-gen-") + "/out"
+    got = generated_text_files(spark, 500, folder, records_per_file=100)
+    lines = sorted(r[0] for r in got.collect())
+    assert len(lines) == 500
+    assert "7919 00:00:37" in lines
