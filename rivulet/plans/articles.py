@@ -137,7 +137,7 @@ def reconcile_articles(source: DataFrame, target: DataFrame) -> DataFrame:
     return reconcile(source, target, ["id"], ["title", "author", "submission_date"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the stored articles that state what the jobs
 # return; the tests compare the jobs with them.
 

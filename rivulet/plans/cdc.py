@@ -132,6 +132,22 @@ def article_changelog(spark: SparkSession, base_dir: str,
     return changelog_rows(after_snapshot(events, snapshot_position))
 
 
+def stream_article_changelog(spark: SparkSession, feed: DataFrame, snapshot: tuple[str, int] | None,
+                             out: str, checkpoint: str) -> None:
+    """Write the changelog rows of a CDC feed stream as JSON lines.
+
+    The capture filter runs before row images are parsed, replayed
+    envelopes are removed by payload in the streaming state, and a restart
+    resumes after the last committed micro-batch.
+    """
+    kept = capture_filter(feed.select("payload"), ["blog"], ["blog\\.articles"])
+    rows = changelog_rows(after_snapshot(parse_envelopes(kept.dropDuplicates(["payload"])), snapshot))
+    lines = rows.select(F.to_json(F.struct("op", *ARTICLE_COLUMNS, "file", "pos", "row", "ord", "ts_ms"),
+                                  {"ignoreNullFields": "false"}).alias("value"))
+    run_available(lines.writeStream.format("text").option("path", out).outputMode("append"),
+                  checkpoint)
+
+
 def cdc_article_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     return article_changelog(spark, base_dir).select(
         "op", *ARTICLE_COLUMNS, "file", "pos", "row", "ord", "ts_ms")
@@ -231,7 +247,7 @@ def cdc_comment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                   .filter(F.col("comments") > 0))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the stored feed that state what the jobs return;
 # the tests compare the jobs with them.
 

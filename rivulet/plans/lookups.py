@@ -82,7 +82,7 @@ def label_lookup(items: DataFrame, side: DataFrame, item_key: str, side_key: str
     return joined.select(item_id, format_pair(F.col(item_name), F.col(side_name)).alias("label"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statement over the stored side data that states what the reduction
 # returns; the tests compare the job with it.
 

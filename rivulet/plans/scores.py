@@ -177,7 +177,7 @@ def score_changelog_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changelog_envelopes(valid(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the stored changelog that state what the table jobs
 # return; the tests compare the jobs with them.
 

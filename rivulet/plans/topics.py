@@ -267,7 +267,7 @@ def topic_late_message_report(spark: SparkSession, base_dir: str,
                           F.floor(lag_us / 1000).cast("bigint").alias("lag_ms")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the stored tables that state what the decoding jobs
 # return; the tests compare the jobs with them.
 

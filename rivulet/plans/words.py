@@ -107,7 +107,7 @@ def word_distinct_approx(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tokens"), approx_distinct("word").alias("words"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the stored lines that state what the token jobs
 # return; the tests compare the jobs with them.
 
