@@ -1,8 +1,9 @@
 """CDC jobs checked against a sequential replay of the envelopes in Python."""
 
+from collections import Counter, defaultdict
 import json
+import os
 import re
-from collections import Counter, defaultdict
 
 import pytest
 
@@ -12,6 +13,11 @@ from tests.util import read_pandas, rows, sort_rows
 COLS = ["id", "title", "author", "submission_date"]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
 def feed(sf):
     return read_pandas(sf, "article_changes")

@@ -1,11 +1,17 @@
 """Lookup jobs checked against dictionary lookups in plain Python."""
 
+import os
 import pytest
 
 from rivulet.plans import lookups
 from tests.util import read_pandas, rows, sort_rows
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def _n(v):
     return None if v is None or v != v else v
 

@@ -1,7 +1,8 @@
 """Changelog jobs checked against a sequential replay in plain Python."""
 
-import json
 from collections import Counter, defaultdict
+import json
+import os
 
 import pytest
 
@@ -11,6 +12,11 @@ from tests.util import read_pandas, rows, sort_rows
 VALID = ("+I", "-U", "+U", "-D")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def _w(op):
     return 1 if op in ("+I", "+U") else -1
 

@@ -1,8 +1,9 @@
 """Topic jobs checked against a plain-Python model of message decoding."""
 
+from collections import defaultdict
 import json
+import os
 import re
-from collections import defaultdict
 
 import pytest
 
@@ -13,6 +14,11 @@ from tests.util import read_pandas, rows, sort_rows
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def _reject_constant(name):
     raise ValueError(name)
 

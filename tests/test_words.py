@@ -1,6 +1,7 @@
 """Word jobs checked against the line-splitting rules in plain Python."""
 
 from collections import Counter, defaultdict
+import os
 
 import pandas as pd
 import pytest
@@ -11,6 +12,11 @@ from rivulet.plans import words
 from tests.util import read_pandas, rows, sort_rows
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def model_split(line):
     if line == "":
         return [""]
