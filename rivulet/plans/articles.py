@@ -90,6 +90,7 @@ def snapshot_envelopes(rows: DataFrame, db: str = "blog", table: str = "articles
 
 
 def article_snapshot_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every article as a snapshot envelope (``op`` r) in JSON."""
     return snapshot_envelopes(read_articles(spark, base_dir))
 
 

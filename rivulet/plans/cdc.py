@@ -73,6 +73,7 @@ def distinct_events(feed: DataFrame) -> DataFrame:
 
 
 def cdc_capture_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows of the captured database and table (defaults: blog, blog.articles)."""
     return capture_filter(read_feed(spark, base_dir)).select("line_no", "received_at", "payload")
 
 
@@ -149,6 +150,7 @@ def stream_article_changelog(spark: SparkSession, feed: DataFrame, snapshot: tup
 
 
 def cdc_article_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changelog rows of the captured articles: snapshot first, then logged changes."""
     return article_changelog(spark, base_dir).select(
         "op", *ARTICLE_COLUMNS, "file", "pos", "row", "ord", "ts_ms")
 
@@ -228,6 +230,7 @@ def version_history(changelog: DataFrame, key: str = "id",
 
 
 def cdc_article_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every captured article with where it starts and ends."""
     return version_history(article_changelog(spark, base_dir))
 
 

@@ -50,6 +50,7 @@ def enrich_with_ages(events: DataFrame, side: DataFrame) -> DataFrame:
 
 
 def age_lookup_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct event with its name's latest age and a ``name->age`` label."""
     return enrich_with_ages(read_events(spark, base_dir), read_side(spark, base_dir))
 
 

@@ -131,6 +131,7 @@ def upsert_records_from_trace(trace: DataFrame) -> DataFrame:
 
 
 def score_totals_upsert_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed JSON upsert records of the per-name totals trace; a delete has a null value."""
     return upsert_records_from_trace(changelog_score_trace(spark, base_dir))
 
 
@@ -142,6 +143,7 @@ def score_changelog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_changelog_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seq and status of every changelog row that fails a check."""
     return score_changelog_quarantine(spark, base_dir).select("seq", "status")
 
 
@@ -174,6 +176,7 @@ def changelog_envelopes(changes: DataFrame) -> DataFrame:
 
 
 def score_changelog_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid changes as CDC envelopes, each update's two halves paired."""
     return changelog_envelopes(valid(spark, base_dir))
 
 

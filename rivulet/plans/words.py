@@ -37,6 +37,7 @@ def words(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ()) ->
 
 
 def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per token of each line with its 0-based position."""
     return tokens(read_lines(spark, base_dir)).select(
         "line_id", F.col("pos").cast("int").alias("pos"), "word")
 
