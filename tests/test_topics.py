@@ -242,3 +242,18 @@ def test_upsert_read_back(spark, sf):
         if last["value"] is not None:
             expected.append((key, last["value"], last["partition"], last["offset"]))
     assert rows(topics.upsert_topic_read_back(spark, sf)) == sort_rows(expected)
+
+
+def test_int_sink_fails_when_a_total_does_not_fit(spark, sf):
+    totals = topics.running_totals(topics.accepted_messages(topics.read_messages(spark, sf)))
+    too_big = totals.filter("COUNT > 2147483647 OR COUNT < -2147483648").count()
+    if too_big == 0:
+        pytest.skip("no total exceeds 32 bits in this table")
+    with pytest.raises(Exception):
+        topics.upsert_records(totals, count_type="int").collect()
+    assert topics.upsert_records(totals).count() == totals.count()
+
+
+def test_strict_decoding_fails_on_first_bad_message(spark, sf):
+    with pytest.raises(Exception):
+        topics.topic_json_decode(spark, sf, strict=True).collect()
