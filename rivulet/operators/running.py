@@ -38,22 +38,30 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.select(left["*"], *[right[c] for c in right.columns if c not in keys])
 
 
-def running_aggregates(df: DataFrame, keys: Sequence[str], order: str,
+def running_aggregates(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
                        aggregates: Mapping[str, tuple[str, Column]],
                        inclusive: bool = True,
                        chunk_span: int = DEFAULT_CHUNK_SPAN,
-                       drop_copies: bool = False) -> DataFrame:
+                       drop_copies: bool = False,
+                       following: bool = False,
+                       chunk: Column | None = None) -> DataFrame:
     """Add one column per entry of ``aggregates``: ``name -> (kind, expr)``.
 
     Each new column aggregates ``expr`` over the rows of the same ``keys``
-    whose ``order`` is smaller (and, when ``inclusive``, the row itself).
-    ``order`` must be numeric and unique within a key.  Rows without an
-    earlier row get null for an exclusive aggregate.
+    that come before the row in ``order`` (after it, with ``following``),
+    and the row itself when ``inclusive``.  ``order`` is one column or a
+    list of columns giving a total order within a key; rows without such
+    neighbours get null for an exclusive aggregate.
+
+    Chunks are ``floor(order / chunk_span)`` for a single numeric order, or
+    the ``chunk`` expression, which must not decrease along ``order``.
 
     With ``drop_copies`` identical rows are removed first, inside the same
     shuffle (by key and chunk) that the final window needs.
     """
-    chunk = F.floor(F.col(order) / F.lit(chunk_span))
+    orders = [order] if isinstance(order, str) else list(order)
+    if chunk is None:
+        chunk = F.floor(F.col(orders[0]) / F.lit(chunk_span))
     staged = df.withColumn("_chunk", chunk)
     if drop_copies:
         staged = staged.repartition(*keys, "_chunk").distinct()
@@ -62,16 +70,20 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: str,
 
     per_chunk = staged.groupBy(*keys, "_chunk").agg(
         *[_AGGS[kind](f"_in_{name}").alias(f"_c_{name}") for name, (kind, _) in aggregates.items()])
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    others = (by_chunk.rowsBetween(1, Window.unboundedFollowing) if following
+              else by_chunk.rowsBetween(Window.unboundedPreceding, -1))
     carries = per_chunk.select(
         *keys, "_chunk",
-        *[_AGGS[kind](f"_c_{name}").over(before).alias(f"_carry_{name}")
+        *[_AGGS[kind](f"_c_{name}").over(others).alias(f"_carry_{name}")
           for name, (kind, _) in aggregates.items()])
 
     joined = _null_safe_join(staged, carries, [*keys, "_chunk"])
-    end = Window.currentRow if inclusive else -1
-    within = (Window.partitionBy(*keys, "_chunk").orderBy(order)
-                    .rowsBetween(Window.unboundedPreceding, end))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*orders)
+    if following:
+        within = in_chunk.rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
+    else:
+        within = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     out = joined
     for name, (kind, _) in aggregates.items():
         local = _AGGS[kind](f"_in_{name}").over(within)

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.keyed import apply_upserts
+from rivulet.operators.running import DEFAULT_CHUNK_SPAN, running_aggregates
 from rivulet.session import scratch_dir
 from rivulet.sources.tables import read_table
 from rivulet.streaming.replica import batch_merger, read_replica
@@ -208,21 +209,27 @@ def cdc_article_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = DEFAUL
 
 
 def version_history(changelog: DataFrame, key: str = "id",
-                    columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
+                    columns: Sequence[str] = ARTICLE_COLUMNS,
+                    chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """One row per version of each key: its image, where it starts and ends.
 
     ``+I``/``+U`` rows start versions (numbered from 1 per key); a version
     ends at the key's next ``-U`` or ``-D``; the current one has no end.
+    Both the running version number and the next end are chunked running
+    aggregates over log position, so a key with a very long history is
+    not sorted in a single task.
     """
-    w = Window.partitionBy(key).orderBy(*POSITION)
+    starts = F.col("op").isin("+I", "+U")
     ending = F.when(F.col("op").isin("-U", "-D"),
-                    F.struct("file", "pos", "row", (F.col("op") == "-D").alias("deleted")))
-    nxt = F.first(ending, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
-    starts = (changelog.withColumn("_end", nxt)
-                       .filter(F.col("op").isin("+I", "+U"))
-                       .withColumn("version", F.row_number().over(w).cast("int")))
-    return starts.select(
-        key, "version", *[c for c in columns if c != key],
+                    F.struct("file", "pos", "row", "ord", (F.col("op") == "-D").alias("deleted")))
+    chunk = F.struct(F.col("file"), F.floor(F.col("pos") / F.lit(chunk_span)).alias("c"))
+    numbered = running_aggregates(changelog, [key], POSITION,
+                                  {"_version": ("sum", F.when(starts, 1).otherwise(0))},
+                                  inclusive=True, chunk=chunk)
+    ended = running_aggregates(numbered, [key], POSITION, {"_end": ("min", ending)},
+                               inclusive=False, following=True, chunk=chunk)
+    return ended.filter(starts).select(
+        key, F.col("_version").cast("int").alias("version"), *[c for c in columns if c != key],
         F.col("file").alias("from_file"), F.col("pos").alias("from_pos"),
         F.col("row").alias("from_row"), F.col("_end.file").alias("to_file"),
         F.col("_end.pos").alias("to_pos"), F.col("_end.row").alias("to_row"),

@@ -1,6 +1,6 @@
 """CDC jobs checked against a sequential replay of the envelopes in Python."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 import json
 import os
 import re
@@ -131,3 +131,8 @@ def test_comment_counts(spark, sf, events):
             c[e["before"]["article_id"]] -= 1
             c[e["after"]["article_id"]] += 1
     assert rows(cdc.cdc_comment_counts(spark, sf)) == sort_rows([(k, v) for k, v in c.items() if v > 0])
+
+
+def test_history_small_chunks_equal_large(spark, sf):
+    rows_ = cdc.article_changelog(spark, sf)
+    assert rows(cdc.version_history(rows_, chunk_span=50000)) == rows(cdc.version_history(rows_))

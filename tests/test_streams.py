@@ -4,7 +4,6 @@ checked against the input and against the bounds a watermark allows."""
 from collections import Counter, defaultdict
 
 import pandas as pd
-import pytest
 
 from rivulet.plans import streams
 from tests.util import read_pandas, rows, sort_rows
