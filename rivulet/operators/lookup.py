@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.keyed import latest_per_key
 
-# Largest side table, in rows, that is copied to every executor.
+# Largest side table that is copied to every executor: rows and estimated bytes.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def latest_entries(side: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
@@ -26,13 +27,26 @@ def latest_entries(side: DataFrame, key: str, order: str, values: Sequence[str])
     return latest_per_key(side, [key], [order], [*values, order])
 
 
-def checked_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``side`` with a broadcast hint when it has at most ``max_rows`` rows.
+def side_size(side: DataFrame) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``side``, measured by one small aggregation.
 
-    The count runs one small job over the side data only.
+    Text and binary columns count their length, other columns eight bytes.
     """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    widths = [F.coalesce(F.length(F.col(f"`{n}`")), F.lit(0)) if t in ("string", "binary")
+              else F.lit(8) for n, t in side.dtypes]
+    width = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    row = side.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
+def checked_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``side`` with a broadcast hint when its measured size is within bounds.
+
+    Above either bound the side is left to a shuffled join.
+    """
+    rows, size = side_size(side)
+    return F.broadcast(side) if rows <= max_rows and size <= max_bytes else side
 
 
 def left_lookup(events: DataFrame, side: DataFrame, event_key: str, side_key: str,

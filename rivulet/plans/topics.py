@@ -91,9 +91,13 @@ def upsert_records(totals: DataFrame, count_type: str = "bigint") -> DataFrame:
     """Keyed upsert records: JSON key ``{SOURCE, TOPIC}``, JSON value of all fields.
 
     ``count_type`` is the COUNT type the sink declares; a total that does not
-    fit it fails the write (ANSI casts raise on overflow).
+    fit it fails the write, whatever the session's ANSI setting.
     """
-    count = F.col("COUNT").cast(count_type)
+    count = F.col("COUNT")
+    if count_type in ("int", "integer"):
+        count = F.when((count > 2**31 - 1) | (count < -(2**31)), F.raise_error(F.concat(
+            F.lit("COUNT total does not fit INT: "), count.cast("string")))).otherwise(count)
+    count = count.cast(count_type)
     return totals.select(
         "SOURCE", "TOPIC", count.alias("COUNT"),
         to_json_keep_nulls("SOURCE", "TOPIC").alias("key"),

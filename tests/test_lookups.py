@@ -81,3 +81,19 @@ def test_miss_report(spark, sf, side, events):
         agg[name] = (c + 1, min(lo, e.ts), max(hi, e.ts))
     expected = [(k, c, lo, hi) for k, (c, lo, hi) in agg.items()]
     assert rows(lookups.age_lookup_miss_report(spark, sf)) == sort_rows(expected)
+
+
+def test_broadcast_only_within_bounds(spark, sf):
+    from rivulet.operators.lookup import checked_broadcast, side_size
+    side = spark.read.parquet(f"{sf}/person_ages.parquet")
+    n, size = side_size(side)
+    assert n == side.count() and size > 0
+    events = spark.read.parquet(f"{sf}/name_events.parquet")
+    small = events.join(checked_broadcast(side), "name", "left")
+    big = events.join(checked_broadcast(side, max_rows=10), "name", "left")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in big._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
