@@ -16,7 +16,7 @@ from rivulet.catalog import ColumnSpec, TableSpec
 from rivulet.functions.envelopes import SNAPSHOT, envelope_json, image, null_image
 from rivulet.functions.text import append_text
 from rivulet.operators.columns import add_columns, drop_columns, replace_columns
-from rivulet.operators.constraints import check_rows
+from rivulet.operators.constraints import check_rows, split_violations
 from rivulet.operators.reconcile import reconcile
 from rivulet.session import scratch_dir
 from rivulet.sinks import keyed_table
@@ -58,6 +58,12 @@ def article_constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_rows(read_articles(spark, base_dir), ARTICLES).select("id", "ok", "reasons")
 
 
+def article_constraint_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The articles a write in quarantine mode sets aside: every column of
+    each violating row, with the rules it breaks."""
+    return split_violations(read_articles(spark, base_dir), ARTICLES)[1]
+
+
 # The sink of the positional insert: columns matched by position.
 POSITIONAL_SINK = TableSpec(
     name="article_sink",
@@ -166,6 +172,22 @@ r AS (
 SELECT id, reasons = '' AS ok, reasons FROM r
 """
 
+ARTICLE_CONSTRAINT_QUARANTINE_SQL = """
+WITH c AS (SELECT id, COUNT(*) AS n FROM articles WHERE id IS NOT NULL GROUP BY id),
+r AS (
+  SELECT a.*, concat_ws(',',
+      CASE WHEN a.id IS NULL THEN 'id_null' END,
+      CASE WHEN c.n > 1 THEN 'id_repeated' END,
+      CASE WHEN a.title IS NULL THEN 'title_null' END,
+      CASE WHEN length(a.title) > 100 THEN 'title_length' END,
+      CASE WHEN a.author IS NULL THEN 'author_null' END,
+      CASE WHEN length(a.author) > 40 THEN 'author_length' END,
+      CASE WHEN length(a.submission_date) > 40 THEN 'date_length' END) AS reasons
+  FROM articles a LEFT JOIN c ON a.id = c.id
+)
+SELECT id, title, author, submission_date, reasons FROM r WHERE reasons <> ''
+"""
+
 INSERT_SELECT_POSITIONAL_SQL = """
 SELECT id AS article_id, author AS writer, title AS headline FROM articles
 """

@@ -241,6 +241,24 @@ def cdc_article_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return version_history(article_changelog(spark, base_dir))
 
 
+def cdc_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay between a change's log time and its first arrival, per captured
+    table: events, smallest, largest and approximate median lag in ms.
+
+    Snapshot events carry no log time and are left out; a replayed envelope
+    counts at its first arrival.
+    """
+    first = read_feed(spark, base_dir).groupBy("payload").agg(F.min("received_at").alias("_at"))
+    src = F.from_json("payload", "op string, source struct<db:string,`table`:string,ts_ms:bigint>")
+    lag = first.select(src.alias("_e"), "_at").filter(F.col("_e.op") != "r").select(
+        F.col("_e.source.db").alias("db"), F.col("_e.source.table").alias("table_name"),
+        (F.unix_millis("_at") - F.col("_e.source.ts_ms")).alias("lag_ms"))
+    return lag.groupBy("db", "table_name").agg(
+        F.count(F.lit(1)).alias("events"), F.min("lag_ms").alias("min_lag_ms"),
+        F.max("lag_ms").alias("max_lag_ms"),
+        F.percentile_approx("lag_ms", 0.5, 10000).alias("p50_lag_ms"))
+
+
 def cdc_comment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comments per article from the captured comments table (positive counts)."""
     events = table_events(read_feed(spark, base_dir), "blog", "comments")

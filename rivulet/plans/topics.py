@@ -247,6 +247,27 @@ def topic_heavy_hitters_approx(spark: SparkSession, base_dir: str, share: float
     return heavy_hitters(accepted, "SOURCE", share, "messages")
 
 
+# ---------------------------------------------------------------- partitions
+
+def topic_partition_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: records, repeated deliveries, offset range and
+    offsets missing from it, to check a dump or a consumer against the topic.
+
+    Copies are counted per record identity first (a hash aggregate with a
+    map-side step), then summed per partition.
+    """
+    per_record = (read_messages(spark, base_dir).groupBy(*IDENTITY)
+                  .agg(F.count(F.lit(1)).alias("_copies")))
+    return (per_record.groupBy("topic_name", "partition")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats"),
+                 F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+            .select(F.col("topic_name").alias("topic"), "partition", "records", "repeats",
+                    "first_offset", "last_offset",
+                    (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
+                    .alias("missing_offsets")))
+
+
 # ---------------------------------------------------------------- lateness
 
 def with_partition_high_water(messages: DataFrame, inclusive: bool = False,
@@ -306,6 +327,14 @@ SELECT partition, "offset",
 FROM d
 """
 
+TOPIC_PARTITION_REPORT_SQL = """
+SELECT topic, partition, COUNT(*) AS records, CAST(SUM(c - 1) AS BIGINT) AS repeats,
+       MIN("offset") AS first_offset, MAX("offset") AS last_offset,
+       MAX("offset") - MIN("offset") + 1 - COUNT(*) AS missing_offsets
+FROM (SELECT topic, partition, "offset", COUNT(*) AS c FROM topic_messages GROUP BY 1, 2, 3)
+GROUP BY topic, partition
+"""
+
 TOPIC_REJECT_COUNTS_SQL = f"""
 SELECT partition, error, COUNT(*) AS messages
 FROM ({TOPIC_JSON_DECODE_SQL}) decoded

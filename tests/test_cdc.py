@@ -136,3 +136,23 @@ def test_comment_counts(spark, sf, events):
 def test_history_small_chunks_equal_large(spark, sf):
     rows_ = cdc.article_changelog(spark, sf)
     assert rows(cdc.version_history(rows_, chunk_span=50000)) == rows(cdc.version_history(rows_))
+
+
+def test_capture_lag(spark, sf, feed):
+    first = {}
+    for r in feed.itertuples(index=False):
+        if r.payload not in first or r.received_at < first[r.payload]:
+            first[r.payload] = r.received_at
+    lags = {}
+    for p, at in first.items():
+        e = json.loads(p)
+        if e["op"] == "r":
+            continue
+        key = (e["source"]["db"], e["source"]["table"])
+        lags.setdefault(key, []).append(int(at.value // 1_000_000) - e["source"]["ts_ms"])
+    got = cdc.cdc_capture_lag(spark, sf).collect()
+    assert {(r["db"], r["table_name"]) for r in got} == set(lags)
+    for r in got:
+        vals = sorted(lags[(r["db"], r["table_name"])])
+        assert (r["events"], r["min_lag_ms"], r["max_lag_ms"]) == (len(vals), vals[0], vals[-1])
+        assert r["p50_lag_ms"] in vals

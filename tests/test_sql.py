@@ -11,6 +11,8 @@ from rivulet.plans import articles, cdc, lookups, scores, shared, topics, words
 CASES = [
     (topics.topic_json_decode, topics.TOPIC_JSON_DECODE_SQL),
     (topics.topic_reject_counts, topics.TOPIC_REJECT_COUNTS_SQL),
+    (topics.topic_partition_report, topics.TOPIC_PARTITION_REPORT_SQL),
+    (articles.article_constraint_quarantine, articles.ARTICLE_CONSTRAINT_QUARANTINE_SQL),
     (scores.changelog_score_totals, scores.CHANGELOG_SCORE_TOTALS_SQL),
     (scores.score_row_counts, scores.SCORE_ROW_COUNTS_SQL),
     (scores.score_table_multiset, scores.SCORE_TABLE_MULTISET_SQL),
