@@ -170,6 +170,5 @@ def generated_text_files(spark: SparkSession, rows: int, folder: str,
     generated_rows(spark, rows).createOrReplaceTempView(view)
     picked = spark.sql(f"SELECT f0, f1 FROM {view}")
     lines = picked.select(format_fields(F.col("f0"), F.col("f1")).alias("value"))
-    lines.write.option("maxRecordsPerFile", records_per_file).option("lineSep", "\n").mode(
-        "overwrite").text(folder)
+    lines.write.option("maxRecordsPerFile", records_per_file).option("lineSep", "\n").text(folder)
     return read_text_lines(spark, folder)

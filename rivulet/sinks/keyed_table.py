@@ -43,7 +43,7 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/v={version}")
+    df.write.parquet(f"{path}/v={version}")
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """A keyed upsert log kept as Parquet folders, one per micro-batch.
 
-Each micro-batch's records land in ``<path>/batch=<id>`` written in overwrite
-mode, so a batch that is replayed after a failure replaces its own output
-instead of adding to it.  Reading the log back keeps the last record per key
+Each micro-batch's records land in ``<path>/batch=<id>``.  The sink owns
+``path``: a batch folder is only ever written by this sink, and a batch that
+Spark replays after a failure overwrites its own folder with the same rows
+instead of adding them a second time.  Reading the log back keeps the last record per key
 (by batch, then an optional order within the batch) and drops keys whose
 last record is a delete.
 """
@@ -32,7 +33,7 @@ def batch_writer(path: str):
 def init_log(spark: SparkSession, path: str, schema) -> None:
     """Create the log with an empty first batch, so that it can be read back
     (with its schema) even when no micro-batch has produced records yet."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH_COL}=-1")
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{BATCH_COL}=-1")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ SLICE = "_slice"
 
 def stage_files(df: DataFrame, folder: str, rows_per_file: int) -> None:
     """Write ``df`` as Parquet files of at most ``rows_per_file`` rows each."""
-    df.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(folder)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
 
 def collect_batches(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
@@ -69,7 +69,7 @@ def replay_in_slices(spark: SparkSession, sliced: DataFrame, slices: int, work:
     batch Spark runs to advance the watermark).
     """
     staged, feed = f"{work}/staged", f"{work}/input"
-    sliced.write.partitionBy(SLICE).mode("overwrite").parquet(staged)
+    sliced.write.partitionBy(SLICE).parquet(staged)
     schema = sliced.drop(SLICE).schema
     for i in range(slices):
         try:
