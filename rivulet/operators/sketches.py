@@ -32,9 +32,10 @@ def heavy_hitters(df: DataFrame, item: str, share: float, count_col: str = "mess
 
     Counting runs as one grouped aggregation with a map-side partial count,
     so a dominant item costs one row per input partition in the shuffle.
-    The total row count is a scalar subquery over the same input, not a
-    join, and non-null ``item`` values only are reported.
+    The total is the sum of the per-item counts (null items included), a
+    scalar subquery over the same aggregate, so the input is read once.
+    Only non-null items are reported.
     """
-    counts = df.filter(F.col(item).isNotNull()).groupBy(item).agg(F.count(F.lit(1)).alias(count_col))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col(count_col) >= F.lit(share) * total)
+    counts = df.groupBy(item).agg(F.count(F.lit(1)).alias(count_col))
+    total = counts.select(F.sum(count_col)).scalar()
+    return counts.filter(F.col(item).isNotNull() & (F.col(count_col) >= F.lit(share) * total))

@@ -106,7 +106,7 @@ def upsert_records(totals: DataFrame, count_type: str = "bigint") -> DataFrame:
 
 def stream_upsert_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
                          quarantine_path: str, checkpoint: str,
-                         count_type: str = "bigint") -> None:
+                         count_type: str = "bigint", dedupe_horizon: str | None = None) -> None:
     """Run the keyed running totals over a message stream to the end of its input.
 
     Two queries share the source: one keeps the totals per (SOURCE, TOPIC)
@@ -114,9 +114,13 @@ def stream_upsert_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
     upsert log; the other writes rejected records with their reason to a
     quarantine folder.  Both resume from their checkpoints.  Repeated
     deliveries are removed before decoding, so the decoding runs after the
-    shuffle by record identity, on all of its partitions.
+    shuffle by record identity, on all of its partitions.  By default every
+    record identity stays in the state; ``dedupe_horizon`` bounds it to
+    that much record time (see ``operators.dedupe.drop_copies``).
     """
-    records = drop_copies(with_topic_name(stream).select(*IDENTITY, "value"), IDENTITY)
+    columns = [*IDENTITY, "value", *(["timestamp"] if dedupe_horizon else [])]
+    records = drop_copies(with_topic_name(stream).select(*columns), IDENTITY,
+                          "timestamp" if dedupe_horizon else None, dedupe_horizon)
     decoded = decode_messages(records)
     accepted = decoded.filter(F.col("error").isNull()).select(*IDENTITY, "SOURCE", "TOPIC", "COUNT")
     totals = upsert_records(running_totals(accepted), count_type)

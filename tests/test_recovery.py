@@ -71,3 +71,13 @@ def test_window_counts_over_many_batches(spark, sf):
                                   ["window_end", "cnt"], is_delete=F.lit(False))
     batch = words.window_word_counts(spark.read.parquet(f"{sf}/text_lines.parquet"))
     assert rows(got.select("window_start", "window_end", "word", "cnt")) == rows(batch)
+
+
+def test_topic_totals_with_bounded_dedupe_state(spark, sf):
+    files, schema = _staged_parts(spark, sf, "topic_messages", 2)
+    work = tempfile.mkdtemp(prefix="rivulet-horizon-")
+    _feed(files, f"{work}/feed")
+    stream = file_stream(spark, f"{work}/feed", schema, files_per_batch=1)
+    topics.stream_upsert_totals(spark, stream, f"{work}/up", f"{work}/q", f"{work}/ck",
+                                dedupe_horizon="30 days")
+    assert rows(topics.read_upsert_totals(spark, f"{work}/up")) == rows(topics.topic_totals(spark, sf))
