@@ -39,19 +39,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
-                       aggregates: Mapping[str, tuple[str, Column]],
+                       aggregates: Mapping[str, tuple],
                        inclusive: bool = True,
                        chunk_span: int = DEFAULT_CHUNK_SPAN,
                        drop_copies: bool = False,
                        following: bool = False,
                        chunk: Column | None = None) -> DataFrame:
-    """Add one column per entry of ``aggregates``: ``name -> (kind, expr)``.
+    """Add one column per entry of ``aggregates``.
 
-    Each new column aggregates ``expr`` over the rows of the same ``keys``
-    that come before the row in ``order`` (after it, with ``following``),
-    and the row itself when ``inclusive``.  ``order`` is one column or a
-    list of columns giving a total order within a key; rows without such
-    neighbours get null for an exclusive aggregate.
+    Each entry is ``name -> (kind, expr)`` or ``name -> (kind, expr,
+    direction, inclusive)``.  The new column aggregates ``expr`` over the
+    rows of the same ``keys`` that come before the row in ``order``
+    (``"preceding"``) or after it (``"following"``), and the row itself when
+    inclusive.  The short form takes ``following`` and ``inclusive`` from
+    the arguments.  ``order`` is one column or a list of columns giving a
+    total order within a key; rows without such neighbours get null for an
+    exclusive aggregate.  All entries share one shuffle.
 
     Chunks are ``floor(order / chunk_span)`` for a single numeric order, or
     the ``chunk`` expression, which must not decrease along ``order``.
@@ -59,36 +62,42 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: str | Sequence
     With ``drop_copies`` identical rows are removed first, inside the same
     shuffle (by key and chunk) that the final window needs.
     """
+    specs = {}
+    for name, spec in aggregates.items():
+        kind, expr = spec[0], spec[1]
+        after = (spec[2] == "following") if len(spec) > 2 else following
+        incl = spec[3] if len(spec) > 3 else inclusive
+        specs[name] = (kind, expr, after, incl)
     orders = [order] if isinstance(order, str) else list(order)
     if chunk is None:
         chunk = F.floor(F.col(orders[0]) / F.lit(chunk_span))
     staged = df.withColumn("_chunk", chunk)
     if drop_copies:
         staged = staged.repartition(*keys, "_chunk").distinct()
-    for name, (_, expr) in aggregates.items():
+    for name, (_, expr, _, _) in specs.items():
         staged = staged.withColumn(f"_in_{name}", expr)
 
     per_chunk = staged.groupBy(*keys, "_chunk").agg(
-        *[_AGGS[kind](f"_in_{name}").alias(f"_c_{name}") for name, (kind, _) in aggregates.items()])
+        *[_AGGS[kind](f"_in_{name}").alias(f"_c_{name}") for name, (kind, *_) in specs.items()])
     by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
-    others = (by_chunk.rowsBetween(1, Window.unboundedFollowing) if following
-              else by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_chunk.rowsBetween(1, Window.unboundedFollowing)
     carries = per_chunk.select(
         *keys, "_chunk",
-        *[_AGGS[kind](f"_c_{name}").over(others).alias(f"_carry_{name}")
-          for name, (kind, _) in aggregates.items()])
+        *[_AGGS[kind](f"_c_{name}").over(later if after else earlier).alias(f"_carry_{name}")
+          for name, (kind, _, after, _) in specs.items()])
 
     joined = _null_safe_join(staged, carries, [*keys, "_chunk"])
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*orders)
-    if following:
-        within = in_chunk.rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
-    else:
-        within = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     out = joined
-    for name, (kind, _) in aggregates.items():
+    for name, (kind, _, after, incl) in specs.items():
+        if after:
+            within = in_chunk.rowsBetween(Window.currentRow if incl else 1, Window.unboundedFollowing)
+        else:
+            within = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow if incl else -1)
         local = _AGGS[kind](f"_in_{name}").over(within)
         out = out.withColumn(name, _combine(kind, F.col(f"_carry_{name}"), local))
-    drop = ["_chunk", *[f"_in_{n}" for n in aggregates], *[f"_carry_{n}" for n in aggregates]]
+    drop = ["_chunk", *[f"_in_{n}" for n in specs], *[f"_carry_{n}" for n in specs]]
     return out.drop(*drop)
 
 

@@ -223,11 +223,11 @@ def version_history(changelog: DataFrame, key: str = "id",
     ending = F.when(F.col("op").isin("-U", "-D"),
                     F.struct("file", "pos", "row", "ord", (F.col("op") == "-D").alias("deleted")))
     chunk = F.struct(F.col("file"), F.floor(F.col("pos") / F.lit(chunk_span)).alias("c"))
-    numbered = running_aggregates(changelog, [key], POSITION,
-                                  {"_version": ("sum", F.when(starts, 1).otherwise(0))},
-                                  inclusive=True, chunk=chunk)
-    ended = running_aggregates(numbered, [key], POSITION, {"_end": ("min", ending)},
-                               inclusive=False, following=True, chunk=chunk)
+    ended = running_aggregates(
+        changelog, [key], POSITION,
+        {"_version": ("sum", F.when(starts, 1).otherwise(0), "preceding", True),
+         "_end": ("min", ending, "following", False)},
+        chunk=chunk, chunk_span=chunk_span)
     return ended.filter(starts).select(
         key, F.col("_version").cast("int").alias("version"), *[c for c in columns if c != key],
         F.col("file").alias("from_file"), F.col("pos").alias("from_pos"),
