@@ -58,14 +58,20 @@ def capture_filter(feed: DataFrame, databases: Sequence[str] = ("blog",),
 
 
 def parse_envelopes(feed: DataFrame) -> DataFrame:
-    """Envelope fields as columns; ``before`` and ``after`` stay JSON text."""
+    """Envelope fields as columns; ``before`` and ``after`` stay JSON text.
+
+    The fields come out of a generator so that filters on them stay above
+    the parse instead of repeating it inside a pushed-down condition.
+    """
     env = F.from_json("payload", ENVELOPE_SCHEMA)
-    return feed.select("payload", env.alias("_e")).select(
-        "payload", F.col("_e.op").alias("op"), F.col("_e.ts_ms").alias("ts_ms"),
+    fields = F.struct(
+        F.col("_e.op").alias("op"), F.col("_e.ts_ms").alias("ts_ms"),
         F.col("_e.before").alias("before"), F.col("_e.after").alias("after"),
         *[F.col(f"_e.source.{f}").alias(n) for f, n in
           (("db", "db"), ("`table`", "table_name"), ("file", "file"), ("pos", "pos"),
            ("row", "row"), ("ts_ms", "source_ts_ms"))])
+    return (feed.select("payload", env.alias("_e"))
+                .select("payload", F.inline(F.array(fields))))
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
