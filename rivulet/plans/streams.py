@@ -22,7 +22,7 @@ from rivulet.sinks.console import console_writer
 from rivulet.sinks.rolling_text import read_text_lines, write_rolling_text
 from rivulet.sources.generated import generated_rows
 from rivulet.sources.tables import read_table
-from rivulet.streaming.replay import collect_batches, replay_in_slices, time_slices
+from rivulet.streaming.replay import collect_batches, replay_in_slices, time_bounds, time_slices
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available
 from rivulet.streaming.stateful import emit_once_word_counts, run_until_flushed
 from rivulet.sinks import upsert_log
@@ -98,19 +98,21 @@ def windowed_counts_with_watermark(stream: DataFrame, time_col: str, keys: list[
 
 def run_watermarked(spark: SparkSession, rows: DataFrame, order_keys: list[str], order: str,
                     time_col: str, keys: list[str], width: str, delay: str,
-                    value: str | None, slices: int, label: str) -> DataFrame:
+                    value: str | None, slices: int, label: str,
+                    bounds: tuple[int, int] | None = None) -> DataFrame:
     """Replay ``rows`` in arrival order through a watermarked window count.
 
     Arrival order is ``order`` within each ``order_keys`` group (for example
     offsets within a topic partition).  Rows are cut into time slices by
     the running maximum of ``time_col`` in that order, so each micro-batch
     holds whole slices and a row within the delay of its group's running
-    maximum is never behind the watermark.
+    maximum is never behind the watermark.  ``bounds`` are the first and
+    last event time in microseconds (of the rows or of any superset).
     """
     work = scratch_dir(spark, label)
     marked = running_aggregates(rows, order_keys, order,
                                 {"_high": ("max", F.col(time_col))}, inclusive=True)
-    sliced = time_slices(marked, "_high", slices).drop("_high")
+    sliced = time_slices(marked, "_high", slices, bounds).drop("_high")
     out = f"{work}/windows"
     probe = windowed_counts_with_watermark(rows, time_col, keys, width, delay, value)
     upsert_log.init_log(spark, out, probe.schema)
@@ -125,19 +127,22 @@ def run_watermarked(spark: SparkSession, rows: DataFrame, order_keys: list[str],
 def name_window_counts_watermarked(spark: SparkSession, base_dir: str, delay: str = "20 seconds",
                                    slices: int = 4) -> DataFrame:
     """Name events per 5-second event-time window, appended once per window."""
-    events = drop_copies(read_table(spark, base_dir, EVENTS), ["event_id"])
+    raw = read_table(spark, base_dir, EVENTS)
+    events = drop_copies(raw, ["event_id"])
     return run_watermarked(spark, events, [], "event_id", "ts", ["name"], "5 seconds", delay,
-                           None, slices, "name-windows").select("window_start", "name", "cnt")
+                           None, slices, "name-windows", time_bounds(raw, "ts")).select(
+        "window_start", "name", "cnt")
 
 
 def topic_minute_totals_watermarked(spark: SparkSession, base_dir: str, delay: str = "20 seconds",
                                     slices: int = 4) -> DataFrame:
     """COUNT per (SOURCE, TOPIC) per one-minute event-time window, appended once."""
-    accepted = topics.accepted_messages(topics.read_messages(spark, base_dir),
-                                        ["SOURCE", "TOPIC", "COUNT", "timestamp"])
+    raw = topics.read_messages(spark, base_dir)
+    accepted = topics.accepted_messages(raw, ["SOURCE", "TOPIC", "COUNT", "timestamp"])
     return run_watermarked(spark, accepted, ["topic_name", "partition"], "offset", "timestamp",
                            ["SOURCE", "TOPIC"], "1 minute", delay, "COUNT", slices,
-                           "topic-minutes").select("window_start", "SOURCE", "TOPIC", "total")
+                           "topic-minutes", time_bounds(raw, "timestamp")).select(
+        "window_start", "SOURCE", "TOPIC", "total")
 
 
 # ---------------------------------------------------------------- emit once

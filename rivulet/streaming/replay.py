@@ -43,19 +43,36 @@ def collect_batches(spark: SparkSession, stream: DataFrame, out: str, checkpoint
     return upsert_log.read_log(spark, out)
 
 
-def slices_by(df: DataFrame, position: Column, slices: int) -> DataFrame:
-    """Add ``_slice``: ``slices`` equal spans of the numeric ``position``."""
-    bounds = df.select(position.alias("_p"))
-    lo = bounds.select(F.min("_p")).scalar()
-    hi = bounds.select(F.max("_p")).scalar()
-    width = F.greatest((hi - lo + F.lit(1)) / F.lit(slices), F.lit(1.0))
-    return df.withColumn(SLICE, F.least(F.floor((position - lo) / width),
-                                        F.lit(slices - 1)).cast("int"))
+def slices_by(df: DataFrame, position: Column, slices: int,
+              bounds: tuple[float, float] | None = None) -> DataFrame:
+    """Add ``_slice``: ``slices`` equal spans of the numeric ``position``.
 
-
-def time_slices(df: DataFrame, time_col: str, slices: int) -> DataFrame:
+    ``bounds`` (lowest, highest position) may be given when known, for
+    example from a cheaper superset of the rows; otherwise one small
+    aggregation job finds them.
+    """
+    if bounds is None:
+        row = df.select(F.min(position).alias("lo"), F.max(position).alias("hi")).first()
+        bounds = (row["lo"], row["hi"]) if row else (None, None)
+    lo, hi = bounds
+    if lo is None:
+        return df.withColumn(SLICE, F.lit(0))
+    width = max((hi - lo + 1) / slices, 1.0)
+    return df.withColumn(SLICE, F.greatest(F.lit(0), F.least(
+        F.floor((position - F.lit(lo)) / F.lit(width)), F.lit(slices - 1))).cast("int"))
+
+
+def time_bounds(df: DataFrame, time_col: str) -> tuple[int | None, int | None]:
+    """Smallest and largest ``time_col`` in microseconds since the epoch."""
+    row = df.select(F.min(F.unix_micros(F.col(time_col))).alias("lo"),
+                    F.max(F.unix_micros(F.col(time_col))).alias("hi")).first()
+    return (row["lo"], row["hi"]) if row else (None, None)
+
+
+def time_slices(df: DataFrame, time_col: str, slices: int,
+                bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``_slice``: ``slices`` equal spans of ``time_col`` from first to last."""
-    return slices_by(df, F.unix_micros(F.col(time_col)), slices)
+    return slices_by(df, F.unix_micros(F.col(time_col)), slices, bounds)
 
 
 def replay_in_slices(spark: SparkSession, sliced: DataFrame, slices: int, work: str,
