@@ -18,6 +18,7 @@ from rivulet.operators.running import next_row
 from rivulet.operators.validate import validate_changes
 from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
+from rivulet.sinks.quarantine import write_quarantine
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available
 from rivulet.streaming.replay import replay_in_slices, slices_by
@@ -142,6 +143,12 @@ def score_changelog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_changes(read_changes(spark, base_dir), ["name"], ["score"])
 
 
+def quarantine_failed_changes(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the full input rows that fail a changelog check, with their
+    status, to the quarantine folder ``path``."""
+    write_quarantine(score_changelog_quarantine(spark, base_dir), path)
+
+
 def score_changelog_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seq and status of every changelog row that fails a check."""
     return score_changelog_quarantine(spark, base_dir).select("seq", "status")

@@ -164,3 +164,12 @@ def test_envelopes_round_trip(spark, sf, changes):
             c = by_seq[seq]
             assert (c[2], c[3]) == (name, score)
             assert kind[0] == ("+" if c[1] in ("+I", "+U") else "-")
+
+
+def test_quarantine_keeps_full_rows(spark, sf):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="rivulet-quarantine-") + "/q"
+    scores.quarantine_failed_changes(spark, sf, path)
+    back = spark.read.parquet(path)
+    assert back.columns == ["seq", "op", "name", "score", "emitted_at", "status"]
+    assert rows(back.select("seq", "status")) == rows(scores.score_changelog_validate(spark, sf))
