@@ -98,3 +98,38 @@ def test_repeated_batch_leaves_the_upsert_log_unchanged(spark):
     keyed_table.upsert(spark, f"{work}/table", first, ["k"])
     again = keyed_table.upsert(spark, f"{work}/table", first, ["k"])
     assert rows(again) == [("a", 1), ("b", 2)]
+
+
+def test_emptied_group_becomes_a_delete(spark):
+    from rivulet.plans import scores as sc
+    from rivulet.sinks import upsert_log
+    work = tempfile.mkdtemp(prefix="rivulet-delete-")
+    schema = "seq long, op string, name string, score int, emitted_at timestamp"
+    # Made-up changes: Bob is inserted in the first batch and deleted in the second.
+    first = spark.createDataFrame([(1, "+I", "Alice", 12, None), (2, "+I", "Bob", 5, None)], schema)
+    second = spark.createDataFrame([(3, "-D", "Bob", 5, None), (4, "+I", "Alice", 1, None)], schema)
+    first.write.parquet(f"{work}/feed/b0")
+    stream = file_stream(spark, f"{work}/feed/*", first.schema)
+    sc.stream_score_totals(spark, stream, f"{work}/up", f"{work}/q", f"{work}/ck")
+    second.write.parquet(f"{work}/feed/b1")
+    stream = file_stream(spark, f"{work}/feed/*", first.schema)
+    sc.stream_score_totals(spark, stream, f"{work}/up", f"{work}/q", f"{work}/ck")
+    log = rows(upsert_log.read_log(spark, f"{work}/up").filter("name = 'Bob'").select("batch", "n"))
+    assert log[-1][1] == 0
+    assert rows(sc.read_score_totals(spark, f"{work}/up")) == [("Alice", 13)]
+
+
+def test_rolling_files_restart_without_duplicates(spark, sf):
+    from rivulet.sinks.rolling_text import read_text_lines, write_rolling_text
+    files, schema = _staged_parts(spark, sf, "text_lines", 3)
+    work = tempfile.mkdtemp(prefix="rivulet-rolling-")
+    _feed(files[:1], f"{work}/feed")
+    write_rolling_text(file_stream(spark, f"{work}/feed", schema).select("value"), f"{work}/out",
+                       f"{work}/ck", records_per_file=300, available_now=True)
+    _feed(files[1:], f"{work}/feed")
+    write_rolling_text(file_stream(spark, f"{work}/feed", schema).select("value"), f"{work}/out",
+                       f"{work}/ck", records_per_file=300, available_now=True)
+    from collections import Counter
+    got = Counter(r[0] for r in read_text_lines(spark, f"{work}/out").collect())
+    want = Counter(r[0] for r in spark.read.parquet(f"{sf}/text_lines.parquet").select("value").collect())
+    assert got == want
