@@ -24,7 +24,7 @@ def _reject_constant(name):
 
 
 def model_decode(value):
-    """Reference decoder: (SOURCE, TOPIC, COUNT, error)."""
+    """Model decoder: (SOURCE, TOPIC, COUNT, error)."""
     if value is None:
         return (None, None, None, "null_value")
     try:
