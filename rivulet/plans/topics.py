@@ -158,18 +158,39 @@ def topic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- latest
 
-def topic_latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Last decoded message per (SOURCE, TOPIC) by (timestamp, partition, offset).
+def latest_messages(decoded: DataFrame) -> DataFrame:
+    """Last accepted message per (SOURCE, TOPIC) by (timestamp, partition,
+    offset); batch or update-mode stream.
 
     Copies of a record are identical, so taking the maximum needs no
-    duplicate removal and the job runs as one partially aggregated shuffle.
+    duplicate removal, and a hot key is pre-aggregated map-side.
     """
-    messages = read_messages(spark, base_dir).select(*IDENTITY, "timestamp", "value")
-    decoded = decode_messages(messages).filter(F.col("error").isNull())
-    return latest_per_key(decoded, ["SOURCE", "TOPIC"], ["timestamp", "partition", "offset"],
+    accepted = decoded.filter(F.col("error").isNull())
+    return latest_per_key(accepted, ["SOURCE", "TOPIC"], ["timestamp", "partition", "offset"],
                           ["COUNT", "timestamp", "partition", "offset"])
 
 
+def topic_latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last decoded message per (SOURCE, TOPIC), kept by a stream in update
+    mode whose keyed sink holds one row per key; the sink read back."""
+    work = scratch_dir(spark, "topic-latest")
+    schema = read_table(spark, base_dir, TABLE).schema
+    stream = with_topic_name(file_stream(spark, base_dir, schema, glob=f"{TABLE}.parquet"))
+    latest = latest_messages(decode_messages(stream.select(*IDENTITY, "timestamp", "value")))
+    sink = f"{work}/latest"
+    upsert_log.init_log(spark, sink, latest.schema)
+    run_available(for_each_batch(latest, upsert_log.batch_writer(sink)), f"{work}/checkpoint")
+    return upsert_log.read_current(spark, sink, ["SOURCE", "TOPIC"],
+                                   ["COUNT", "timestamp", "partition", "offset"],
+                                   is_delete=F.lit(False))
+
+
+def topic_latest_per_key_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch form of ``topic_latest_per_key``."""
+    messages = read_messages(spark, base_dir).select(*IDENTITY, "timestamp", "value")
+    return latest_messages(decode_messages(messages))
+
+
 def upsert_topic_read_back(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the topic as an upsert log keyed by the record key.
 

@@ -8,7 +8,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
                 "PythonUDF", "FlatMapGroupsInPandasWithState")
 
 BATCH_JOBS = [
-    topics.topic_json_decode, topics.topic_reject_counts, topics.topic_latest_per_key,
+    topics.topic_json_decode, topics.topic_reject_counts, topics.topic_latest_per_key_batch,
     topics.topic_window_totals, topics.topic_hourly_source_top_k,
     topics.topic_distinct_sources_approx, topics.topic_count_quantiles_approx,
     topics.topic_late_message_report, topics.upsert_topic_read_back, topics.topic_partition_report,

@@ -257,3 +257,7 @@ def test_int_sink_fails_when_a_total_does_not_fit(spark, sf):
 def test_strict_decoding_fails_on_first_bad_message(spark, sf):
     with pytest.raises(Exception):
         topics.topic_json_decode(spark, sf, strict=True).collect()
+
+
+def test_latest_stream_equals_batch(spark, sf):
+    assert rows(topics.topic_latest_per_key(spark, sf)) == rows(topics.topic_latest_per_key_batch(spark, sf))
