@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.envelopes import CREATE, DELETE, UPDATE, envelope_json, image, null_image
 from rivulet.functions.json_codec import to_json_keep_nulls
 from rivulet.operators import changelog as cl
+from rivulet.operators.dedupe import drop_copies
 from rivulet.operators.running import next_row
 from rivulet.operators.validate import validate_changes
 from rivulet.session import scratch_dir
@@ -38,16 +39,21 @@ def valid(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- totals
 
 def stream_score_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
-                        quarantine_path: str, checkpoint: str) -> None:
+                        quarantine_path: str, checkpoint: str,
+                        dedupe_horizon: str | None = None) -> None:
     """Keep per-name totals of a changelog stream in a keyed upsert log.
 
     Rows with an invalid change kind go to a quarantine folder.  The
     aggregate runs in update mode; a name whose rows all retract is written
     with ``n = 0``, which the log reads as a delete.  Repeated deliveries
     are removed by ``seq`` in the streaming state, so a restart from the
-    checkpoint neither loses nor double counts a change.
+    checkpoint neither loses nor double counts a change.  That state keeps
+    every ``seq`` unless ``dedupe_horizon`` bounds it to that much
+    ``emitted_at`` time (see ``operators.dedupe.drop_copies``).
     """
-    changes = cl.valid_changes(stream)
+    valid_ops = stream.filter(cl.is_valid_op("op"))
+    changes = drop_copies(valid_ops, ["seq"], "emitted_at" if dedupe_horizon else None,
+                          dedupe_horizon)
     sums = cl.weighted_sums(changes, ["name"], "score")
     upsert_log.init_log(spark, sink_path, sums.schema)
     run_available(for_each_batch(sums, upsert_log.batch_writer(sink_path)),

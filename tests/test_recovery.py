@@ -150,3 +150,12 @@ def test_cdc_changelog_stream_resumes(spark, sf):
         "value", "op string, id bigint, title string, author string, submission_date string, "
                  "file string, pos bigint, row int, ord int, ts_ms bigint").alias("r")).select("r.*")
     assert rows(back) == rows(cdc.cdc_article_changelog(spark, sf))
+
+
+def test_score_totals_with_bounded_dedupe_state(spark, sf):
+    files, schema = _staged_parts(spark, sf, "score_changes", 2)
+    work = tempfile.mkdtemp(prefix="rivulet-score-horizon-")
+    _feed(files, f"{work}/feed")
+    scores.stream_score_totals(spark, file_stream(spark, f"{work}/feed", schema, files_per_batch=1),
+                               f"{work}/up", f"{work}/q", f"{work}/ck", dedupe_horizon="30 days")
+    assert rows(scores.read_score_totals(spark, f"{work}/up")) == rows(scores.score_totals(spark, sf))
