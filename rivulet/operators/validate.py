@@ -25,11 +25,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import is_valid_op, weight
-from rivulet.operators.running import DEFAULT_CHUNK_SPAN, next_row, running_aggregates
+from rivulet.operators.running import DEFAULT_CHUNK_SPAN, next_row
 
 STATUSES = ("repeat", "bad_op", "absent", "orphan_update")
 
 
+def _mark_absent(valid: DataFrame, row_cols: Sequence[str], seq: str,
+                 chunk_span: int) -> DataFrame:
+    """Add ``_absent`` to weighted changes (``_w``), in one shuffle.
+
+    Per row value and chunk of ``seq``: local prefix sums and the smallest
+    earlier local prefix sum come from windows bounded by the chunk.  Per
+    chunk, the sum of earlier chunks and the lowest absolute prefix sum
+    reached in them come from a small table.  The running sum before a
+    change and the lowest level reached before it follow by addition.
+    """
+    chunked = valid.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk_span)))
+    in_chunk = Window.partitionBy(*row_cols, "_chunk").orderBy(seq)
+    local = (chunked
+             .withColumn("_ls", F.sum("_w").over(
+                 in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_lm", F.min("_ls").over(
+                 in_chunk.rowsBetween(Window.unboundedPreceding, -1))))
+    per_chunk = local.groupBy(*row_cols, "_chunk").agg(
+        F.sum("_w").alias("_cs"), F.min("_ls").alias("_cm"))
+    by_chunk = Window.partitionBy(*row_cols).orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    carries = (per_chunk
+               .withColumn("_C", F.coalesce(F.sum("_cs").over(earlier), F.lit(0)))
+               .withColumn("_M", F.min(F.col("_C") + F.col("_cm")).over(earlier))
+               .select(*row_cols, "_chunk", "_C", "_M"))
+    cond = [local[c].eqNullSafe(carries[c]) for c in [*row_cols, "_chunk"]]
+    joined = local.join(carries, cond, "left").select(
+        local["*"], carries["_C"], carries["_M"])
+    level = F.col("_C") + F.col("_ls")
+    lowest = F.least(F.lit(0), F.col("_M"), F.col("_C") + F.col("_lm"))
+    return (joined.withColumn("_absent", (F.col("_w") < 0) & (level < lowest))
+                  .drop("_chunk", "_ls", "_lm", "_C", "_M", "_w"))
+
+
 def validate_changes(df: DataFrame, keys: Sequence[str], values: Sequence[str],
                      seq: str = "seq", op: str = "op",
                      chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
@@ -42,14 +76,7 @@ def validate_changes(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     bad = first.filter(~is_valid_op(op)).withColumn("status", F.lit("bad_op"))
 
     valid = first.filter(is_valid_op(op)).withColumn("_w", weight(op))
-    row_cols = [*keys, *values]
-    summed = running_aggregates(valid, row_cols, seq, {"_s": ("sum", F.col("_w"))},
-                                inclusive=True, chunk_span=chunk_span)
-    floor_ = running_aggregates(summed, row_cols, seq, {"_lo": ("min", F.col("_s"))},
-                                inclusive=False, chunk_span=chunk_span)
-    lowest = F.least(F.lit(0), F.coalesce(F.col("_lo"), F.lit(0)))
-    absent_flag = (F.col("_w") < 0) & (F.col("_s") < lowest)
-    marked = floor_.withColumn("_absent", absent_flag).drop("_s", "_lo", "_w")
+    marked = _mark_absent(valid, [*keys, *values], seq, chunk_span)
 
     nxt = next_row(marked, seq, [op, *keys], prefix="_next_", chunk_span=chunk_span)
     paired = (F.col(f"_next_{op}") == "+U")

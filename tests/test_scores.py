@@ -173,3 +173,10 @@ def test_quarantine_keeps_full_rows(spark, sf):
     back = spark.read.parquet(path)
     assert back.columns == ["seq", "op", "name", "score", "emitted_at", "status"]
     assert rows(back.select("seq", "status")) == rows(scores.score_changelog_validate(spark, sf))
+
+
+def test_validate_small_chunks_equal_large(spark, sf):
+    from rivulet.operators.validate import validate_changes
+    raw = scores.read_changes(spark, sf)
+    small = validate_changes(raw, ["name"], ["score"], chunk_span=70)
+    assert rows(small.select("seq", "status")) == rows(scores.score_changelog_validate(spark, sf))
