@@ -2,12 +2,14 @@
 
 Streaming checkpoints, staged replays and sink folders must live on storage
 that every executor and the driver share.  The cluster names that place in
-``spark.checkpoint.dir``; jobs read it from the session and never fall back
-to a machine-local temporary folder.
+``spark.checkpoint.dir``; jobs read it from the session.  Only a session that
+runs on one machine may go without.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,16 +43,18 @@ def build_session(master: str | None = None, app_name: str = "rivulet",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: streaming state and staged data must
-    never land on one machine's local disk.
+    Where it is unset, a session on one machine gets a new temporary folder.
+    On a cluster that is an error: streaming state and staged data must never
+    land on one machine's local disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by "
-            "the driver and all executors")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage shared by "
+                "the driver and all executors")
+        root = tempfile.mkdtemp(prefix="rivulet-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
