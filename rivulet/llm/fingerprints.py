@@ -81,9 +81,10 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0] or []
-    part = F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<long>"), lambda c: c < F.col("id"))) if cuts else F.lit(0)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0] if ranges > 1 else None
+    bounds = F.split(F.lit(",".join(map(str, sorted(set(cuts or []))))), ",").cast("array<long>")
+    part = F.size(F.filter(bounds, lambda c: c < F.col("id"))) if cuts else F.lit(0)
     rows = rows.withColumn("part", part)
     firsts = sorted(tuple(r) for r in rows.groupBy("part").agg(F.min("id")).collect())  # one row for each range
     before = [(first, firsts[i - 1][0], i == 0) for i, (_, first) in enumerate(firsts)]
