@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .shingles import mix
 from .sketches import slot_counts, slots
-from .words import WordTable, in_groups
+from .words import WordTable, in_groups, in_slices
 
 WINDOW = 8  # template words
 LITERAL = 5  # of them at least so many that are no placeholder
@@ -54,35 +54,37 @@ class Templates:
             out[i] = xxhash.xxh3_64_intdigest(core.lower().encode("utf-8", "surrogatepass")), kind
         return out
 
-    def windows(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each text: window hashes, the template slots (0: none) and the word hashes.
+    def windows(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For some texts at a time: each window's text (by number), position and hash, then slot type and hash of each word.
 
-        A window with too few literal words has hash 0.
+        Window ``i`` starts at word ``i``.  One with too few literal words, or
+        that runs into the next text, has hash 0.
         """
+        done = 0
         for group in in_groups(texts):
             split = [t.split() if t else [] for t in group]
-            rows = self.words.take([w for ws in split for w in ws])
-            end = 0
-            for ws in split:
-                start, end = end, end + len(ws)
-                word, kind = rows[start:end].T
-                real = (kind & np.uint64(_WORD)) > 0  # punctuation on its own is skipped
-                word, kind = word[real], kind[real]
-                if not len(word):
-                    yield word, word, word
-                    continue
-                opens = np.concatenate(([True], (kind[:-1] & np.uint64(_STOP)) > 0))  # a capital at a sentence's start is no name
-                number = (kind & np.uint64(_NUMBER)) > 0
-                unit = ((kind & np.uint64(_UNIT)) > 0) & np.concatenate(([False], number[:-1]))
-                name = ((kind & np.uint64(_NAME)) > 0) & ~opens
-                slot = number * 1 + unit * 2 + name * 3
-                template = np.where(slot > 0, self.placeholders[slot - 1], word)
-                n = max(0, len(word) - WINDOW + 1)
-                h, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-                for k in range(WINDOW):
-                    h += template[k:k + n] * self.factors[k]
-                    literal += slot[k:k + n] == 0
-                yield np.where(literal >= LITERAL, mix(h) | np.uint64(1), np.uint64(0)), slot, word
+            word, kind = self.words.take([w for ws in split for w in ws]).T
+            text = np.repeat(np.arange(done, done + len(group)), [len(ws) for ws in split])
+            done += len(group)
+            real = (kind & np.uint64(_WORD)) > 0  # punctuation on its own is skipped
+            word, kind, text = word[real], kind[real], text[real]
+            n = len(word) - WINDOW + 1
+            if n <= 0:
+                continue
+            first = np.concatenate(([True], text[1:] != text[:-1]))
+            opens = first | np.concatenate(([False], (kind[:-1] & np.uint64(_STOP)) > 0))  # a capital at a sentence's start is no name
+            number = (kind & np.uint64(_NUMBER)) > 0
+            unit = ((kind & np.uint64(_UNIT)) > 0) & ~first & np.concatenate(([False], number[:-1]))
+            name = ((kind & np.uint64(_NAME)) > 0) & ~opens
+            slot = number * 1 + unit * 2 + name * 3
+            template = np.where(slot > 0, self.placeholders[slot - 1], word)
+            h, slots_before = np.zeros(n, np.uint64), np.concatenate(([0], np.cumsum(slot > 0)))
+            for k in range(WINDOW):
+                h += template[k:k + n] * self.factors[k]
+            good = (slots_before[WINDOW:] - slots_before[:n] <= WINDOW - LITERAL) & (text[:n] == text[WINDOW - 1:])
+            place = np.arange(len(word))
+            place -= np.maximum.accumulate(np.where(first, place, 0))
+            yield text[:n], place[:n], np.where(good, mix(h) | np.uint64(1), np.uint64(0)), slot, word
 
 
 def _matches(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
@@ -93,19 +95,20 @@ def _matches(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         bits = None if shared.value is None else np.unpackbits(shared.value).astype(bool)
-        for batch in batches:
-            row, h, position, total, filled = [], [], [], [], []
-            for i, (hashes, slot, word) in enumerate(templates.windows(batch.column("text").to_pylist())):
+        for batch in in_slices(batches):
+            row, h, position, filled, windows = [], [], [], [], np.zeros(batch.num_rows, np.int64)
+            for text, place, hashes, slot, word in templates.windows(batch.column("text").to_pylist()):
                 good = hashes > 0
+                windows += np.bincount(text[good], minlength=batch.num_rows)
                 at = np.flatnonzero(good if bits is None else good & bits[slots(hashes >> np.uint64(20))])
-                row += [i] * len(at)
+                row.append(text[at])
                 h.append(hashes[at].view(np.int64))
-                position += at.tolist()
-                total += [int(good.sum())] * len(at)
+                position.append(place[at])
                 filled += [word[k:k + WINDOW][slot[k:k + WINDOW] > 0].view(np.int64) for k in at.tolist()]
-            yield pa.record_batch([batch.column("id").take(pa.array(row, pa.int64())), pa.array(np.concatenate(h or [np.empty(0, np.int64)]), pa.int64()),
-                                   pa.array(position, pa.int32()), pa.array(total, pa.int32()), pa.array(filled, pa.list_(pa.int64()))],
-                                  names=["id", "hash", "position", "windows", "slots"])
+            if row:
+                row = np.concatenate(row)
+                yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(np.concatenate(h)), pa.array(np.concatenate(position), pa.int32()),
+                                       pa.array(windows[row], pa.int32()), pa.array(filled, pa.list_(pa.int64()))], names=["id", "hash", "position", "windows", "slots"])
 
     return texts.select("id", "text").mapInArrow(find, f"id {id_type}, hash long, position int, windows int, slots array<long>")
 
@@ -122,7 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, id_
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
-    wanted = slot_counts(items, lambda: lambda some: (h[h > 0] >> np.uint64(20) for h, _, _ in Templates().windows(some)))
+    wanted = slot_counts(items, lambda: lambda some: (h[h > 0] >> np.uint64(20) for _, _, h, _, _ in Templates().windows(some)))
     asked = _matches(items, None).select("hash", F.col("id").alias("item"), F.col("position").alias("item_position"), F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
     found = _matches(texts, wanted).select("id", "hash", "position", "slots").join(asked, "hash")
     # one occurrence of an item: the windows at one distance between text and item
