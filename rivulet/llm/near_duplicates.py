@@ -8,6 +8,8 @@ groups without comparing all pairs:
 * Each set is ordered rare-first, by a fixed-size sketch of how often
   shingles occur in all texts.  Sets that overlap enough share a shingle
   within a short prefix of that order, so only prefixes are joined.
+* The prefix is longer by one shingle for every fifty of a set, and as many
+  more must be shared: long texts often have a few shingles in common.
 * Pairs of very different length, whose first common shingle stands too far
   back (positional filter), or whose sets are spread too differently over
   hash ranges (suffix filter) cannot overlap enough and are dropped.
@@ -33,8 +35,11 @@ from .components import connected
 from .shingles import Shingler, mix
 from .sketches import slot_counts, slots
 from .tables import stored
+from .words import in_slices
 
 BINS = 64
+LEADERS = 16
+MEMBERS = 1 << 23  # bits that mark the texts whose whole sets are needed
 
 
 def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -45,10 +50,10 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, often = Shingler(width), counts.value
-        for batch in batches:
+        for batch in in_slices(batches):
             n, names, prefixes, bins = [], [], [], []
             for s in shingler.sets(batch.column("text").to_pylist()):
-                keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
+                keep = len(s) - -(-percent * len(s) // 100) + _shared(len(s)) if len(s) else 0
                 order = np.lexsort((s, often[slots(s)]))[:keep]
                 n.append(len(s))
                 names.append(np.array([s.sum(), mix(s).sum()], np.uint64).tobytes())
@@ -60,14 +65,33 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sign, "id long, n long, name binary, prefix array<long>, bins array<int>")
 
 
-def _sets(texts: DataFrame, width: int) -> DataFrame:
+def _shared(n: int) -> int:
+    """How many prefix shingles a set of ``n`` must share with one that overlaps enough and is no smaller."""
+    return 1 + n // 50
+
+
+def _sets(texts: DataFrame, near: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of the texts in ``near`` (and of a few others, where marks collide).
+
+    A fixed number of bits marks the texts, so they are picked while reading
+    and no text is sent over the network.  In a table so large that most bits
+    are set, more sets than needed are kept.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MEMBERS)) + 1  # Spark's bitmaps count from 1
+    marks = np.zeros(MEMBERS // 8, np.uint8)
+    bits = near.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    for bucket, some in bits.collect():  # at most MEMBERS / 32768 rows
+        marks[(bucket - 1) * len(some):bucket * len(some)] = np.frombuffer(some, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
-        for batch in batches:
+        shingler, marks = Shingler(width), np.unpackbits(shared.value, bitorder="little").astype(bool)
+        for batch in in_slices(batches):
+            batch = batch.filter(pa.array(marks[batch.column("place").to_numpy()]))
             sets = [s.tobytes() for s in shingler.sets(batch.column("text").to_pylist())]
             yield pa.record_batch([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return texts.select("id", "text").mapInArrow(build, "id long, shingles binary")
+    return texts.select("id", "text", (place - 1).alias("place")).mapInArrow(build, "id long, shingles binary")
 
 
 def _enough(percent: int, common: Column, n_a: Column, n_b: Column) -> Column:
@@ -82,10 +106,11 @@ def _candidates(pairs: DataFrame, spread: DataFrame, tested: DataFrame | None, p
                   .select(*[F.when(flip, F.col(y)).otherwise(F.col(x)).alias(z) for x, y, z in
                             (("a", "b", "a"), ("b", "a", "b"), ("n_a", "n_b", "n_a"), ("n_b", "n_a", "n_b"),
                              ("pos_a", "pos_b", "pos_a"), ("pos_b", "pos_a", "pos_b"))])
-                  .groupBy("a", "b", "n_a", "n_b").agg(F.min("pos_a").alias("pos_a"), F.min("pos_b").alias("pos_b"))
+                  .groupBy("a", "b", "n_a", "n_b").agg(F.min("pos_a").alias("pos_a"), F.min("pos_b").alias("pos_b"), F.count("*").alias("common"))
+                  .where(F.col("common") > F.least("n_a", "n_b") / 50)
                   .where(_enough(percent, F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b")), F.col("n_a"), F.col("n_b"))))
     if tested is not None:
-        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
     for x in ("a", "b"):
         pairs = pairs.join(spread.select(F.col("id").alias(x), F.col("bins").alias(f"bins_{x}")), x)
     apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
@@ -98,7 +123,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")), x)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             linked = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
@@ -110,6 +135,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long, linked boolean")
 
 
+def _joined(groups: DataFrame, links: DataFrame, steps: int = 3) -> DataFrame:
+    """Each text takes the smallest group within a few links, enough for texts around common leaders."""
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    for _ in range(steps):
+        heard = both.join(groups.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("group").alias("heard"))
+        groups = groups.join(heard, "id", "left").select("id", F.least("group", "heard").alias("group"))
+    return groups
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, representative): the near-duplicate group of each text.
 
@@ -126,11 +160,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     entries = firsts.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
     shared = stored(entries.join(shared, "shingle"), "shared-shingles")
-    near = shared.select("id").distinct()
-    spread = stored(firsts.select("id", "bins").join(near, "id", "left_semi"), "spreads")
-    sets = stored(_sets(texts.join(near, "id", "left_semi"), width), "sets")
+    near = shared.groupBy("id").agg(F.count("*").alias("common"), F.first("n").alias("n")).where("common > n / 50").select("id")
+    near = stored(firsts.select("id", "bins").join(near, "id"), "near-texts")
+    sets = stored(_sets(texts, near, width), "sets")
 
-    groups = near.withColumn("group", F.col("id"))
+    groups = near.select("id", F.col("id").alias("group"))
     tested, left, round_no, size = None, None, 0, shared.count()
     done = size == 0
     while not done:
@@ -139,24 +173,24 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
             F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("same"))
         before, left = left, by_group.agg(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2)).first()[0]
         # the last round takes every pair that is left between groups
-        done = left <= 2 * size or (before is not None and left > before / 2)
+        done = left is None or left <= 8 * size or (before is not None and left > before / 2)
         member = held.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "pos", "group")])
         if done:
             other = held.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "pos", "group")])
             pairs = member.join(other, "shingle").where("group_a != group_b and id_a < id_b")
         else:
-            chosen = F.min_by(F.struct("id", "n", "pos", "group"), F.xxhash64("id", F.lit(round_no)))
-            leaders = held.groupBy("shingle").agg(chosen.alias("b")).select("shingle", *[F.col(f"b.{c}").alias(f"{c}_b") for c in ("id", "n", "pos", "group")])
+            chosen = [F.min_by(F.struct("id", "n", "pos", "group"), F.xxhash64("id", F.lit(round_no * LEADERS + k))) for k in range(LEADERS)]
+            leaders = (held.groupBy("shingle").agg(F.array(*chosen).alias("b")).select("shingle", F.explode(F.array_distinct("b")).alias("b"))
+                           .select("shingle", *[F.col(f"b.{c}").alias(f"{c}_b") for c in ("id", "n", "pos", "group")]))
             pairs = member.join(leaders, "shingle").where("group_a != group_b")
         pairs = pairs.withColumnsRenamed({"id_a": "a", "id_b": "b"})
-        checked = stored(_verified(_candidates(pairs, spread, tested, percent), sets, percent), "verified-pairs")
-        tested = checked.select("a", "b") if tested is None else tested.unionByName(checked.select("a", "b"))
-        links = checked.where("linked")
-        for x in ("a", "b"):
-            links = links.join(groups.select(F.col("id").alias(x), F.col("group").alias(f"group_{x}")), x)
-        merged = connected(links, "group_a", "group_b").withColumnsRenamed({"node": "group"})
-        groups = stored(groups.join(merged, "group", "left").select("id", F.coalesce("root", "group").alias("group")), "groups")
+        checked = stored(_verified(_candidates(pairs, near, tested, percent), sets, percent), "verified-pairs")
+        tested = checked if tested is None else tested.unionByName(checked)
+        if not done:
+            groups = stored(_joined(groups, checked.where("linked")), "groups")
         round_no += 1
+    if tested is not None:
+        groups = connected(tested.where("linked")).select(F.col("node").alias("id"), F.col("root").alias("group"))
 
     return (signed.select("id", "n", "name").join(classes, "name", "left")
                   .join(groups.withColumnRenamed("id", "rep"), "rep", "left")
