@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import PieceIds, in_groups
+from .words import PieceIds, in_groups, in_slices
 
 GPT2_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = np.int64(1 << 40)  # the rank of a pair that never merges
@@ -147,7 +147,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = GPT2_P
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(*shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [x.astype("<u4").tobytes() for group in in_groups(batch.column("text").to_pylist(), 1 << 22) for x in encoder.of_texts(group)]
             yield pa.record_batch([batch.column("id"), pa.array(ids, pa.binary())], names=["id", "token_ids"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .samples import bounded_sample
-from .words import WordTable, in_groups, sums
+from .words import WordTable, in_groups, in_slices, sums
 
 WORD = regex.compile(r"[\p{L}\p{M}]+")
 LONGEST = 4
@@ -71,7 +71,7 @@ def learn_languages(examples: DataFrame, max_texts: int = 6000, max_words: int =
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             seen = Counter()
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
                 seen.update((lang, w) for w in words_of(text))
@@ -104,7 +104,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         table = WordTable(model.rows)
-        for batch in batches:
+        for batch in in_slices(batches):
             langs, scores = [], []
             for group in in_groups(batch.column("text").to_pylist()):
                 words = [words_of(t) if model.languages else [] for t in group]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import WordTable, in_groups, sums
+from .words import WordTable, in_groups, in_slices, sums
 
 SPACE = "▁"  # stands for a space in front of a word
 UNKNOWN_PENALTY = 10.0
@@ -84,7 +84,7 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], id_col: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(shared.value)
         table = WordTable(lambda words: np.fromiter((counter.count(SPACE + w) for w in words), np.int64, len(words)))
-        for batch in batches:
+        for batch in in_slices(batches):
             out = []
             for group in in_groups(batch.column("text").to_pylist()):
                 words = [t.replace(SPACE, " ").removeprefix(" ").split(" ") if t else [] for t in group]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .id_coder import BLOCK, LANES, DamagedBlock, decode_ids, encode_ids
-from .words import PieceIds, in_groups
+from .words import PieceIds, in_groups, in_slices
 
 MARK = b"SEG1"
 _HEADER = struct.Struct("<4sIQI")  # mark, bytes of index, bytes of blocks, checksum of the index
@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = tokenizer_ids(shared.value), np.array([end_id], np.uint32)
         names, parts, size = [], [], 0
-        for batch in batches:
+        for batch in in_slices(batches):
             names_left = iter(batch.column("id").to_pylist())
             for group in in_groups(batch.column("text").to_pylist(), 1 << 22):
                 for ids in tokenizer.of_texts(group):

@@ -7,9 +7,10 @@ The memory is bounded: the tables start anew when they reach ``limit`` words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 Word = str | bytes
 
@@ -66,28 +67,35 @@ class PieceIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers = _Numbers()
         self.ids, self.starts, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def of_texts(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         if len(self.numbers) > self.limit:
             self._forget()
-        cut = [self.split(t) if t else [] for t in texts]
-        numbers, have = self.numbers, len(self.numbers)
-        fresh = [p for p in dict.fromkeys(p for pieces in cut for p in pieces) if p not in numbers]
-        if fresh:
-            numbers.update(zip(fresh, range(have, have + len(fresh)), strict=True))
-            ids, counts = self.encode(fresh)
+        number, codes = self.numbers.__getitem__, []
+        for text in texts:
+            pieces = self.split(text) if text else []
+            codes.append(np.fromiter(map(number, pieces), np.int64, len(pieces)))
+        if self.numbers.new:
+            ids, counts = self.encode(self.numbers.new)
+            self.numbers.new = []
             self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
             self.counts = np.concatenate((self.counts, counts))
             self.ids = np.concatenate((self.ids, ids))
-        out = []
-        for pieces in cut:
-            codes = np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
-            n = self.counts[codes]
-            shift = self.starts[codes] - (np.cumsum(n) - n)
-            out.append(self.ids[np.repeat(shift, n) + np.arange(n.sum())])
-        return out
+        return [self._gather(c) for c in codes]
+
+    def _gather(self, codes: np.ndarray) -> np.ndarray:
+        n = self.counts[codes]
+        shift = self.starts[codes] - (np.cumsum(n) - n)
+        return self.ids[np.repeat(shift, n) + np.arange(n.sum())]
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what a task holds as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def in_groups(texts: Iterable[Word | None], size: int = 1 << 20) -> Iterable[list[Word | None]]:
