@@ -20,10 +20,13 @@ _INT_TEXT = r"^-?[0-9]+\z"
 
 
 def is_json_object(text: Column, v: Column) -> Column:
-    """True when ``text`` is one complete JSON object (trailing text refused)."""
-    return (v.isNotNull()
-            & F.schema_of_variant(v).startswith("OBJECT")
-            & text.rlike(r"\}\s*$"))
+    """True when ``text`` is one complete JSON object.
+
+    The parser ignores what follows the first value.  Text that also parses
+    as the only element of an array and as a field's value has nothing after it.
+    """
+    alone = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & alone[0] & alone[1]
 
 
 def decode_counted_messages(df: DataFrame, value: str = "value") -> DataFrame:

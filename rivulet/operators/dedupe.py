@@ -15,20 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def drop_copies(df: DataFrame, identity: Sequence[str], event_time: str | None = None,
-                horizon: str | None = None) -> DataFrame:
+def drop_copies(df: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per identity, given that rows sharing an identity are copies.
 
     On a stream the state holds every identity seen, which is exact but
-    grows with the input.  Given ``event_time`` and ``horizon`` (for
-    example ``"2 hours"``), copies are only looked for within that much
-    event time and the state stays bounded; rows older than the watermark
-    are then dropped, so the horizon must cover both redelivery delay and
-    lateness.
+    grows with the input.  Leave the step out for a source that never
+    delivers a record twice.
     """
-    if df.isStreaming:
-        if event_time and horizon:
-            return (df.withWatermark(event_time, horizon)
-                      .dropDuplicatesWithinWatermark(list(identity)))
-        return df.dropDuplicates(list(identity))
-    return df.distinct()
+    return df.dropDuplicates(list(identity)) if df.isStreaming else df.distinct()

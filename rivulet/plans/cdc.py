@@ -97,14 +97,20 @@ def table_events(feed: DataFrame, db: str, table: str) -> DataFrame:
     return distinct_events(kept)
 
 
-def after_snapshot(events: DataFrame, snapshot_position: tuple[str, int] | None = None) -> DataFrame:
+FIND = "find"
+
+
+def after_snapshot(events: DataFrame, snapshot_position: tuple[str, int] | str | None = FIND) -> DataFrame:
     """Drop non-snapshot events logged before the snapshot position.
 
     The position is the (file, pos) shared by the snapshot events; it is
-    found from the feed unless given.  Earlier changes are already part of
-    the snapshot, so applying them again would double count.
+    found from the feed unless given; None says that the feed has no snapshot.
+    Earlier changes are already part of the snapshot, so applying them again
+    would double count.
     """
-    if snapshot_position is not None:
+    if snapshot_position is None:
+        return events
+    if snapshot_position != FIND:
         snap = F.struct(F.lit(snapshot_position[0]).alias("file"),
                         F.lit(snapshot_position[1]).cast("bigint").alias("pos"))
     else:
@@ -135,7 +141,7 @@ def changelog_rows(events: DataFrame, image_schema: str = ARTICLE_SCHEMA,
 
 
 def article_changelog(spark: SparkSession, base_dir: str,
-                      snapshot_position: tuple[str, int] | None = None) -> DataFrame:
+                      snapshot_position: tuple[str, int] | str | None = FIND) -> DataFrame:
     events = table_events(read_feed(spark, base_dir), "blog", "articles")
     return changelog_rows(after_snapshot(events, snapshot_position))
 
@@ -203,9 +209,9 @@ def cdc_article_replica(spark: SparkSession, base_dir: str, files_per_batch: int
     work = scratch_dir(spark, "article-replica")
     snapshot = snapshot_position(table_events(read_feed(spark, base_dir), "blog", "articles"))
     feed = file_stream(spark, base_dir, read_feed(spark, base_dir).schema, files_per_batch,
-                       glob=f"{TABLE}.parquet")
+                       table=TABLE)
     stream_article_replica(spark, feed, snapshot, f"{work}/replica", f"{work}/checkpoint")
-    return read_replica(spark, f"{work}/replica", "id", [c for c in ARTICLE_COLUMNS if c != "id"])
+    return read_replica(spark, f"{work}/replica", "id", [c for c in ARTICLE_COLUMNS if c != "id"], ARTICLE_SCHEMA)
 
 
 def cdc_article_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:

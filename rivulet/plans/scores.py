@@ -40,7 +40,7 @@ def valid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_score_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
                         quarantine_path: str, checkpoint: str,
-                        dedupe_horizon: str | None = None) -> None:
+                        may_repeat: bool = True) -> None:
     """Keep per-name totals of a changelog stream in a keyed upsert log.
 
     Rows with an invalid change kind go to a quarantine folder.  The
@@ -48,12 +48,11 @@ def stream_score_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
     with ``n = 0``, which the log reads as a delete.  Repeated deliveries
     are removed by ``seq`` in the streaming state, so a restart from the
     checkpoint neither loses nor double counts a change.  That state keeps
-    every ``seq`` unless ``dedupe_horizon`` bounds it to that much
-    ``emitted_at`` time (see ``operators.dedupe.drop_copies``).
+    every ``seq``; with ``may_repeat=False``, for a source that delivers each
+    change once, it is not needed.
     """
     valid_ops = stream.filter(cl.is_valid_op("op"))
-    changes = drop_copies(valid_ops, ["seq"], "emitted_at" if dedupe_horizon else None,
-                          dedupe_horizon)
+    changes = drop_copies(valid_ops, ["seq"]) if may_repeat else valid_ops
     sums = cl.weighted_sums(changes, ["name"], "score")
     upsert_log.init_log(spark, sink_path, sums.schema)
     run_available(for_each_batch(sums, upsert_log.batch_writer(sink_path)),
@@ -73,7 +72,7 @@ def changelog_score_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of score per name over the live rows, computed as a stream."""
     work = scratch_dir(spark, "score-totals")
     stream = file_stream(spark, base_dir, read_changes(spark, base_dir).schema,
-                         glob=f"{TABLE}.parquet")
+                         table=TABLE)
     stream_score_totals(spark, stream, f"{work}/upserts", f"{work}/quarantine",
                         f"{work}/checkpoint")
     return read_score_totals(spark, f"{work}/upserts")

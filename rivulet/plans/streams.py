@@ -33,7 +33,7 @@ EVENTS = "name_events"
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the stored table ``name`` (its files, oldest first)."""
     schema = read_table(spark, base_dir, name).schema
-    return file_stream(spark, base_dir, schema, files_per_batch, glob=f"{name}.parquet")
+    return file_stream(spark, base_dir, schema, files_per_batch, table=name)
 
 
 def stream_replay_bounded(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -45,14 +45,12 @@ def stream_replay_bounded(spark: SparkSession, base_dir: str, files_per_batch: i
     return batches.select("event_id", "ts", "name")
 
 
-def console_sink_print(spark: SparkSession, base_dir: str, rows: int = 20,
-                       single_writer: bool = True) -> DataFrame:
-    """Print the name event stream to standard output; returns the rows streamed."""
+def console_sink_print(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Print the name event stream to standard output; returns the rows printed."""
     work = scratch_dir(spark, "console")
     stream = table_stream(spark, base_dir, EVENTS)
-    run_available(console_writer(stream, rows=rows, single_writer=single_writer),
-                  f"{work}/checkpoint")
-    return read_table(spark, base_dir, EVENTS)
+    run_available(console_writer(stream, f"{work}/printed"), f"{work}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{work}/printed/*")
 
 
 def text_lines_rolling_files(spark: SparkSession, base_dir: str,

@@ -106,7 +106,7 @@ def upsert_records(totals: DataFrame, count_type: str = "bigint") -> DataFrame:
 
 def stream_upsert_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
                          quarantine_path: str, checkpoint: str,
-                         count_type: str = "bigint", dedupe_horizon: str | None = None) -> None:
+                         count_type: str = "bigint", may_repeat: bool = True) -> None:
     """Run the keyed running totals over a message stream to the end of its input.
 
     Two queries share the source: one keeps the totals per (SOURCE, TOPIC)
@@ -114,13 +114,13 @@ def stream_upsert_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
     upsert log; the other writes rejected records with their reason to a
     quarantine folder.  Both resume from their checkpoints.  Repeated
     deliveries are removed before decoding, so the decoding runs after the
-    shuffle by record identity, on all of its partitions.  By default every
-    record identity stays in the state; ``dedupe_horizon`` bounds it to
-    that much record time (see ``operators.dedupe.drop_copies``).
+    shuffle by record identity, on all of its partitions.  Every record
+    identity then stays in the state; with ``may_repeat=False``, for a source
+    that delivers each record once, none does.
     """
-    columns = [*IDENTITY, "value", *(["timestamp"] if dedupe_horizon else [])]
-    records = drop_copies(with_topic_name(stream).select(*columns), IDENTITY,
-                          "timestamp" if dedupe_horizon else None, dedupe_horizon)
+    records = with_topic_name(stream).select(*IDENTITY, "value")
+    if may_repeat:
+        records = drop_copies(records, IDENTITY)
     decoded = decode_messages(records)
     accepted = decoded.filter(F.col("error").isNull()).select(*IDENTITY, "SOURCE", "TOPIC", "COUNT")
     totals = upsert_records(running_totals(accepted), count_type)
@@ -144,7 +144,7 @@ def topic_upsert_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     publish them as upserts; returns the upsert table read back."""
     work = scratch_dir(spark, "topic-totals")
     schema = read_table(spark, base_dir, TABLE).schema
-    stream = file_stream(spark, base_dir, schema, glob=f"{TABLE}.parquet")
+    stream = file_stream(spark, base_dir, schema, table=TABLE)
     stream_upsert_totals(spark, stream, f"{work}/upserts", f"{work}/quarantine",
                          f"{work}/checkpoint")
     return read_upsert_totals(spark, f"{work}/upserts")
@@ -175,7 +175,7 @@ def topic_latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     mode whose keyed sink holds one row per key; the sink read back."""
     work = scratch_dir(spark, "topic-latest")
     schema = read_table(spark, base_dir, TABLE).schema
-    stream = with_topic_name(file_stream(spark, base_dir, schema, glob=f"{TABLE}.parquet"))
+    stream = with_topic_name(file_stream(spark, base_dir, schema, table=TABLE))
     latest = latest_messages(decode_messages(stream.select(*IDENTITY, "timestamp", "value")))
     sink = f"{work}/latest"
     upsert_log.init_log(spark, sink, latest.schema)

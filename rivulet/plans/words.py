@@ -59,17 +59,13 @@ def window_word_counts(lines: DataFrame, time_col: str = "arrival", text: str =
 
 
 def stream_window_word_count(spark: SparkSession, stream: DataFrame, sink_path: str,
-                             checkpoint: str, width: str = WINDOW,
-                             watermark_delay: str | None = None) -> None:
+                             checkpoint: str, width: str = WINDOW) -> None:
     """Count words per window over a line stream into a keyed upsert log.
 
     Update mode emits a window's new count whenever a batch changes it; the
-    log keeps the last one.  Without ``watermark_delay`` every window stays
-    in the state, so lines that arrive out of order always count; with it,
-    windows older than the watermark are dropped from the state.
+    log keeps the last one.  Every window stays in the state, so lines that
+    arrive out of order always count.
     """
-    if watermark_delay:
-        stream = stream.withWatermark("arrival", watermark_delay)
     counts = window_word_counts(stream, width=width)
     upsert_log.init_log(spark, sink_path, counts.schema)
     run_available(for_each_batch(counts, upsert_log.batch_writer(sink_path)), checkpoint)
@@ -79,7 +75,7 @@ def window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words per 5-second window of arrival, counted by a streaming query."""
     work = scratch_dir(spark, "window-words")
     stream = file_stream(spark, base_dir, read_lines(spark, base_dir).schema,
-                         glob=f"{TABLE}.parquet")
+                         table=TABLE)
     stream_window_word_count(spark, stream.select("arrival", "value"), f"{work}/counts",
                              f"{work}/checkpoint")
     return upsert_log.read_current(spark, f"{work}/counts", ["window_start", "word"],

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def console_writer(stream: DataFrame, rows: int = 20, truncate: bool = False,
-                   single_writer: bool = True, output_mode: str = "append") -> DataStreamWriter:
-    """A writer that prints up to ``rows`` rows of every micro-batch.
+def console_writer(stream: DataFrame, copy_to: str, output_mode: str = "append") -> DataStreamWriter:
+    """A writer that prints every row of every micro-batch, one line each.
 
-    The console sink prints from the driver, so output is already written by
-    one writer; ``single_writer=False`` prints through ``foreachBatch`` in
-    the same way and exists for symmetry with parallel sinks.
+    The rows are first stored under ``copy_to`` (a folder per micro-batch), so
+    what was printed can be read back.  They then reach the one writer a
+    partition at a time.
     """
-    writer = stream.writeStream.outputMode(output_mode)
-    if single_writer:
-        return (writer.format("console").option("numRows", rows)
-                      .option("truncate", str(truncate).lower()))
-    return writer.foreachBatch(lambda batch, _id: batch.show(rows, truncate=truncate))
+    def show(batch: DataFrame, batch_id: int) -> None:
+        path = f"{copy_to}/batch-{batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        for row in batch.sparkSession.read.schema(batch.schema).parquet(path).toLocalIterator():
+            print(*row, sep="\t", flush=True)
+
+    return stream.writeStream.outputMode(output_mode).foreachBatch(show)

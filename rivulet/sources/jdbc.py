@@ -10,7 +10,6 @@ settings (URL, user, password, driver) are always arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, column: str,
@@ -30,7 +29,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
         return spark.read.jdbc(url, table, properties=props)
     lo, hi = key_bounds(spark, url, table, partition_column, properties)
     if lo is None:
-        return spark.read.jdbc(url, table, properties=props).filter(F.lit(False))
+        return spark.read.jdbc(url, table, properties=props)  # no range to split: empty, or all null
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(lo),
                            upperBound=int(hi) + 1, numPartitions=num_partitions,
                            properties=props)

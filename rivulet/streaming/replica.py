@@ -44,8 +44,9 @@ def batch_merger(path: str, key: str, values: Sequence[str]):
     return _merge
 
 
-def read_replica(spark: SparkSession, path: str, key: str, values: Sequence[str]) -> DataFrame:
+def read_replica(spark: SparkSession, path: str, key: str, values: Sequence[str], schema: str) -> DataFrame:
+    """The replica's rows; none, in the given schema, before the first merge."""
     current = keyed_table.read_current(spark, path)
     if current is None:
-        raise ValueError(f"no replica at {path}")
+        return spark.createDataFrame([], schema).select(key, *values)
     return current.filter(~F.col("deleted")).select(key, *values)

@@ -13,16 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1,
-                glob: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Stream the files of ``folder`` (optionally those matching ``glob``).
+                table: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stream the files of ``folder``, or of the stored ``table`` in it.
+
+    A table may be one file or a folder of files; the path pattern below
+    matches the table's own name only, and Spark lists what it finds there.
 
     Each micro-batch takes at most ``files_per_batch`` new files, oldest first.
     """
     reader = (spark.readStream.format(fmt).schema(schema)
                    .option("maxFilesPerTrigger", files_per_batch))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{table}.parque[t]" if table else folder)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str,

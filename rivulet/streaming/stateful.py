@@ -43,10 +43,11 @@ def _flush_window(width_ms: int):
             words, old, end_ms = state.get
             counts = dict(zip(words, old))
         for pdf in batches:
-            for word, n in pdf["word"].value_counts(dropna=False).items():
+            for word, n in zip(pdf["word"], pdf["n"]):
                 counts[word] = counts.get(word, 0) + int(n)
         state.update((list(counts), [counts[w] for w in counts], end_ms))
-        state.setTimeoutDuration(max(end_ms - int(time.time() * 1000), 0) + 1)
+        # timers count from the start of the micro-batch
+        state.setTimeoutDuration(max(end_ms - state.getCurrentProcessingTimeMs(), 0) + 1)
         yield pd.DataFrame({"window_start": [], "window_end": [], "word": [], "cnt": []})
     return flush
 
@@ -66,7 +67,13 @@ def emit_once_word_counts(lines: DataFrame, text: str = "value", width_seconds:
     keyed = tokens.select(
         F.window("_proc", f"{width_seconds} seconds").start.alias("window_start"),
         F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"), "word")
-    return keyed.groupBy("window_start", "bucket").applyInPandasWithState(
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.groupby(["window_start", "bucket", "word"]).size().reset_index(name="n")
+
+    counted = keyed.mapInPandas(combine, "window_start timestamp, bucket bigint, word string, n bigint")
+    return counted.groupBy("window_start", "bucket").applyInPandasWithState(
         _flush_window(width_seconds * 1000), WINDOW_OUTPUT, WINDOW_STATE, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
 
@@ -78,16 +85,15 @@ def _caught_up(progress: dict) -> bool:
         str(src.get("startOffset")) == str(src.get("endOffset")) for src in sources)
 
 
-def run_until_flushed(query: StreamingQuery, limit_seconds: float = 600) -> None:
+def run_until_flushed(query: StreamingQuery) -> None:
     """Let a processing-time query run until its input is read and its state
     is empty (every window flushed), then stop it.
 
     Timers keep such a query running no-data batches, so it never stops
     by itself; its progress reports tell when nothing is left.
     """
-    deadline = time.time() + limit_seconds
     try:
-        while time.time() < deadline:
+        while True:
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
             progress = query.lastProgress
@@ -95,7 +101,6 @@ def run_until_flushed(query: StreamingQuery, limit_seconds: float = 600) -> None
                     op.get("numRowsTotal", 0) == 0 for op in progress.get("stateOperators", [])):
                 return
             time.sleep(0.25)
-        raise TimeoutError("streaming query did not flush its state in time")
     finally:
         query.stop()
 

@@ -13,47 +13,46 @@ SCHEMA = "seq long, op string, name string, score int"
 
 
 def test_score_changelog_trace_and_totals(spark):
-    changes = values(spark, [(1, "+I", "Alice", 12), (2, "+I", "Bob", 5),
-                             (3, "-U", "Alice", 12), (4, "+U", "Alice", 100)], SCHEMA)
+    changes = values(spark, [(1, "+I", "Amund", 31), (2, "+I", "Belis", 5),
+                             (3, "-U", "Amund", 31), (4, "+U", "Amund", -40)], SCHEMA)
     assert rows(cl.change_trace(changes, "name", "seq", "score")) == [
-        (1, 0, "Alice", "+I", 12), (2, 0, "Bob", "+I", 5),
-        (3, 0, "Alice", "-D", 12), (4, 0, "Alice", "+I", 100)]
-    assert rows(cl.changelog_totals(changes, ["name"], "score", "score")) == [("Alice", 100), ("Bob", 5)]
+        (1, 0, "Amund", "+I", 31), (2, 0, "Belis", "+I", 5),
+        (3, 0, "Amund", "-D", 31), (4, 0, "Amund", "+I", -40)]
+    assert rows(cl.changelog_totals(changes, ["name"], "score", "score")) == [("Amund", -40), ("Belis", 5)]
 
 
 def test_further_changes(spark):
-    base = [(1, "+I", "Alice", 12), (2, "+I", "Bob", 5), (3, "-U", "Alice", 12),
-            (4, "+U", "Alice", 100)]
-    more = [(5, "-D", "Bob", 5), (6, "+I", "Alice", 1), (7, "+I", "Cy", 3), (8, "+I", "Cy", -3),
+    base = [(1, "+I", "Amund", 31), (2, "+I", "Belis", 5), (3, "-U", "Amund", 31),
+            (4, "+U", "Amund", -40)]
+    more = [(5, "-D", "Belis", 5), (6, "+I", "Amund", 1), (7, "+I", "Cy", 3), (8, "+I", "Cy", -3),
             (9, "+I", "Di", None), (10, "+I", "Di", 4), (11, "-D", "Di", 4),
             (12, "+I", "Ed", 2), (13, "+I", "Ed", 2), (14, "-D", "Ed", 2)]
     changes = values(spark, base + more, SCHEMA)
     assert rows(cl.changelog_totals(changes, ["name"], "score", "score")) == [
-        ("Alice", 101), ("Cy", 0), ("Di", None), ("Ed", 2)]
+        ("Amund", -39), ("Cy", 0), ("Di", None), ("Ed", 2)]
     trace = rows(cl.change_trace(changes, "name", "seq", "score"))
-    assert (5, 0, "Bob", "-D", 5) in trace
-    assert (6, 0, "Alice", "-U", 100) in trace and (6, 1, "Alice", "+U", 101) in trace
+    assert (5, 0, "Belis", "-D", 5) in trace
+    assert (6, 0, "Amund", "-U", -40) in trace and (6, 1, "Amund", "+U", -39) in trace
 
 
-def test_letters_column_edits_and_counts(spark):
-    letters = values(spark, [(1, "A", "a"), (2, "B", "b"), (3, "C", "c"), (3, "C", "c")],
-                     "a int, b string, c string")
-    assert rows(letters.groupBy("a").agg(F.count("b").alias("n"))) == [(1, 1), (2, 1), (3, 2)]
-    edited = add_columns(letters, {"d": append_text(F.col("c"), "sunny")})
-    edited = drop_columns(replace_columns(edited, {"c": append_text(F.col("c"), "sunny")}), "d")
-    assert rows(edited) == [(1, "A", "asunny"), (2, "B", "bsunny"), (3, "C", "csunny"),
-                            (3, "C", "csunny")]
+def test_column_edits_and_counts(spark):
+    stock = values(spark, [(7, "pear", "k1"), (9, None, ""), (7, "fig", None), (7, "pear", "k1")], "shelf int, item string, code string")
+    assert rows(stock.groupBy("shelf").agg(F.count("item").alias("n"))) == [(7, 3), (9, 0)]
+    edited = add_columns(stock, {"d": append_text(F.col("code"), "!")})
+    edited = drop_columns(replace_columns(edited, {"code": append_text(F.col("code"), "-x")}), "d")
+    assert edited.columns == ["shelf", "item", "code"]
+    assert {r["code"] for r in edited.where("item = 'pear'").collect()} == {"k1-x"}
 
 
 def test_names_upper(spark):
-    names = values(spark, [("Alice",), ("Bob",), ("John",)], "f0 string")
-    assert rows(names.select(upper_text(F.col("f0")))) == [("ALICE",), ("BOB",), ("JOHN",)]
+    names = values(spark, [("Amund",), ("Belis",), ("Žofie",)], "f0 string")
+    assert rows(names.select(upper_text(F.col("f0")))) == [("AMUND",), ("BELIS",), ("ŽOFIE",)]
 
 
 def test_ages_lookup(spark):
-    side = values(spark, [(1, "john", 23), (2, "tom", 24), (3, "shiny", 22), (4, "tom", 30)],
+    side = values(spark, [(1, "ines", 41), (2, "uwe", 19), (3, "pia", None), (4, "uwe", 67)],
                   "row_no long, name string, age int")
-    names = values(spark, [("john",), ("tom",), ("shiny",), ("zoe",)], "name string")
+    names = values(spark, [("ines",), ("uwe",), ("pia",), ("zoe",)], "name string")
     joined = left_lookup(names, latest_entries(side, "name", "row_no", ["age"]), "name", "name", ["age"])
     got = rows(joined.select(format_pair(F.col("name"), F.col("age"))))
-    assert got == [("john->23",), ("shiny->22",), ("tom->30",), ("zoe->null",)]
+    assert got == [("ines->41",), ("pia->null",), ("uwe->67",), ("zoe->null",)]

@@ -73,14 +73,16 @@ def test_window_counts_over_many_batches(spark, sf):
     assert rows(got.select("window_start", "window_end", "word", "cnt")) == rows(batch)
 
 
-def test_topic_totals_with_bounded_dedupe_state(spark, sf):
-    files, schema = _staged_parts(spark, sf, "topic_messages", 2)
-    work = tempfile.mkdtemp(prefix="rivulet-horizon-")
-    _feed(files, f"{work}/feed")
-    stream = file_stream(spark, f"{work}/feed", schema, files_per_batch=1)
-    topics.stream_upsert_totals(spark, stream, f"{work}/up", f"{work}/q", f"{work}/ck",
-                                dedupe_horizon="30 days")
+def test_totals_of_sources_that_never_repeat(spark, sf):
+    work = tempfile.mkdtemp(prefix="rivulet-once-")
+    for name in ("topic_messages", "score_changes"):
+        spark.read.parquet(f"{sf}/{name}.parquet").distinct().repartition(2).write.parquet(f"{work}/{name}.parquet")
+    messages, changes = (file_stream(spark, work, spark.read.parquet(f"{work}/{name}.parquet").schema, table=name)
+                         for name in ("topic_messages", "score_changes"))
+    topics.stream_upsert_totals(spark, messages, f"{work}/up", f"{work}/q", f"{work}/ck", may_repeat=False)
     assert rows(topics.read_upsert_totals(spark, f"{work}/up")) == rows(topics.topic_totals(spark, sf))
+    scores.stream_score_totals(spark, changes, f"{work}/up2", f"{work}/q2", f"{work}/ck2", may_repeat=False)
+    assert rows(scores.read_score_totals(spark, f"{work}/up2")) == rows(scores.score_totals(spark, sf))
 
 
 def test_repeated_batch_leaves_the_upsert_log_unchanged(spark):
@@ -150,12 +152,3 @@ def test_cdc_changelog_stream_resumes(spark, sf):
         "value", "op string, id bigint, title string, author string, submission_date string, "
                  "file string, pos bigint, row int, ord int, ts_ms bigint").alias("r")).select("r.*")
     assert rows(back) == rows(cdc.cdc_article_changelog(spark, sf))
-
-
-def test_score_totals_with_bounded_dedupe_state(spark, sf):
-    files, schema = _staged_parts(spark, sf, "score_changes", 2)
-    work = tempfile.mkdtemp(prefix="rivulet-score-horizon-")
-    _feed(files, f"{work}/feed")
-    scores.stream_score_totals(spark, file_stream(spark, f"{work}/feed", schema, files_per_batch=1),
-                               f"{work}/up", f"{work}/q", f"{work}/ck", dedupe_horizon="30 days")
-    assert rows(scores.read_score_totals(spark, f"{work}/up")) == rows(scores.score_totals(spark, sf))

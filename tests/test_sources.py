@@ -16,10 +16,9 @@ from tests.util import rows
 
 
 def test_values_keep_duplicates(spark):
-    df = values(spark, [(1, "A", "a"), (2, "B", "b"), (3, "C", "c"), (3, "C", "c")],
-                "a int, b string, c string")
-    got = rows(df.groupBy("a").agg(F.count("b").alias("n")))
-    assert got == [(1, 1), (2, 1), (3, 2)]
+    df = values(spark, [(8, "oak"), (8, "oak"), (5, None), (8, "elm")], "plot int, tree string")
+    got = rows(df.groupBy("plot").agg(F.count("tree").alias("n")))
+    assert got == [(5, 0), (8, 3)]
 
 
 def test_generated_rows_repeat(spark):
@@ -42,11 +41,11 @@ def test_csv_files_permissive_and_strict(spark):
     folder = tempfile.mkdtemp(prefix="rivulet-csv-")
     # Made-up employee lines, one of them malformed.
     with open(os.path.join(folder, "a.csv"), "w") as f:
-        f.write('11,zhangsan,1\n11,zhangsan,1\n12,"li, si",2\nx,bad,3')
+        f.write('40,Maren Holt,6\n40,Maren Holt,6\n-3,"Ruiz, Ana",\nforty,Bo,6')
     schema = spark.createDataFrame([], "emp_id int, name string, dept_id int").schema
     good, bad = split_corrupt(read_csv(spark, folder, schema))
-    assert rows(good.drop("file_name")) == [(11, "zhangsan", 1), (11, "zhangsan", 1), (12, "li, si", 2)]
-    assert [r["line"] for r in bad.collect()] == ["x,bad,3"]
+    assert rows(good.drop("file_name")) == [(-3, "Ruiz, Ana", None), (40, "Maren Holt", 6), (40, "Maren Holt", 6)]
+    assert [r["line"] for r in bad.collect()] == ["forty,Bo,6"]
 
 
 def test_lookup_in_batches_equals_broadcast_join(spark, sf):

@@ -15,7 +15,7 @@ from tests.util import rows
 
 def test_enrich_stream_against_static_side(spark, sf):
     events = file_stream(spark, sf, spark.read.parquet(f"{sf}/name_events.parquet").schema,
-                         glob="name_events.parquet")
+                         table="name_events")
     side = spark.read.parquet(f"{sf}/person_ages.parquet")
     work = tempfile.mkdtemp(prefix="rivulet-enrich-")
     got = collect_batches(spark, lookups.enrich_with_ages(events, side), f"{work}/out", f"{work}/ck")
@@ -25,7 +25,7 @@ def test_enrich_stream_against_static_side(spark, sf):
 def test_insert_select_runs_on_a_stream(spark, sf):
     work = tempfile.mkdtemp(prefix="rivulet-insert-")
     stream = file_stream(spark, sf, spark.read.parquet(f"{sf}/articles.parquet").schema,
-                         glob="articles.parquet")
+                         table="articles")
     stream.createOrReplaceTempView("articles_stream")
     sink = catalog.TableSpec("sink", articles.POSITIONAL_SINK.columns, path=f"{work}/data")
     q = catalog.insert_into(sink, spark.sql("SELECT id, author, title FROM articles_stream"),
@@ -39,7 +39,7 @@ def test_changelog_stream_as_json(spark, sf):
     feed_schema = spark.read.parquet(f"{sf}/article_changes.parquet").schema
     events = cdc.table_events(cdc.read_feed(spark, sf), "blog", "articles")
     snap = cdc.snapshot_position(events)
-    feed = file_stream(spark, sf, feed_schema, glob="article_changes.parquet")
+    feed = file_stream(spark, sf, feed_schema, table="article_changes")
     cdc.stream_article_changelog(spark, feed, snap, f"{work}/out", f"{work}/ck")
     back = spark.read.text(f"{work}/out").select(F.from_json(
         "value", "op string, id bigint, title string, author string, submission_date string, "
