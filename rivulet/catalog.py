@@ -9,6 +9,7 @@ enforced, for batch and streaming input alike.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from rivulet.sinks import upsert_log
+from rivulet.streaming.runner import for_each_batch
+
+# Format of a keyed table that streams write to: the last row per key is current.
+UPSERTS = "upserts"
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -52,11 +59,19 @@ class TableSpec:
         return next(c for c in self.columns if c.name == name)
 
     def not_null(self) -> list[str]:
-        return [c.name for c in self.columns if not c.nullable or c.name in self.key]
+        """Columns that refuse null; in an upsert table null is a key like others."""
+        keys = () if self.format == UPSERTS else self.key
+        return [c.name for c in self.columns if not c.nullable or c.name in keys]
 
 
 def read(spark: SparkSession, spec: TableSpec, streaming: bool = False) -> DataFrame:
     """Read the table's data, as a batch or as a stream of new files."""
+    if spec.format == UPSERTS:
+        if streaming:
+            raise ValueError(f"{spec.name}: an upsert table is read as a batch")
+        values = [c for c in spec.column_names if c not in spec.key]
+        upsert_log.init_log(spark, spec.path, spec.schema())
+        return upsert_log.read_current(spark, spec.path, spec.key, values, F.lit(False)).select(*spec.column_names)
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(spec.format).options(**spec.options)
     if spec.format not in ("jdbc",):
@@ -99,9 +114,17 @@ def insert_into(spec: TableSpec, df: DataFrame, checkpoint: str | None = None,
     """Append a query result to the table (``INSERT INTO spec SELECT ...``).
 
     For a streaming ``df`` the same statement runs continuously as a
-    streaming query with the given checkpoint and is returned.
+    streaming query with the given checkpoint and is returned.  Into an
+    upsert table it runs in update mode: rows replace earlier ones by key, so
+    a grouped query keeps its groups current.
     """
     rows = conform(df, spec)
+    if spec.format == UPSERTS:
+        if not rows.isStreaming or checkpoint is None:
+            raise ValueError(f"{spec.name}: an upsert table takes a stream with a checkpoint folder")
+        upsert_log.init_log(df.sparkSession, spec.path, spec.schema())
+        writer = for_each_batch(rows, upsert_log.batch_writer(spec.path)).option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if trigger_available_now else writer).start()
     if rows.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming insert needs a checkpoint folder")
@@ -120,6 +143,20 @@ def insert_into(spec: TableSpec, df: DataFrame, checkpoint: str | None = None,
     return None
 
 
+def run_insert(spark: SparkSession, statement: str, targets: Sequence[TableSpec],
+               checkpoint: str | None = None, trigger_available_now: bool = True) -> StreamingQuery | None:
+    """Run ``INSERT INTO <target> <query>``, where the query may read streams.
+
+    Spark's own INSERT takes no streams.  The query is ordinary Spark SQL over
+    registered tables; the target is one of ``targets``.
+    """
+    parts = re.fullmatch(r"\s*insert\s+into\s+(\w+)\s+(.*)", statement, re.IGNORECASE | re.DOTALL)
+    if parts is None:
+        raise ValueError("expected INSERT INTO <target> <query>")
+    target = {t.name: t for t in targets}[parts[1]]
+    return insert_into(target, spark.sql(parts[2]), checkpoint, trigger_available_now)
+
+
 def to_record_type(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows converted to the declared record type (columns by name, cast)."""
     return df.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns])

@@ -11,17 +11,21 @@ snapshot, ts_ms}``, ``op`` (``r`` snapshot, ``c``, ``u``, ``d``) and
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from rivulet.operators.keyed import apply_upserts
+from rivulet.functions.json_codec import to_json_keep_nulls
+from rivulet.operators.keyed import apply_upserts, latest_per_key
 from rivulet.operators.running import DEFAULT_CHUNK_SPAN, running_aggregates
 from rivulet.session import scratch_dir
+from rivulet.sinks import keyed_table, upsert_log
 from rivulet.sources.tables import read_table
 from rivulet.streaming.replica import batch_merger, read_replica
-from rivulet.streaming.runner import file_stream, run_available
+from rivulet.streaming.runner import file_stream, for_each_batch, run_available, run_one_batch, table_stream
 
 TABLE = "article_changes"
 
@@ -31,6 +35,7 @@ ENVELOPE_SCHEMA = f"before string, after string, source {SOURCE_SCHEMA}, op stri
 ARTICLE_SCHEMA = "id bigint, title string, author string, submission_date string"
 ARTICLE_COLUMNS = ["id", "title", "author", "submission_date"]
 POSITION = ["file", "pos", "row", "ord"]
+CHANGELOG_COLUMNS = ["op", *ARTICLE_COLUMNS, *POSITION, "ts_ms"]
 # 2026-03-05 00:00 UTC in epoch milliseconds.
 DEFAULT_AS_OF_MS = 1772668800000
 
@@ -48,13 +53,14 @@ def capture_filter(feed: DataFrame, databases: Sequence[str] = ("blog",),
     """Rows whose ``source.db`` matches a database pattern and ``db.table`` a
     table pattern (whole-name, case-sensitive regular expressions).
 
-    Only the two name fields are parsed; row images stay unparsed text.
+    Only the two name fields are parsed, once: they come out of a generator,
+    so the filter stays above the parse.  Row images stay unparsed text.
     """
-    src = F.from_json("payload", "source struct<db:string,`table`:string>").getField("source")
-    db, table = src.getField("db"), src.getField("table")
+    names = F.from_json("payload", "source struct<db:string,`table`:string>").getField("source")
+    db, table = F.col("_source.db"), F.col("_source.table")
     keep = (db.rlike(_anchored_any(databases))
             & F.concat(db, F.lit("."), table).rlike(_anchored_any(tables)))
-    return feed.filter(F.coalesce(keep, F.lit(False)))
+    return feed.select("*", F.explode(F.array(names)).alias("_source")).filter(keep).drop("_source")
 
 
 def parse_envelopes(feed: DataFrame) -> DataFrame:
@@ -146,26 +152,36 @@ def article_changelog(spark: SparkSession, base_dir: str,
     return changelog_rows(after_snapshot(events, snapshot_position))
 
 
-def stream_article_changelog(spark: SparkSession, feed: DataFrame, snapshot: tuple[str, int] | None,
-                             out: str, checkpoint: str) -> None:
-    """Write the changelog rows of a CDC feed stream as JSON lines.
+def changelog_records(feed: DataFrame, snapshot: tuple[str, int] | None) -> DataFrame:
+    """A feed stream's article changelog as topic records: JSON ``key`` and ``value``.
 
-    The capture filter runs before row images are parsed, replayed
-    envelopes are removed by payload in the streaming state, and a restart
-    resumes after the last committed micro-batch.
+    The capture filter runs before row images are parsed, and replayed
+    envelopes are removed by payload in the streaming state.
     """
     kept = capture_filter(feed.select("payload"), ["blog"], ["blog\\.articles"])
     rows = changelog_rows(after_snapshot(parse_envelopes(kept.dropDuplicates(["payload"])), snapshot))
-    lines = rows.select(F.to_json(F.struct("op", *ARTICLE_COLUMNS, "file", "pos", "row", "ord", "ts_ms"),
-                                  {"ignoreNullFields": "false"}).alias("value"))
-    run_available(lines.writeStream.format("text").option("path", out).outputMode("append"),
-                  checkpoint)
+    return rows.select(to_json_keep_nulls("id").alias("key"), to_json_keep_nulls(*CHANGELOG_COLUMNS).alias("value"))
+
+
+def cdc_article_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article changelog written to a topic-shaped sink by a stream that stops
+    after one micro-batch and then resumes; the sink's records with their fields.
+
+    A micro-batch that runs again replaces its own records in the sink.
+    """
+    work = scratch_dir(spark, "article-changelog")
+    records = changelog_records(table_stream(spark, base_dir, TABLE), feed_snapshot(spark, base_dir))
+    upsert_log.init_log(spark, f"{work}/records", records.schema)
+    writer = for_each_batch(records, upsert_log.batch_writer(f"{work}/records"), "append")
+    run_one_batch(writer, f"{work}/checkpoint")
+    run_available(writer, f"{work}/checkpoint")
+    fields = F.from_json("value", f"op string, {ARTICLE_SCHEMA}, file string, pos bigint, row int, ord int, ts_ms bigint")
+    return upsert_log.read_log(spark, f"{work}/records").select("key", "value", F.inline(F.array(fields)))
 
 
 def cdc_article_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changelog rows of the captured articles: snapshot first, then logged changes."""
-    return article_changelog(spark, base_dir).select(
-        "op", *ARTICLE_COLUMNS, "file", "pos", "row", "ord", "ts_ms")
+    return article_changelog(spark, base_dir).select(*CHANGELOG_COLUMNS)
 
 
 def replica(changelog: DataFrame, key: str = "id",
@@ -187,31 +203,102 @@ def snapshot_position(events: DataFrame) -> tuple[str, int] | None:
     return None if row is None or row["p"] is None else (row["p"]["file"], row["p"]["pos"])
 
 
-def stream_article_replica(spark: SparkSession, feed: DataFrame, snapshot: tuple[str, int] | None,
-                           replica_path: str, checkpoint: str) -> None:
+def feed_snapshot(spark: SparkSession, base_dir: str) -> tuple[str, int] | None:
+    """Where the stored feed's snapshot of the articles was taken."""
+    return snapshot_position(table_events(read_feed(spark, base_dir), "blog", "articles"))
+
+
+def replica_writer(feed: DataFrame, snapshot: tuple[str, int] | None, replica_path: str) -> DataStreamWriter:
     """Keep a replica current from a CDC feed stream, one merge per micro-batch.
 
-    Replayed envelopes are removed by payload in the streaming state, rows
-    before the snapshot position are dropped, and each micro-batch's
-    changelog rows are merged into the replica by id; a restart resumes from
-    the checkpoint, and a repeated batch leaves the replica unchanged.
+    Rows before the snapshot position are dropped, and each micro-batch's
+    changelog rows are merged into the replica by id.  The latest position
+    decides, so replayed envelopes and repeated batches change nothing and
+    the stream keeps no state.
     """
     kept = capture_filter(feed.select("payload"), ["blog"], ["blog\\.articles"])
-    events = parse_envelopes(kept.dropDuplicates(["payload"]))
-    rows = changelog_rows(after_snapshot(events, snapshot))
-    values = [c for c in ARTICLE_COLUMNS if c != "id"]
-    run_available(rows.writeStream.foreachBatch(batch_merger(replica_path, "id", values)),
-                  checkpoint)
+    rows = changelog_rows(after_snapshot(parse_envelopes(kept), snapshot))
+    return rows.writeStream.foreachBatch(batch_merger(replica_path, "id", ARTICLE_COLUMNS[1:]))
 
 
 def cdc_article_replica(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The articles replica, kept current by a streaming merge of the feed."""
     work = scratch_dir(spark, "article-replica")
-    snapshot = snapshot_position(table_events(read_feed(spark, base_dir), "blog", "articles"))
-    feed = file_stream(spark, base_dir, read_feed(spark, base_dir).schema, files_per_batch,
-                       table=TABLE)
-    stream_article_replica(spark, feed, snapshot, f"{work}/replica", f"{work}/checkpoint")
-    return read_replica(spark, f"{work}/replica", "id", [c for c in ARTICLE_COLUMNS if c != "id"], ARTICLE_SCHEMA)
+    feed = file_stream(spark, base_dir, read_feed(spark, base_dir).schema, files_per_batch, table=TABLE)
+    run_available(replica_writer(feed, feed_snapshot(spark, base_dir), f"{work}/replica"), f"{work}/checkpoint")
+    return read_replica(spark, f"{work}/replica", "id", ARTICLE_COLUMNS[1:], ARTICLE_SCHEMA)
+
+
+def cdc_article_replica_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The articles replica merged in several micro-batches, with a stop after the first."""
+    work = scratch_dir(spark, "article-replica")
+    writer = replica_writer(table_stream(spark, base_dir, TABLE), feed_snapshot(spark, base_dir), f"{work}/replica")
+    run_one_batch(writer, f"{work}/checkpoint")
+    run_available(writer, f"{work}/checkpoint")
+    return read_replica(spark, f"{work}/replica", "id", ARTICLE_COLUMNS[1:], ARTICLE_SCHEMA)
+
+
+# ---------------------------------------------------------------- tables by their latest event
+
+ROW_POSITION = ["file", "pos", "row"]
+
+
+def table_states(feed: DataFrame, db: str, tables: Sequence[str]) -> DataFrame:
+    """Per event of the captured ``tables``: the row's id, position, image text and whether it is gone.
+
+    Only ids are parsed; the event that is last by position decides a row.
+    """
+    events = parse_envelopes(capture_filter(feed.select("payload"), [re.escape(db)], [re.escape(f"{db}.{t}") for t in tables]))
+    gone = F.col("op") == "d"
+    row_id = F.from_json(F.when(gone, F.col("before")).otherwise(F.col("after")), "id bigint").getField("id")
+    return events.select("table_name", row_id.alias("id"), *ROW_POSITION, F.when(~gone, F.col("after")).alias("image"))
+
+
+def comment_view(states: DataFrame) -> DataFrame:
+    """Each current article with its number of comments and its newest comment."""
+    def rows(table: str, schema: str) -> DataFrame:
+        current = states.filter((F.col("table_name") == table) & F.col("image").isNotNull())
+        return current.select("id", F.from_json("image", schema).alias("_r")).select("id", "_r.*")
+    comments = rows("comments", "article_id bigint, body string").groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("comments"), F.max(F.struct("id", "body")).alias("_last"))
+    return (rows("articles", "title string, author string")
+            .join(comments, F.col("id") == F.col("article_id"), "left")
+            .select("id", "title", "author", F.coalesce("comments", F.lit(0).cast("bigint")).alias("comments"),
+                    F.col("_last.body").alias("last_comment")))
+
+
+def cdc_article_comment_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles with their comments, from one feed that carries both tables.
+
+    A stream merges each micro-batch into one keyed table of current rows;
+    the view joins what that table holds, so a change of either side shows.
+    """
+    path = f"{scratch_dir(spark, 'comment-view')}"
+    states = table_states(table_stream(spark, base_dir, TABLE), "blog", ["articles", "comments"])
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        keyed_table.merge_latest(batch.sparkSession, f"{path}/rows", batch, ["table_name", "id"], ROW_POSITION)
+
+    run_available(states.writeStream.foreachBatch(merge), f"{path}/checkpoint")
+    return comment_view(keyed_table.read_current(spark, f"{path}/rows", states.schema))
+
+
+MEMBER_SCHEMA = "nick string, born_on int, joined_at bigint, last_seen string, tier string"
+
+
+def cdc_replica_server_time_zone(spark: SparkSession, base_dir: str, server_zone: str = "Asia/Shanghai") -> DataFrame:
+    """The captured club members, with wall-clock times read in the database server's zone.
+
+    ``joined_at`` counts milliseconds on the server's clock.  A clock time
+    that came twice is taken as the first; one that was skipped moves forward
+    by the gap.
+    """
+    states = table_states(read_table(spark, base_dir, "member_changes"), "club", ["members"])
+    current = latest_per_key(states, ["id"], ROW_POSITION, ["image"]).filter(F.col("image").isNotNull())
+    row = current.select("id", F.from_json("image", MEMBER_SCHEMA).alias("_r")).select("id", "_r.*")
+    return row.select("id", "nick", F.date_from_unix_date("born_on").alias("born_on"),
+                      F.to_utc_timestamp(F.timestamp_millis("joined_at"), server_zone).alias("joined_at"),
+                      F.col("last_seen").try_cast("timestamp").alias("last_seen"), "tier")
 
 
 def cdc_article_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:

@@ -8,7 +8,7 @@ changes and copies of one ``seq`` are repeated deliveries of one change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.envelopes import CREATE, DELETE, UPDATE, envelope_json, image, null_image
@@ -21,7 +21,7 @@ from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
 from rivulet.sinks.quarantine import write_quarantine
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import file_stream, for_each_batch, run_available
+from rivulet.streaming.runner import file_stream, for_each_batch, run_available, run_one_batch, table_stream
 from rivulet.streaming.replay import replay_in_slices, slices_by
 from rivulet.streaming.stateful import stream_change_trace
 
@@ -78,6 +78,35 @@ def changelog_score_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_score_totals(spark, f"{work}/upserts")
 
 
+def changelog_score_totals_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The totals kept by a stream that stops after one micro-batch and then resumes."""
+    work = scratch_dir(spark, "score-totals")
+    changes = cl.valid_changes(table_stream(spark, base_dir, TABLE))
+    sums = cl.weighted_sums(changes, ["name"], "score")
+    upsert_log.init_log(spark, f"{work}/upserts", sums.schema)
+    writer = for_each_batch(sums, upsert_log.batch_writer(f"{work}/upserts"))
+    run_one_batch(writer, f"{work}/checkpoint")
+    run_available(writer, f"{work}/checkpoint")
+    return read_score_totals(spark, f"{work}/upserts")
+
+
+def score_daily_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live rows and total score of every name at the end of each UTC day.
+
+    Changes are summed per name and day first, so the running sums and the
+    days without a change cost one row per name and day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("emitted_at") / 86400).cast("int"))
+    daily = cl.weighted_sums(valid(spark, base_dir).withColumn("day", day), ["name", "day"], "score")
+    by_day = Window.partitionBy("name").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_day = valid(spark, base_dir).agg(F.max(day)).scalar()
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)
+    states = daily.select("name", "day", until.alias("until"), *[F.sum(c).over(so_far).alias(c) for c in ("n", "m", "total")])
+    return states.filter(F.col("n") > 0).select(
+        F.explode(F.sequence("day", "until")).alias("day"), "name", F.col("n").alias("rows"), cl.total_column().alias("score"))
+
+
 def score_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of ``changelog_score_totals``."""
     return cl.changelog_totals(valid(spark, base_dir), ["name"], "score", "score")

@@ -9,9 +9,12 @@ the columns a Kafka source yields).  A record is identified by
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet import catalog
+from rivulet.catalog import ColumnSpec, TableSpec
 from rivulet.functions.json_codec import decode_counted_messages, fail_on_error, to_json_keep_nulls
 from rivulet.operators.dedupe import drop_copies
 from rivulet.operators.keyed import latest_per_key
@@ -19,9 +22,9 @@ from rivulet.operators.running import running_aggregates
 from rivulet.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from rivulet.operators.topk import top_k_per_group
 from rivulet.session import scratch_dir
-from rivulet.sinks import upsert_log
+from rivulet.sinks import keyed_table, upsert_log
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import file_stream, for_each_batch, run_available
+from rivulet.streaming.runner import file_stream, for_each_batch, run_available, table_stream
 
 TABLE = "topic_messages"
 # The Kafka topic name is renamed: Spark resolves column names without
@@ -150,6 +153,69 @@ def topic_upsert_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_upsert_totals(spark, f"{work}/upserts")
 
 
+TOTALS_STATEMENT = """
+INSERT INTO topic_totals
+SELECT SOURCE, TOPIC, SUM(COUNT) FROM counted_messages GROUP BY SOURCE, TOPIC
+"""
+
+
+def totals_table(path: str) -> TableSpec:
+    """The declared target of the topic totals, keyed by (SOURCE, TOPIC)."""
+    columns = [ColumnSpec("SOURCE"), ColumnSpec("TOPIC"), ColumnSpec("COUNT", "bigint")]
+    return TableSpec("topic_totals", columns, key=("SOURCE", "TOPIC"), format=catalog.UPSERTS, path=path)
+
+
+def topic_totals_insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep a keyed table of totals current with one grouped INSERT ... SELECT over the topic's stream."""
+    work = scratch_dir(spark, "topic-insert")
+    target = totals_table(f"{work}/totals")
+    records = drop_copies(with_topic_name(table_stream(spark, base_dir, TABLE)).select(*IDENTITY, "value"), IDENTITY)
+    accepted = decode_messages(records).filter(F.col("error").isNull())
+    accepted.select("SOURCE", "TOPIC", "COUNT").createOrReplaceTempView("counted_messages")
+    query = catalog.run_insert(spark, TOTALS_STATEMENT, [target], f"{work}/checkpoint")
+    query.awaitTermination()
+    return catalog.read(spark, target)
+
+
+def write_int_totals(totals: DataFrame, path: str) -> None:
+    """Write totals to a table that declares COUNT as INT; one that doesn't fit fails the write."""
+    upsert_records(totals, "int").select("SOURCE", "TOPIC", "COUNT").write.parquet(path)
+
+
+def topic_upsert_totals_int_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the totals to a sink with a 32-bit COUNT and return those that don't fit.
+
+    If there are any, the write fails as a whole and the sink stays empty.
+    """
+    work = scratch_dir(spark, "int-totals")
+    running_totals(accepted_messages(read_messages(spark, base_dir))).write.parquet(f"{work}/totals")
+    totals = spark.read.parquet(f"{work}/totals")
+    too_large = totals.filter(~F.col("COUNT").between(-(2**31), 2**31 - 1))
+    try:
+        write_int_totals(totals, f"{work}/sink")
+    except PySparkException:
+        if too_large.isEmpty():  # it failed for another reason
+            raise
+    return too_large
+
+
+def compact_log(spark: SparkSession, path: str, records: DataFrame) -> None:
+    """Merge keyed ``records`` into the compacted log at ``path``: the last one per topic, partition and key.
+
+    A null value stays, as it tells readers that the key is deleted; records
+    without a key are left out.  Merging records again changes nothing.
+    """
+    keyed_table.merge_latest(spark, path, records.filter(F.col("key").isNotNull()), ["topic", "partition", "key"], ["offset"])
+
+
+def topic_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic as a compacted log, which readers use in place of the full one."""
+    path = scratch_dir(spark, "compacted-log")
+    records = read_table(spark, base_dir, TABLE).select("topic", "partition", "offset", "timestamp", "key", "value")
+    compact_log(spark, path, records)
+    return keyed_table.read_current(spark, path, records.schema).select(records.columns)
+
+
 def topic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the keyed totals with the same output columns."""
     accepted = accepted_messages(read_messages(spark, base_dir))

@@ -1,70 +1,114 @@
-"""A keyed table stored as Parquet versions, updated by key.
+"""A keyed table stored as Parquet, updated by key.
 
-Each write produces a complete new version folder ``v=<n>``; readers take
-the newest committed version, so a failed write never leaves a
-half-applied table.  Applying the same rows
-twice gives the same content.
+Rows are dealt to a fixed number of buckets by their key.  A write stores the
+buckets that it touches in a new folder of its own, then adds one small file
+to ``commits`` that names them; readers take every bucket from its newest
+commit.  So a small write leaves the other buckets alone, and a write that
+was killed leaves only files that no commit names: readers never see them,
+and running the write again is safe.  A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from rivulet.operators.keyed import latest_per_key
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of the table, oldest first.
+BUCKETS = 32
+COMMIT = "bucket int, buckets int, version long, folder string"
 
-    Spark's file commit moves a job's files into place only when the job
-    succeeds, so a version folder with data files is complete.  Only the
-    file listing is read, not the data.
-    """
+
+def newest_commits(spark: SparkSession, path: str) -> list[Row]:
+    """The newest commit of each bucket: at most one row per bucket."""
     try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+        commits = spark.read.schema(COMMIT).parquet(f"{path}/commits")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    found = set()
-    for f in files:
-        m = re.search(r"/v=(\d+)/", f)
-        if m:
-            found.add(int(m.group(1)))
-    return sorted(found)
+    return (commits.groupBy("bucket", "buckets").agg(F.max(F.struct("version", "folder")).alias("last"))
+                   .select("bucket", "buckets", "last.version", "last.folder").collect())
+
+
+def _read(spark: SparkSession, path: str, commits: Sequence[Row]) -> DataFrame:
+    return spark.read.parquet(*[f"{path}/data/{c['folder']}/bucket={c['bucket']}" for c in commits])
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    done = versions(spark, path)
-    if not done:
+    """The table's rows; before the first write none in ``schema``, or None without one."""
+    commits = newest_commits(spark, path)
+    if not commits:
         return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(f"{path}/v={done[-1]}")
+    return _read(spark, path, commits)
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.parquet(f"{path}/v={version}")
+def _write(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str], buckets: int,
+           combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Store ``combine(stored rows, rows)`` for the buckets that ``rows`` touch."""
+    commits = newest_commits(spark, path)
+    buckets = commits[0]["buckets"] if commits else buckets
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")).persist()
+    try:
+        touched = {r["bucket"] for r in rows.select("bucket").distinct().collect()}
+        if not touched:
+            return
+        old = [c for c in commits if c["bucket"] in touched]
+        merged = combine(_read(spark, path, old), rows.drop("bucket")) if old else rows.drop("bucket")
+        folder = uuid.uuid4().hex
+        (merged.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+               .hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{path}/data/{folder}"))
+        version = max((c["version"] for c in commits), default=-1) + 1
+        # one file, so that the commit appears as a whole or not at all
+        (spark.range(0, 1, 1, 1).select(F.explode(F.lit(sorted(touched))).alias("bucket"), F.lit(buckets).alias("buckets"),
+                                        F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"))
+              .write.mode("append").parquet(f"{path}/commits"))
+    finally:
+        rows.unpersist()
 
 
-def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert or replace ``rows`` by key; other rows of the table stay.
+def upsert(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
+           order: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
+    """Insert or replace ``rows`` by key and return the table; its other rows stay.
 
-    A null key fails the job.  The new version is the old one without the
-    keys being written, plus the new rows (one per key), in one shuffle.
+    Where a key comes more than once, the row that is last by ``order`` is
+    kept; without an order, different rows of one key fail the job.  A null
+    key fails it too.
     """
-    guard = F.lit(None)
-    for k in key:
-        guard = F.when(F.col(k).isNull(), F.raise_error(F.lit(f"null key column {k}"))).otherwise(guard)
-    checked = rows.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
-    others = [c for c in rows.columns if c not in key]
-    incoming = (checked.groupBy(*key).agg(F.max(F.struct(*others)).alias("_r"))
-                       .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]))
-    current = read_current(spark, path)
-    done = versions(spark, path)
-    if current is None:
-        merged = incoming
+    values = [c for c in rows.columns if c not in key]
+    if order:
+        incoming = latest_per_key(rows, key, order, values)
     else:
-        kept = current.join(incoming.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(incoming)
-    write_version(merged, path, (done[-1] + 1) if done else 0)
-    return read_current(spark, path)
+        row = F.struct(*values)
+        incoming = rows.groupBy(*key).agg(F.min(row).alias("_row"), F.max(row).alias("_other"))
+        same = F.col("_row").eqNullSafe(F.col("_other"))
+        chosen = F.when(same, F.col("_row")).otherwise(F.raise_error(F.lit("different rows for one key, and no order to choose by")))
+        incoming = incoming.select(*key, chosen.alias("_row")).select(*key, *[F.col(f"_row.{v}").alias(v) for v in values])
+    for k in key:
+        incoming = incoming.withColumn(k, F.coalesce(F.col(k), F.raise_error(F.lit(f"null in key column {k}"))))
+
+    def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new.select(*key), list(key), "left_anti").unionByName(new)
+
+    _write(spark, path, incoming, key, buckets, replace)
+    return read_current(spark, path, rows.schema)
+
+
+def merge_latest(spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str],
+                 order: Sequence[str], buckets: int = BUCKETS) -> None:
+    """Keep the row that is last by ``order`` for each key, whether stored or new.
+
+    The outcome doesn't depend on how rows are divided into writes or on
+    their arrival order, and merging rows again changes nothing.  Null is one
+    key.
+    """
+    values = [c for c in rows.columns if c not in key]
+
+    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new), key, order, values)
+
+    _write(spark, path, latest_per_key(rows, key, order, values), key, buckets, latest)

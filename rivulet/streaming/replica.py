@@ -1,6 +1,6 @@
 """A replica table kept current by applying changelog micro-batches by key.
 
-Each micro-batch of changelog rows is merged into a versioned Parquet table
+Each micro-batch of changelog rows is merged into a stored keyed table
 (``rivulet.sinks.keyed_table``): for every key the row with the latest log
 position wins, whether it comes from the table or the batch.  Deleted keys
 stay as tombstones with their position, so an older change that arrives
@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.keyed import latest_per_key
 from rivulet.sinks import keyed_table
 
 POSITION = ["file", "pos", "row", "ord"]
@@ -29,12 +28,7 @@ def _positioned(changes: DataFrame, key: str, values: Sequence[str]) -> DataFram
 def merge_batch(spark: SparkSession, path: str, changes: DataFrame, key: str,
                 values: Sequence[str]) -> None:
     """Merge one batch of changelog rows into the replica at ``path``."""
-    batch = _positioned(changes, key, values)
-    current = keyed_table.read_current(spark, path, batch.schema)
-    both = current.unionByName(batch)
-    merged = latest_per_key(both, [key], [F.struct(*POSITION)], [*values, *POSITION, "deleted"])
-    done = keyed_table.versions(spark, path)
-    keyed_table.write_version(merged, path, (done[-1] + 1) if done else 0)
+    keyed_table.merge_latest(spark, path, _positioned(changes, key, values), [key], POSITION)
 
 
 def batch_merger(path: str, key: str, values: Sequence[str]):

@@ -6,11 +6,16 @@ its last committed micro-batch instead of reading input twice.
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rivulet.session import scratch_dir
+from rivulet.sources.tables import table_path
+
 
 def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1,
                 table: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -26,6 +31,33 @@ def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int =
     return reader.load(f"{folder.rstrip('/')}/{table}.parque[t]" if table else folder)
 
 
+def table_stream(spark: SparkSession, base_dir: str, table: str, batches: int = 4) -> DataFrame:
+    """Stream a stored table in about ``batches`` micro-batches.
+
+    A table of fewer files than that is first written as several.
+    """
+    stored = spark.read.parquet(table_path(base_dir, table))
+    files = len(stored.inputFiles())
+    if files >= batches:
+        return file_stream(spark, base_dir, stored.schema, math.ceil(files / batches), table=table)
+    parts = scratch_dir(spark, f"{table}-parts")
+    stored.repartition(batches).write.parquet(parts)
+    return file_stream(spark, parts, stored.schema)
+
+
+def run_one_batch(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process the next micro-batch, then stop, whatever input is left.
+
+    A later run with the same checkpoint goes on from there.
+    """
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime="1 day").start()
+    while query.isActive and not query.status["message"].startswith("Waiting"):
+        time.sleep(0.05)
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str,
                   name: str | None = None) -> StreamingQuery:
     """Process all input available now in micro-batches, then stop.

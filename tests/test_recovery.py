@@ -135,20 +135,3 @@ def test_rolling_files_restart_without_duplicates(spark, sf):
     got = Counter(r[0] for r in read_text_lines(spark, f"{work}/out").collect())
     want = Counter(r[0] for r in spark.read.parquet(f"{sf}/text_lines.parquet").select("value").collect())
     assert got == want
-
-
-def test_cdc_changelog_stream_resumes(spark, sf):
-    from rivulet.plans import cdc
-    files, schema = _staged_parts(spark, sf, "article_changes", 3)
-    work = tempfile.mkdtemp(prefix="rivulet-cdc-restart-")
-    snap = cdc.snapshot_position(cdc.table_events(cdc.read_feed(spark, sf), "blog", "articles"))
-    _feed(files[:1], f"{work}/feed")
-    cdc.stream_article_changelog(spark, file_stream(spark, f"{work}/feed", schema), snap,
-                                 f"{work}/out", f"{work}/ck")
-    _feed(files[1:], f"{work}/feed")
-    cdc.stream_article_changelog(spark, file_stream(spark, f"{work}/feed", schema), snap,
-                                 f"{work}/out", f"{work}/ck")
-    back = spark.read.text(f"{work}/out").select(F.from_json(
-        "value", "op string, id bigint, title string, author string, submission_date string, "
-                 "file string, pos bigint, row int, ord int, ts_ms bigint").alias("r")).select("r.*")
-    assert rows(back) == rows(cdc.cdc_article_changelog(spark, sf))

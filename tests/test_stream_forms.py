@@ -34,19 +34,6 @@ def test_insert_select_runs_on_a_stream(spark, sf):
     assert rows(catalog.read(spark, sink)) == rows(articles.insert_select_positional(spark, sf))
 
 
-def test_changelog_stream_as_json(spark, sf):
-    work = tempfile.mkdtemp(prefix="rivulet-cdc-")
-    feed_schema = spark.read.parquet(f"{sf}/article_changes.parquet").schema
-    events = cdc.table_events(cdc.read_feed(spark, sf), "blog", "articles")
-    snap = cdc.snapshot_position(events)
-    feed = file_stream(spark, sf, feed_schema, table="article_changes")
-    cdc.stream_article_changelog(spark, feed, snap, f"{work}/out", f"{work}/ck")
-    back = spark.read.text(f"{work}/out").select(F.from_json(
-        "value", "op string, id bigint, title string, author string, submission_date string, "
-                 "file string, pos bigint, row int, ord int, ts_ms bigint").alias("r")).select("r.*")
-    assert rows(back) == rows(cdc.cdc_article_changelog(spark, sf))
-
-
 def test_csv_folder_as_stream(spark):
     folder = tempfile.mkdtemp(prefix="rivulet-csvs-")
     # Made-up employee files arriving in a folder.
