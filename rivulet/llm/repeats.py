@@ -9,7 +9,8 @@ sending each one over the network:
   so a text is sent as one small record for every sixteen bytes or so.
 * Equal runs meet in one task: all but those of the first text are repeats.
 * Runs with equal names but different bytes may still share some strings, as
-  at the edges of a copied passage.  Only those are compared string by string.
+  at the edges of a copied passage.  They meet by name, and a suffix array over
+  their bytes puts equal strings next to each other.
 
 Every task first settles what repeats within its own rows, and sends each run
 once; a passage that a third of all texts hold is thus sent once per task.
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shingles import mix
+from .suffix_order import suffix_order
 from .tables import stored
 from .words import in_slices
 
@@ -32,6 +34,8 @@ LENGTH = 50
 CORE = 20
 PARTS = 1024  # by hash; Spark deals them out to its shuffle partitions
 BLOCK = 1 << 21  # records that a task settles at once
+ORDERED = 1 << 17  # bytes that go into one suffix array, about
+SPREAD = 1000  # runs of one name that are ordered together
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RECORD = np.dtype([("name", "<u8"), ("run", "<u8"), ("id", "<i8"), ("at", "<i4")])
 
@@ -125,30 +129,89 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, at, repeat) for records whose run is a repeat, or (repeat false) may share strings with another text."""
+    """(id, at, spread) for records whose run is a repeat (spread 0) or may share strings with another text.
+
+    ``spread`` is the number of groups that the runs of that name are dealt to.
+    """
     held = []
 
-    def answer(records: np.ndarray, repeat: bool) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(records["id"]), pa.array(records["at"]), pa.array(np.full(len(records), repeat))], names=["id", "at", "repeat"])
+    def answer(records: np.ndarray, spread: np.ndarray | int = 0) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(records["id"]), pa.array(records["at"]), pa.array(np.full(len(records), spread, np.int32))], names=["id", "at", "spread"])
 
     for batch in batches:
         for records, repeats in zip(batch.column("records"), batch.column("repeats"), strict=True):
             if records.is_valid:
                 held.append(_unpacked(records.as_py()))
             elif repeats.is_valid:
-                yield answer(np.frombuffer(repeats.as_py(), _RECORD), True)
+                yield answer(np.frombuffer(repeats.as_py(), _RECORD))
     if held:
         repeats, others = _settle(np.concatenate(held))
-        yield answer(repeats, True)
+        yield answer(repeats)
         others = others[np.argsort(others["name"], kind="stable")]
         starts = np.flatnonzero(np.concatenate(([True], others["name"][1:] != others["name"][:-1])))
         if len(others):
             mixed = np.minimum.reduceat(others["id"], starts) < np.maximum.reduceat(others["id"], starts)
-            yield answer(others[np.repeat(mixed, np.diff(np.append(starts, len(others))))], False)
+            count = np.diff(np.append(starts, len(others)))
+            yield answer(others[np.repeat(mixed, count)], np.repeat(1 + count // SPREAD, count)[np.repeat(mixed, count)])
 
 
-def _meet(sent: DataFrame) -> DataFrame:
-    return sent.repartition("part").mapInArrow(_met, "id long, at int, repeat boolean")
+def _pieces(data: bytes, doc: int, name: np.ndarray, first: np.ndarray, last: np.ndarray, spread: np.ndarray) -> Iterator[tuple]:
+    """(group, open, id, at, bytes) of the given runs; ``open`` tells that the name has several groups.
+
+    A run of very many strings, as in a text that repeats one letter, comes in several pieces.
+    """
+    for key, a, b, groups in zip(name.tolist(), first.tolist(), last.tolist(), spread.tolist(), strict=True):
+        for at in range(a, b + 1, ORDERED):
+            group = (key + (doc * 0x9E3779B1 + at // ORDERED) % groups) % (1 << 64) if groups > 1 else key
+            yield group - (1 << 63), groups > 1, doc, at, data[at:min(at + ORDERED - 1, b) + LENGTH]
+
+
+def _shared_strings(held: list[tuple]) -> pa.RecordBatch:
+    """(id, at, string) for strings that a smaller id has too; with ``string`` for the first ones of open names."""
+    _, is_open, ids, at, pieces = zip(*held, strict=True)
+    data = b"\xff".join(pieces)  # no UTF-8 text holds this byte
+    size = np.array([len(p) for p in pieces])
+    begin = np.cumsum(size + 1) - size - 1
+    order = np.array(suffix_order(data))
+    piece = np.searchsorted(begin, order, side="right") - 1
+    whole = order + LENGTH <= (begin + size)[piece]
+    order, piece = order[whole], piece[whole]
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), LENGTH)
+    new = np.ones(len(order), bool)
+    for i in range(1, len(order), ORDERED):
+        some = strings[order[i - 1:i + ORDERED]]
+        new[i:i + ORDERED] = (some[1:] != some[:-1]).any(axis=1)
+    doc = np.array(ids)[piece]
+    least = np.minimum.reduceat(doc, np.flatnonzero(new))[np.cumsum(new) - 1]
+    asks = np.array(is_open)[piece] & (doc == least)
+    answer = np.flatnonzero((doc > least) | asks)
+    named = [data[o:o + LENGTH] if ask else None for o, ask in zip(order[answer].tolist(), asks[answer].tolist(), strict=True)]
+    place = np.array(at)[piece] + order - begin[piece]
+    return pa.record_batch([pa.array(doc[answer], pa.int64()), pa.array(place[answer], pa.int32()), pa.array(named, pa.binary())], names=["id", "at", "string"])
+
+
+def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings shared within each group of pieces; many groups go into one suffix array.
+
+    A group that outgrows one is settled in parts, which then count as open.
+    """
+    held, size, cut = [], 0, set()
+
+    def settle() -> pa.RecordBatch:
+        return _shared_strings([(group, is_open or group in cut, *rest) for group, is_open, *rest in held])
+
+    for batch in in_slices(batches):
+        for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            goes_on = held and row[0] == held[-1][0]
+            if size >= (2 * ORDERED if goes_on else ORDERED):
+                if goes_on:
+                    cut.add(row[0])
+                yield settle()
+                held, size, cut = [], 0, cut & {row[0]}
+            held.append(row)
+            size += len(row[4])
+    if held:
+        yield settle()
 
 
 def _text_bytes(column: pa.Array) -> Iterator[bytes]:
@@ -178,17 +241,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         yield from _sent(blocks())
 
-    def name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def blocks() -> Iterator[np.ndarray]:
-            rolling = Rolling()
-            for batch in in_slices(batches):
-                for doc, data, runs in zip(batch.column("id").to_pylist(), _text_bytes(batch.column("text")), batch.column("mixed"), strict=True):
-                    _, first, last = rolling.runs(data)
-                    at = _starts(first, last, runs.values.to_numpy())
-                    name = rolling.between(at, at + LENGTH)
-                    yield _records(name, name, doc, at)
-
-        yield from _sent(blocks())
+    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rolling = Rolling()
+        for batch in in_slices(batches, 100):
+            rows = []
+            for doc, data, mixed in zip(batch.column("id").to_pylist(), _text_bytes(batch.column("text")), batch.column("mixed"), strict=True):
+                at, spread = (mixed.values.field(k).to_numpy() for k in (0, 1))
+                rows += _pieces(data, doc, *[x[at] for x in rolling.runs(data)], spread)
+            types = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=["group", "open", "id", "at", "piece"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = Rolling()
@@ -211,10 +272,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.record_batch([batch.column("id"), pa.array(size, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                                    pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
 
-    runs = stored(_meet(texts.mapInArrow(name_runs, "part int, records binary, repeats binary")), "repeated-runs")
-    per_text = runs.groupBy("id").agg(F.collect_list(F.when(F.col("repeat"), F.col("at"))).alias("runs"), F.collect_list(F.when(~F.col("repeat"), F.col("at"))).alias("mixed"))
+    sent = texts.mapInArrow(name_runs, "part int, records binary, repeats binary")
+    runs = stored(sent.repartition("part").mapInArrow(_met, "id long, at int, spread int"), "repeated-runs")
+    per_text = runs.groupBy("id").agg(F.collect_list(F.when(F.col("spread") == 0, F.col("at"))).alias("runs"),
+                                      F.collect_list(F.when(F.col("spread") > 0, F.struct("at", "spread"))).alias("mixed"))
     mixed = texts.join(per_text.where(F.size("mixed") > 0).select("id", "mixed"), "id")
-    strings = _meet(mixed.mapInArrow(name_strings, "part int, records binary, repeats binary")).where("repeat")
+    pieces = mixed.mapInArrow(cut_pieces, "group long, open boolean, id long, at int, piece binary").repartition("group").sortWithinPartitions("group")
+    found = stored(pieces.mapInArrow(_ordered, "id long, at int, string binary"), "shared-strings")
+    asked = found.where("string is not null")
+    later = asked.join(asked.groupBy("string").agg(F.min("id").alias("first")), "string").where("id > first")
+    strings = found.where("string is null").select("id", "at").unionByName(later.select("id", "at"))
     strings = stored(strings.groupBy("id").agg(F.collect_list("at").alias("strings")), "repeated-strings")
     marked = per_text.where(F.size("runs") > 0).select("id", "runs").join(strings, "id", "full")
     return (texts.join(marked, "id", "left").select("id", "text", "runs", "strings")

@@ -7,8 +7,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rivulet.llm import repeats
 from rivulet.llm.byte_bpe import GPT2_PATTERN, decode_ids, encode_texts, piece_encoder, read_ranks, token_bytes
 from rivulet.llm.components import connected
 from rivulet.llm.decontamination import find_leaks
@@ -20,6 +22,7 @@ from rivulet.llm.language import identify_language, learn_languages
 from rivulet.llm.line_dedup import drop_boilerplate_lines, html_lines
 from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.repeats import remove_repeats
+from rivulet.llm.suffix_order import suffix_order
 from rivulet.llm.token_counts import SPACE, PieceCounter, count_tokens
 from rivulet.llm.token_files import read_token_files, write_token_files
 from rivulet.llm.toxicity import learn_toxicity, maximal_runs, score_toxicity
@@ -87,6 +90,30 @@ def test_repeats_to_the_byte(spark, texts):
     assert got == want
 
 
+@pytest.mark.parametrize("limits", [(60, 1000), (1 << 17, 2)])
+def test_repeats_do_not_depend_on_how_runs_are_grouped(spark, texts, monkeypatch, limits):
+    docs = table(spark, [*texts, "=" * 900, "-" + "=" * 700])
+    want = {r["doc_id"]: r["spans"] for r in remove_repeats(docs).collect()}
+    monkeypatch.setattr(repeats, "ORDERED", limits[0])
+    monkeypatch.setattr(repeats, "SPREAD", limits[1])
+    pieces = [p for n in (30, 40) for p in repeats._pieces(b"x" * 400, n, np.array([7], np.uint64), np.array([0]), np.array([350]), np.array([1 + 3 // limits[1]]))]
+    found = [r for b in repeats._ordered([pa.record_batch([pa.array(c) for c in zip(*sorted(pieces), strict=True)], names=list("goiap"))]) for r in b.to_pylist()]
+    firsts = {}
+    for r in found:
+        if r["string"]:
+            firsts[r["string"]] = min(r["id"], firsts.get(r["string"], r["id"]))
+    later = {r["at"] for r in found if r["id"] == 40 and (r["string"] is None or firsts[r["string"]] == 30)}
+    assert later == set(range(351)) and not any(r["id"] == 30 and r["string"] is None for r in found)
+    assert {r["doc_id"]: r["spans"] for r in remove_repeats(docs).collect()} == want
+
+
+def test_suffix_order_against_sorting():
+    rng = random.Random(8)
+    for _ in range(2000):
+        data = bytes(rng.choice(b"ab\xff"[:rng.randrange(1, 4)]) for _ in range(rng.randrange(40)))
+        assert suffix_order(data) == sorted(range(len(data)), key=lambda i: data[i:])
+
+
 def test_byte_bpe_matches_tiktoken_and_decodes(spark, texts):
     import tiktoken
 
