@@ -3,6 +3,8 @@
 Each stage takes the documents that its predecessor left and returns them in
 the same columns; the last one returns token ids.  ``run`` writes every
 stage's result to the shared folder and starts the next from those files.
+Lists of ids to leave out are written too: Spark then knows their size before
+it decides whether the texts must be sent over the network to meet them.
 """
 
 from __future__ import annotations
@@ -17,16 +19,14 @@ from rivulet.llm.decontamination import find_leaks
 from rivulet.llm.line_dedup import drop_boilerplate_lines
 from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.tables import stored
-from rivulet.llm.toxicity import learn_toxicity, score_toxicity
+from rivulet.llm.toxicity import drop_toxic_texts, learn_toxicity
 from rivulet.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out the documents that are more likely toxic than not, judged by the labelled ones."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    toxic = score_toxicity(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return drop_toxic_texts(docs, learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -37,13 +37,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id")
+    copies = stored(near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, base_dir, "benchmark")).select("doc_id").distinct()
+    leaks = stored(find_leaks(docs, read_table(spark, base_dir, "benchmark")).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

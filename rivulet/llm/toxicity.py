@@ -166,6 +166,26 @@ def learn_toxicity(examples: DataFrame, max_texts: int = 20_000) -> ToxicityMode
     return replace(model, base=base, slope=slope)
 
 
+class _Scanner:
+    """Finds the significant toxic passages of texts."""
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self.rate = model.rate
+        self.table = WordTable(lambda words: np.array([max(model.words.get(f, 0.0) for f in forms(w)) for w in words], np.float32))
+
+    def scan(self, texts: list[str | None]) -> Iterator[tuple[str | None, list[tuple[int, int, float, float]]]]:
+        for group in in_groups(texts):
+            lower = [t.lower() if t else "" for t in group]
+            words = [WORD.findall(t) for t in lower]
+            gains, end = self.table.take([w for ws in words for w in ws]), 0
+            toxic = np.flatnonzero(gains)
+            for text, ws in zip(group, words, strict=True):
+                start, end = end, end + len(ws)
+                at = toxic[np.searchsorted(toxic, start):np.searchsorted(toxic, end)]
+                at = at[[i == start or ws[i - start] != ws[i - start - 1] for i in at.tolist()]]  # a word said over and over counts once
+                yield text, passages(at - start, gains[at], len(ws), self.rate) if len(at) else []
+
+
 def _scan(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(model)
     id_type = texts.schema["id"].dataType.simpleString()
@@ -173,27 +193,34 @@ def _scan(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     run_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64()), ("expected", pa.float64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        table = WordTable(lambda words: np.array([max(model.words.get(f, 0.0) for f in forms(w)) for w in words], np.float32))
+        scanner = _Scanner(shared.value)
         for batch in in_slices(batches):
             found, strength = [], []
-            for group in in_groups(batch.column("text").to_pylist()):
-                lower = [t.lower() if t else "" for t in group]
-                words = [WORD.findall(t) for t in lower]
-                gains, end = table.take([w for ws in words for w in ws]), 0
-                toxic = np.flatnonzero(gains)
-                for text, ws in zip(group, words, strict=True):
-                    start, end = end, end + len(ws)
-                    at = toxic[np.searchsorted(toxic, start):np.searchsorted(toxic, end)]
-                    at = at[[i == start or ws[i - start] != ws[i - start - 1] for i in at.tolist()]]  # a word said over and over counts once
-                    best = passages(at - start, gains[at], len(ws), model.rate) if len(at) else []
-                    strength.append(evidence(best))
-                    found.append(_in_characters(text, best))
+            for text, best in scanner.scan(batch.column("text").to_pylist()):
+                strength.append(evidence(best))
+                found.append(_in_characters(text, best))
             yield pa.record_batch([batch.column("id"), pa.array(strength, pa.float64()), pa.array(found, run_type)], names=["id", "evidence", "passages"])
 
     return texts.select("id", "text").mapInArrow(scan, f"id {id_type}, evidence double, passages {runs}")
 
 
+def drop_toxic_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text ``score_toxicity`` would not predict as toxic.
+
+    Rows are dropped where they are read, so no text is sent over the network.
+    """
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        scanner = _Scanner(model)
+        for batch in in_slices(batches):
+            clean = [model.base + model.slope * evidence(best) < 0 for _, best in scanner.scan(batch.column(at).to_pylist())]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _in_characters(text: str | None, runs: list[tuple[int, int, float, float]]) -> list[dict]:
     """Runs of words as runs of characters of the text; ``end`` is the first character after."""
     if not runs:

@@ -25,7 +25,7 @@ from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.suffix_order import suffix_order
 from rivulet.llm.token_counts import SPACE, PieceCounter, count_tokens
 from rivulet.llm.token_files import read_token_files, write_token_files
-from rivulet.llm.toxicity import learn_toxicity, maximal_runs, score_toxicity
+from rivulet.llm.toxicity import drop_toxic_texts, learn_toxicity, maximal_runs, score_toxicity
 
 SCHEMA = "doc_id long, text string, id string, n long, word string"  # with columns that operators use inside
 
@@ -182,6 +182,8 @@ def test_toxic_passages(spark):
     examples = spark.createDataFrame([*rows[:600], (None, 1), ("w1", None)], "text string, label int")
     model = learn_toxicity(examples)
     got = {r["doc_id"]: r for r in score_toxicity(table(spark, [t for t, _ in rows[600:]] + [None, "", "?"]), model).collect()}
+    left = drop_toxic_texts(table(spark, [t for t, _ in rows[600:]] + [None, "", "?"]), model)
+    assert {r["doc_id"] for r in left.collect()} == {i for i, r in got.items() if not r["predicted"]} and left.columns == ["doc_id", "text", "id", "n", "word"]
     right = sum(got[i]["predicted"] == label for i, (_, label) in enumerate(rows[600:]))
     assert right >= 295
     assert all(got[i]["score"] < 0.5 and not got[i]["passages"] for i in (300, 301, 302))
