@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKIPPED = r"(?is)<(script|style|head|template)\b.*?</\1\s*>|<!--.*?-->"
-BLOCK = r"(?i)</?(?:p|div|li|ul|ol|h[1-6]|br|tr|table|nav|article|section|header|footer|body|html|pre|blockquote)\b[^>]*>"
+# possessive and atomic: no step back over long pages
+SKIPPED = r"<(?>(?i:(script|style|head|template))\b(?s:.*?)</(?i:\1)\s*+>|!--(?s:.*?)-->)"
+BLOCK = r"<(?>/?+(?i:p|div|li|ul|ol|h[1-6]|br|tr|table|nav|article|section|header|footer|body|html|pre|blockquote)\b)[^>]*+>"
 
 
 def html_lines(html: Column | str) -> Column:
     """The text of a web page, a line for each block element; null stays null."""
     text = F.regexp_replace(F.regexp_replace(html, SKIPPED, " "), BLOCK, "\n")
-    return F.trim(F.regexp_replace(F.regexp_replace(text, "<[^>]*>", ""), r"[ \t\r]*\n\s*", "\n"), F.lit("\n "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, "<[^>]*+>", ""), r"[ \t\r]*+\n\s*+", "\n"), F.lit("\n "))
 
 
 def _key(line: Column) -> Column:
