@@ -25,7 +25,9 @@ def drop_boilerplate_lines(pages: DataFrame, host_col: str, text_col: str = "tex
     """``pages`` without the lines that more than ``ratio`` of their host's pages contain.
 
     A line counts once per page, without the white space around it, and must
-    be on at least ``min_pages`` pages of the host.  Blank lines, pages with a
+    be on at least ``min_pages`` pages of the host.  Pages with the same lines
+    count as one: copies of a text do not make its lines boilerplate, and pages
+    without any line do not count.  Blank lines, pages with a
     null text and pages without a host stay as they are.  All columns are
     kept; ``count_col`` adds (or replaces) a column with the number of lines
     dropped from each page.
@@ -33,10 +35,10 @@ def drop_boilerplate_lines(pages: DataFrame, host_col: str, text_col: str = "tex
     A host has at most (lines per page / ratio) such lines, so they travel as
     one short list per host and the pages themselves are not regrouped by line.
     """
-    pages_of = pages.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host is not null")
-    seen = (pages_of.select("host", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _key))).alias("line"))
-                    .where(F.col("line") != F.xxhash64(F.lit(""))).groupBy("host", "line").agg(F.count("*").alias("n")))
-    totals = pages_of.groupBy("host").agg(F.count("*").alias("pages"))
+    keys = F.array_distinct(F.filter(F.transform(F.split(text_col, "\n"), _key), lambda x: x != F.xxhash64(F.lit(""))))
+    texts = pages.select(F.col(host_col).alias("host"), keys.alias("lines")).where("host is not null and size(lines) > 0").distinct()
+    seen = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    totals = texts.groupBy("host").agg(F.count("*").alias("pages"))
     common = (seen.where(F.col("n") >= min_pages).join(totals, "host").where(F.col("n") > F.col("pages") * ratio)
                   .groupBy("host").agg(F.collect_list("line").alias("common")))
 

@@ -226,6 +226,14 @@ def test_boilerplate_lines(spark):
     assert [r[0] for r in html.select(html_lines("html")).collect()] == ["One two\nthree", None]
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    copy = "first line\nsecond line\nMenu"
+    texts = [copy] * 20 + [copy.replace("\n", " \n\n")] * 5 + [f"Menu\nown {i}" for i in range(9)]
+    df = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "id long, host string, text string")
+    got = [r["text"] for r in drop_boilerplate_lines(df, "host").orderBy("id").collect()]
+    assert got == ["first line\nsecond line"] * 20 + ["first line \n\nsecond line \n"] * 5 + [f"own {i}" for i in range(9)]
+
+
 def test_benchmark_leaks_with_other_numbers_and_names(spark):
     """Made-up questions in made-up texts."""
     item = "When the farmer Anton sold 12 apples for 30 cents each at noon how much did Anton earn from the apples"
