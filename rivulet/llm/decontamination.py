@@ -131,8 +131,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, id_
     # one occurrence of an item: the windows at one distance between text and item
     place = found.groupBy("id", "item", (F.col("position") - F.col("item_position")).alias("shift"), "item_windows").agg(
         F.collect_set("item_position").alias("at"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"))
-    asked_for, given = F.transform("filled", lambda x: x["item_slots"]), F.transform("filled", lambda x: x["slots"])
-    place = place.where((F.size(F.array_distinct(asked_for)) == F.size("filled")) & (F.size(F.array_distinct(given)) == F.size("filled")))
+    place = place.where(F.size(F.array_distinct(F.transform("filled", lambda x: x["item_slots"]))) == F.size("filled"))
     return (place.withColumn("same", F.forall("filled", lambda x: x["item_slots"] == x["slots"]))
                  .groupBy("id", "item", "item_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("covered"), F.bool_and("same").alias("exact"))
                  .withColumn("coverage", F.col("covered") / F.col("item_windows")).where(F.col("coverage") >= coverage)

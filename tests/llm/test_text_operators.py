@@ -245,6 +245,13 @@ def test_benchmark_leaks_with_other_numbers_and_names(spark):
     assert got == {(0, 7): True, (1, 7): False}
 
 
+def test_benchmark_leaks_whose_new_numbers_coincide(spark):
+    """A made-up question."""
+    item = "When the farmer sold 12 apples for 30 cents each at noon how much did he earn from the apples"
+    leaks = find_leaks(table(spark, [item.replace("12", "20").replace("30", "20")]), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["coverage"], r["exact"]) for r in leaks.collect()] == [(0, 1, False)]
+
+
 def test_fingerprints(spark, texts):
     df = with_anchors(table(spark, texts), "text", "anchors")
     assert df.columns == ["doc_id", "text", "id", "n", "word", "anchors"]
