@@ -4,11 +4,13 @@ Texts become templates: numbers, units after a number, and names give way to
 typed placeholders.  Texts and questions are joined on windows of template
 words.  A question with new numbers or names still matches; it counts as the
 same question if equal slots of the question are filled equally in the text.
+Questions too short for a window, or made up mostly of placeholders, are
+looked for word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,19 @@ UNITS = frozenset("""mm cm m km in inch inches ft foot feet yard yards mile mile
 liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years
 percent degrees dollar dollars euro euros cent cents mph kmh w kw v hz""".split())
 _NUMBER, _UNIT, _NAME, _STOP, _WORD = 1, 2, 4, 8, 16
+_BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+
+
+def _run_hashes(word: np.ndarray, text: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: the first words (by index) of all runs of so many words within one text, and the runs' hashes."""
+    if not lengths:
+        return
+    power, inverse = (np.cumprod(np.full(len(word), b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(word * power)))
+    for length in lengths:
+        n = max(len(word) - length + 1, 0)
+        at = np.flatnonzero(text[:n] == text[length - 1:])
+        yield length, at, mix((sums[at + length] - sums[at]) * inverse[at] + np.uint64(length)) | np.uint64(1)
 
 
 class Templates:
@@ -51,14 +66,16 @@ class Templates:
                 kind |= _UNIT
             elif core[:1].isupper():
                 kind |= _NAME
-            out[i] = xxhash.xxh3_64_intdigest(core.lower().encode("utf-8", "surrogatepass")), kind
+            out[i] = xxhash.xxh3_64_intdigest((core or word).lower().encode("utf-8", "surrogatepass")), kind
         return out
 
-    def windows(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
-        """For some texts at a time: each window's text (by number), position and hash, then slot type and hash of each word.
+    def windows(self, texts: list[str | None], lengths: Sequence[int] | None = None) -> Iterator[tuple]:
+        """For some texts at a time: 0, each window's first word (by index) and hash, then text (by number), position, slot type and hash of each word.
 
-        Window ``i`` starts at word ``i``.  One with too few literal words, or
-        that runs into the next text, has hash 0.
+        Windows with too few literal words are left out.  Runs of words as they
+        stand follow in the same form, with their length in place of 0 and no
+        slots: those of the given ``lengths`` or, by default, each text without
+        a window as a whole.
         """
         done = 0
         for group in in_groups(texts):
@@ -66,10 +83,11 @@ class Templates:
             word, kind = self.words.take([w for ws in split for w in ws]).T
             text = np.repeat(np.arange(done, done + len(group)), [len(ws) for ws in split])
             done += len(group)
+            every_word, every_text = word, text  # signs between numbers tell one sum from another
             real = (kind & np.uint64(_WORD)) > 0  # punctuation on its own is skipped
             word, kind, text = word[real], kind[real], text[real]
-            n = len(word) - WINDOW + 1
-            if n <= 0:
+            n = max(len(word) - WINDOW + 1, 0)
+            if not len(word):
                 continue
             first = np.concatenate(([True], text[1:] != text[:-1]))
             opens = first | np.concatenate(([False], (kind[:-1] & np.uint64(_STOP)) > 0))  # a capital at a sentence's start is no name
@@ -84,11 +102,27 @@ class Templates:
             good = (slots_before[WINDOW:] - slots_before[:n] <= WINDOW - LITERAL) & (text[:n] == text[WINDOW - 1:])
             place = np.arange(len(word))
             place -= np.maximum.accumulate(np.where(first, place, 0))
-            yield text[:n], place[:n], np.where(good, mix(h) | np.uint64(1), np.uint64(0)), slot, word
-
-
-def _matches(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """(id, hash, position, windows, slots) for each window, or for those whose hash may be ``wanted``."""
+            at = np.flatnonzero(good)
+            yield 0, at, mix(h[at]) | np.uint64(1), text, place, slot, word
+            begin = np.searchsorted(every_text, every_text)
+            place, slot = np.arange(len(every_text)) - begin, np.zeros(len(every_text), np.int64)
+            if lengths is None:
+                bare = np.setdiff1d(text, text[at])
+                size = np.bincount(every_text)[bare]
+                for length in np.unique(size).tolist():
+                    those = np.isin(every_text, bare[size == length])
+                    for _, at, h in _run_hashes(every_word[those], every_text[those], [length]):
+                        yield length, np.flatnonzero(those)[at], h, every_text, place, slot, every_word
+            else:
+                for length, at, h in _run_hashes(every_word, every_text, lengths):
+                    yield length, at, h, every_text, place, slot, every_word
+
+
+def _matches(texts: DataFrame, wanted: np.ndarray | None, lengths: Sequence[int] | None = None) -> DataFrame:
+    """(id, hash, position, windows, slots, run) for each window or run of words, or for those whose hash may be ``wanted``.
+
+    ``windows`` is how many rows the text has, ``run`` the length of a run of words and 0 for a window.
+    """
     id_type = texts.schema["id"].dataType.simpleString()
     shared = texts.sparkSession.sparkContext.broadcast(None if wanted is None else np.packbits(wanted > 0))
 
@@ -96,21 +130,23 @@ def _matches(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
         templates = Templates()
         bits = None if shared.value is None else np.unpackbits(shared.value).astype(bool)
         for batch in in_slices(batches):
-            row, h, position, filled, windows = [], [], [], [], np.zeros(batch.num_rows, np.int64)
-            for text, place, hashes, slot, word in templates.windows(batch.column("text").to_pylist()):
-                good = hashes > 0
-                windows += np.bincount(text[good], minlength=batch.num_rows)
-                at = np.flatnonzero(good if bits is None else good & bits[slots(hashes >> np.uint64(20))])
+            row, h, position, filled, run = [], [], [], [], []
+            for length, at, hashes, text, place, slot, word in templates.windows(batch.column("text").to_pylist(), lengths):
+                if bits is not None:
+                    hit = bits[slots(hashes >> np.uint64(20))]
+                    at, hashes = at[hit], hashes[hit]
                 row.append(text[at])
-                h.append(hashes[at].view(np.int64))
+                h.append(hashes.view(np.int64))
                 position.append(place[at])
                 filled += [word[k:k + WINDOW][slot[k:k + WINDOW] > 0].view(np.int64) for k in at.tolist()]
+                run.append(np.full(len(at), length))
             if row:
                 row = np.concatenate(row)
                 yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(np.concatenate(h)), pa.array(np.concatenate(position), pa.int32()),
-                                       pa.array(windows[row], pa.int32()), pa.array(filled, pa.list_(pa.int64()))], names=["id", "hash", "position", "windows", "slots"])
+                                       pa.array(np.bincount(row, minlength=1)[row], pa.int32()), pa.array(filled, pa.list_(pa.int64())), pa.array(np.concatenate(run), pa.int32())],
+                                      names=["id", "hash", "position", "windows", "slots", "run"])
 
-    return texts.select("id", "text").mapInArrow(find, f"id {id_type}, hash long, position int, windows int, slots array<long>")
+    return texts.select("id", "text").mapInArrow(find, f"id {id_type}, hash long, position int, windows int, slots array<long>, run int")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
@@ -119,15 +155,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, id_
 
     ``coverage`` is the share of the item's windows that the text holds, at
     least the given one.  Only places count where equal slots of the item are
-    filled equally; ``exact`` tells that all are filled as in the item.  Items
-    of fewer than eight words, null texts and items, and windows made up mostly of
-    placeholders match nothing.
+    filled equally; ``exact`` tells that all are filled as in the item.  Windows
+    made up mostly of placeholders do not count; an item without any other, or
+    of fewer than eight words, is found where all its words stand in a row as
+    they are.  Null texts and items without words match nothing.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
-    wanted = slot_counts(items, lambda: lambda some: (h[h > 0] >> np.uint64(20) for _, _, h, _, _ in Templates().windows(some)))
-    asked = _matches(items, None).select("hash", F.col("id").alias("item"), F.col("position").alias("item_position"), F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
-    found = _matches(texts, wanted).select("id", "hash", "position", "slots").join(asked, "hash")
+    wanted = slot_counts(items, lambda: lambda some: (h >> np.uint64(20) for _, _, h, *_ in Templates().windows(some)))
+    asked = _matches(items, None)
+    lengths = sorted(r["run"] for r in asked.where("run > 0").select("run").distinct().collect())
+    asked = asked.select("hash", F.col("id").alias("item"), F.col("position").alias("item_position"), F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
+    found = _matches(texts, wanted, lengths).select("id", "hash", "position", "slots").join(asked, "hash")
     # one occurrence of an item: the windows at one distance between text and item
     place = found.groupBy("id", "item", (F.col("position") - F.col("item_position")).alias("shift"), "item_windows").agg(
         F.collect_set("item_position").alias("at"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"))

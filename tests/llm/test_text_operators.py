@@ -252,6 +252,14 @@ def test_benchmark_leaks_whose_new_numbers_coincide(spark):
     assert [(r["doc_id"], r["coverage"], r["exact"]) for r in leaks.collect()] == [(0, 1, False)]
 
 
+def test_benchmark_leaks_of_short_items_and_sums(spark):
+    """Made-up questions in made-up texts."""
+    items = ["What is the capital of France?", "12 + 7 = 19 and 19 + 3 = 22 so 22 + 1 = 23", "Why?", "...", "one two three four five six seven eight"]
+    docs = [f"He asked: {items[0]} Nobody knew.", f"{items[1]}", f"so {items[1]} it is", items[1].replace("+", "-"), "What is the capital", "of France?", "... why not", items[4], None]
+    got = {(r["doc_id"], r["item_id"], r["coverage"], r["exact"]) for r in find_leaks(table(spark, docs), table(spark, items).withColumnRenamed("doc_id", "item_id")).collect()}
+    assert got == {(0, 0, 1, True), (1, 1, 1, True), (2, 1, 1, True), (6, 2, 1, True), (7, 4, 1, True)}
+
+
 def test_fingerprints(spark, texts):
     df = with_anchors(table(spark, texts), "text", "anchors")
     assert df.columns == ["doc_id", "text", "id", "n", "word", "anchors"]
