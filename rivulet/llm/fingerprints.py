@@ -3,7 +3,9 @@
 Of all runs of five words, those are kept as anchors whose smallest inner
 pair of words (by hash) is the first or the last pair.  Whether a run is an
 anchor depends on its own words alone, so equal passages have equal anchors
-wherever they stand.  All steps are array expressions of Spark.
+wherever they stand.  A fingerprint keeps all anchors with their positions, and
+texts are alike as far as their anchors match in the same order.  All steps
+are array expressions of Spark.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN = 5  # words in an anchor
-KEPT = 64  # hashes in a fingerprint
 
 
 def _both(x: Column, y: Column) -> Column:
@@ -52,24 +53,69 @@ def with_anchors(df: DataFrame, text_col: str, anchors_col: str) -> DataFrame:
                      F.when(size >= RUN, found).when(size > 0, short).otherwise(F.slice(short, 1, 0)).alias(anchors_col))
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _hashes(anchors: Column | str) -> Column:
+    return (F.col(anchors) if isinstance(anchors, str) else anchors)["hash"]
+
+
+def _numbered(ordered: Column) -> Column:
+    """Anchors in order of hash and position; the second and later ones of a hash get a hash of their own."""
+    steps = F.array(*[F.lit(1 << k) for k in range(30, -1, -1)])
+
+    def earlier(x: Column, i: Column) -> Column:  # anchors before this one with its hash, by bisection
+        return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(F.get(ordered, i - n - step)["hash"] == x["hash"], step).otherwise(0))
+
+    return F.transform(ordered, lambda x, i: F.struct(x["position"].alias("position"), F.when(
+        F.get(ordered, i - 1)["hash"] == x["hash"], F.xxhash64(x["hash"], earlier(x, i))).otherwise(x["hash"]).alias("hash")))
+
+
 def sketch(anchors: Column | str) -> Column:
-    """The smallest distinct anchor hashes, at most ``KEPT``: a sample of the whole text's anchors."""
-    return F.slice(F.array_sort(F.array_distinct(F.transform(anchors, lambda a: a["hash"]))), 1, KEPT)
+    """A text's fingerprint: all its anchors, with distinct hashes; the n-th of equal anchors has the same hash in every text."""
+    ordered = F.sort_array(F.transform(anchors, lambda a: F.struct(a["hash"].alias("hash"), a["position"].alias("position"))))
+    return F.when(F.size(F.array_distinct(_hashes(anchors))) == F.size(anchors), F.col(anchors) if isinstance(anchors, str) else anchors).otherwise(
+        F.sort_array(_let(ordered, _numbered)))
 
 
 def as_text(sketch: Column | str) -> Column:
-    """A sketch as a string, 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """A sketch as a string: for each anchor 8 hexadecimal digits of its position and 16 of its hash."""
+    return F.array_join(F.transform(sketch, lambda a: F.concat(F.lpad(F.hex(a["position"]), 8, "0"), F.lpad(F.hex(a["hash"]), 16, "0"))), "")
+
+
+def _longest_in_order(x: Column, y: Column) -> Column:
+    """How many of the same distinct values, given in two orders, can be kept so that both orders agree."""
+    def by_value(values: Column) -> Column:
+        return F.sort_array(F.transform(values, lambda v, i: F.struct(v.alias("value"), i.alias("at"))))
+
+    def starts(place: Column) -> Column:  # of stretches that both orders have in one piece
+        return F.filter(F.transform(place, lambda p, i: F.when(F.coalesce(F.get(place, i - 1)["y"] + 1 != p["y"], F.lit(True)), F.struct(i.alias("x"), p["y"].alias("y")))),
+                        lambda s: s.isNotNull())
+
+    def sizes(start: Column) -> Column:
+        return F.transform(start, lambda s, i: F.struct(s["y"].alias("y"), (F.coalesce(F.get(start, i + 1)["x"], F.size(x)) - s["x"]).alias("n")))
+
+    def extend(chains: Column, piece: Column) -> Column:  # the best chain for each last stretch, without those that another one beats
+        longest = F.array_max(F.transform(F.filter(chains, lambda c: c["y"] < piece["y"]), lambda c: c["n"]))
+        return _let(piece["n"] + F.coalesce(longest, F.lit(0)), lambda n: F.concat(
+            F.filter(chains, lambda c: (c["y"] < piece["y"]) | (c["n"] > n)), F.array(F.struct(piece["y"].alias("y"), n.alias("n")))))
+
+    place = F.sort_array(F.zip_with(by_value(x), by_value(y), lambda a, b: F.struct(a["at"].alias("x"), b["at"].alias("y"))))
+    none = F.array().cast("array<struct<y:int,n:int>>")
+    return F.aggregate(_let(_let(place, starts), sizes), none, extend, lambda chains: F.array_max(chains["n"]))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Estimated overlap of two texts' anchors, 0 to 1, from their sketches; exact when both have at most ``KEPT``.
+    """Overlap of two texts' anchors, 0 to 1, from their sketches: those that match in the same order, of all.
 
     Two texts without anchors are alike (1).
     """
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    shared = F.size(F.array_intersect(smallest, F.array_intersect(a, b)))
-    return F.when(F.size(smallest) > 0, shared / F.size(smallest)).otherwise(F.lit(1.0))
+    shared = F.struct(F.array_intersect(_hashes(a), _hashes(b)).alias("x"), F.array_intersect(_hashes(b), _hashes(a)).alias("y"))
+    matched = _let(shared, lambda s: F.when(s["x"] == s["y"], F.size(s["x"])).otherwise(_longest_in_order(s["x"], s["y"])))
+    both = F.size(a) + F.size(b)
+    return _let(matched, lambda n: F.when(both > 0, n / (both - n)).otherwise(F.lit(1.0)))
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

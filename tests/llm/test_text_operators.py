@@ -1,5 +1,6 @@
 """Text operators against plain-Python versions, on small rows made up for the tests."""
 
+import bisect
 import hashlib
 import itertools
 import os
@@ -276,6 +277,27 @@ def test_fingerprints(spark, texts):
     assert (same, far, empty) == (1, 0, 1) and near > 0.8
 
 
+def test_likeness_counts_every_anchor_in_order(spark):
+    rng = random.Random(8)
+    long, passage = words(rng, 3000, 10**6), words(rng, 40, 10**6)
+    few = [words(rng, 300, 2) for _ in range(6)]  # with many equal anchors
+    parts = [words(rng, 30, 10**6) for _ in range(12)]
+    pairs = [(long, f"{long} {passage}"), (long + passage, passage), *itertools.pairwise(few), *[(" ".join(parts), " ".join(rng.sample(parts, 12))) for _ in range(6)]]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    for c in "ab":
+        df = with_anchors(df, c, f"{c}s").withColumn(f"{c}s", sketch(f"{c}s"))
+    rows = df.select("a", "as", "bs", likeness("as", "bs").alias("near")).collect()
+    assert len(rows) == len(pairs)
+    for r in rows:
+        a, b = ([x["hash"] for x in r[c]] for c in ("as", "bs"))
+        assert len(set(a)) == len(a) and len(set(b)) == len(b)
+        at, tails = {h: i for i, h in enumerate(b)}, []
+        for i in (at[h] for h in a if h in at):
+            k = bisect.bisect_left(tails, i)
+            tails[k:k + 1] = [i]
+        assert r["near"] == pytest.approx(len(tails) / (len(a) + len(b) - len(tails))) and 0 < r["near"] < 1
+
+
 def test_next_text(spark, texts):
     got = {r["doc_id"]: (r["text"], r["next_text"]) for r in with_next_text(table(spark, texts)).collect()}
     assert got == {i: (t or "", texts[(i + 1) % len(texts)] or "") for i, t in enumerate(texts)}
