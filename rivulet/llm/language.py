@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .samples import bounded_sample
+from .samples import sample_of_each
+from .tables import stored
 from .words import WordTable, in_groups, in_slices, sums
 
 WORD = regex.compile(r"[\p{L}\p{M}]+")
@@ -62,12 +63,14 @@ def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[s
     return dict(zip(counts, np.log(table / table.sum(axis=0)), strict=True))
 
 
-def learn_languages(examples: DataFrame, max_texts: int = 6000, max_words: int = 60_000) -> LanguageModel:
+def learn_languages(examples: DataFrame, max_texts: int = 6000, max_words: int = 60_000, least_texts: int = 1500, least_words: int = 15_000) -> LanguageModel:
     """Learn from rows (text, lang); rows with a null in either are left out.
 
-    At most about ``max_texts`` distinct texts are used, and of their words the
-    ``max_words`` most frequent (word, language) pairs, so the model is small
-    enough to be sent to every task whatever the size of the table.
+    About ``max_texts`` distinct texts are used, and of their words the
+    ``max_words`` most frequent (word, language) pairs.  However rare a language
+    is, up to ``least_texts`` of its texts and its ``least_words`` most frequent
+    words are among them.  So the size of the model, which is sent to every
+    task, depends on the number of languages but not on the size of the table.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +81,12 @@ def learn_languages(examples: DataFrame, max_texts: int = 6000, max_words: int =
             yield pa.record_batch([pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.string()),
                                    pa.array(seen.values(), pa.int64())], names=["lang", "word", "n"])
 
-    sample = bounded_sample(examples.select("text", "lang").dropna(), max_texts)
-    rows = (sample.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-                  .orderBy(F.desc("n"), "word", "lang").limit(max_words).collect())
-    languages = sorted({r["lang"] for r in rows})
+    sample = sample_of_each(examples.select("text", "lang").dropna(), max_texts, least_texts, "lang")
+    order = [F.desc("n"), "word", "lang"]
+    counts = stored(sample.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
+    own = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= least_words).drop("rank")
+    rows = sorted({tuple(r) for part in (counts.orderBy(*order).limit(max_words), own) for r in part.collect()})
+    languages = sorted({lang for lang, _, _ in rows})
     words, groups = defaultdict(Counter), [defaultdict(Counter) for _ in range(LONGEST)]
     for lang, word, n in rows:
         words[word][lang] += n

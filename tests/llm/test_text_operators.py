@@ -218,6 +218,13 @@ def test_language_of_known_and_unseen_words(spark):
     assert identify_language(table(spark, ["the dog"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_rare_languages_are_learned(spark):
+    common = [(f"the dog and cat number {i}", "en") for i in range(3000)]
+    model = learn_languages(spark.createDataFrame([*common, ("le chien et les chats", "fr"), ("der hund und die katzen", "de")], "text string, lang string"), max_texts=50, max_words=5, least_texts=20, least_words=10)
+    assert model.languages == ["de", "en", "fr"] and {"hund", "chien", "dog"} <= set(model.words)
+    assert [r["lang_pred"] for r in identify_language(table(spark, ["les chats", "die katzen", "the cat"]), model).orderBy("doc_id").collect()] == ["fr", "de", "en"]
+
+
 def test_boilerplate_lines(spark):
     pages = [("a", f"Menu\nown {i}\n\n  Menu\t\nlast") for i in range(10)] + [("a", None), ("a", ""), (None, "Menu"), ("b", "Menu\nx")]
     df = spark.createDataFrame([(i, h, t, 7) for i, (h, t) in enumerate(pages)], "id long, host string, text string, line long")
