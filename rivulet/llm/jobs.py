@@ -63,7 +63,7 @@ def page_lines_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFr
     """The text of every web page without the lines that many pages of its host share."""
     pages = read_table(spark, base_dir, "pages").select("page_id", F.parse_url("url", F.lit("HOST")).alias("host"), html_lines("html").alias("text"))
     # taking pages apart costs more than all that follows, which reads them twice
-    return drop_boilerplate_lines(stored(pages, "page-texts"), "host", count_col="n_dropped")
+    return drop_boilerplate_lines(stored(pages, "page-texts"), "host", count_col="n_dropped", few_pages=3)
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

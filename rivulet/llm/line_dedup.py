@@ -21,11 +21,13 @@ def _key(line: Column) -> Column:
 
 
 def drop_boilerplate_lines(pages: DataFrame, host_col: str, text_col: str = "text", ratio: float = 0.05,
-                           min_pages: int = 5, count_col: str | None = None) -> DataFrame:
+                           min_pages: int = 5, count_col: str | None = None, few_pages: int | None = None, few_ratio: float = 0.25) -> DataFrame:
     """``pages`` without the lines that more than ``ratio`` of their host's pages contain.
 
     A line counts once per page, without the white space around it, and must
-    be on at least ``min_pages`` pages of the host.  Pages with the same lines
+    be on at least ``min_pages`` pages of the host.  For small hosts,
+    ``few_pages`` are enough if they are more than ``few_ratio`` of the host's
+    pages; leave it out where edited copies of a text are common.  Pages with the same lines
     count as one: copies of a text do not make its lines boilerplate, and pages
     without any line do not count.  Blank lines, pages with a
     null text and pages without a host stay as they are.  All columns are
@@ -39,7 +41,9 @@ def drop_boilerplate_lines(pages: DataFrame, host_col: str, text_col: str = "tex
     texts = pages.select(F.col(host_col).alias("host"), keys.alias("lines")).where("host is not null and size(lines) > 0").distinct()
     seen = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     totals = texts.groupBy("host").agg(F.count("*").alias("pages"))
-    common = (seen.where(F.col("n") >= min_pages).join(totals, "host").where(F.col("n") > F.col("pages") * ratio)
+    few = F.lit(False) if few_pages is None else F.col("n") > F.col("pages") * few_ratio
+    common = (seen.where(F.col("n") >= min(min_pages, few_pages or min_pages)).join(totals, "host")
+                  .where((F.col("n") > F.col("pages") * ratio) & ((F.col("n") >= min_pages) | few))
                   .groupBy("host").agg(F.collect_list("line").alias("common")))
 
     rows = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("row"), F.col(host_col).alias("host"), F.split(text_col, "\n").alias("lines"))

@@ -242,6 +242,13 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert got == ["first line\nsecond line"] * 20 + ["first line \n\nsecond line \n"] * 5 + [f"own {i}" for i in range(9)]
 
 
+def test_boilerplate_of_small_hosts(spark):
+    pages = [("small", f"Menu\nown {i}") for i in range(3)] + [("middle", f"Menu\nown {i}" if i < 4 else f"own {i}\nRare" if i < 7 else f"own {i}") for i in range(15)]
+    df = spark.createDataFrame([(i, h, t) for i, (h, t) in enumerate(pages)], "id long, host string, text string")
+    got = [r["text"] for r in drop_boilerplate_lines(df, "host", few_pages=3).orderBy("id").collect()]
+    assert got == [t.removeprefix("Menu\n") for _, t in pages]
+
+
 def test_benchmark_leaks_with_other_numbers_and_names(spark):
     """Made-up questions in made-up texts."""
     item = "When the farmer Anton sold 12 apples for 30 cents each at noon how much did Anton earn from the apples"
