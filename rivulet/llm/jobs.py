@@ -16,7 +16,9 @@ from .language import identify_language, learn_languages
 from .line_dedup import drop_boilerplate_lines, html_lines
 from .near_duplicates import near_duplicate_groups
 from .repeats import remove_repeats
+from .sharding import shard_of, write_shards
 from .tables import stored
+from .target_sampling import resample_towards
 from .token_counts import count_tokens, read_pieces
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_toxicity, score_toxicity
@@ -110,3 +112,16 @@ def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     within = Window.partitionBy("file").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (texts.withColumn("end", F.sum("n").over(within)).join(files, "file")
                  .select(F.col("id").alias("doc_id"), (F.col("before") + F.col("end") - F.col("n")).alias("start"), F.col("n").alias("n_tokens"), F.col("crc").alias("ids_crc32")))
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and the tenth of all longer documents drawn by it."""
+    return resample_towards(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), longest=1)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in 16 written training shards, and its shard if there were one more."""
+    rows = write_shards(read_table(spark, base_dir, "documents"), scratch_dir(spark, "shards"), 16)
+    doc_id, text = F.col("record")["doc_id"], F.coalesce(F.col("record")["text"].cast("binary"), F.lit(b""))
+    return rows.select(doc_id.alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+                       "shard", "slot", shard_of(doc_id, 17).alias("grown_shard"))
