@@ -101,7 +101,7 @@ def change_trace(df: DataFrame, key: str, seq: str, value: str, op: str = "op",
     row goes emits ``-D`` (old).  Running sums are computed with chunked
     carries, so a hot key is not sorted in a single task; ``drop_copies``
     removes repeated deliveries inside the same shuffle.  Batch only; see
-    ``rivulet.streaming.trace`` for the stateful streaming form.
+    ``rivulet.streaming.stateful`` for the stateful streaming form.
     """
     w = weight(op)
     v = F.col(value).cast("bigint")

@@ -32,6 +32,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
               .select(*keys, *[F.col(f"{_PACK}.{v}").alias(v) for v in values]))
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> DataFrame:
+    """``df`` with one row per key, for a write by key: the last one by ``order``.
+
+    Without an order, different rows of one key fail the job; equal ones
+    count once.  A null in a key column fails it too.
+    """
+    values = [c for c in df.columns if c not in keys]
+    if order:
+        out = latest_per_key(df, keys, order, values)
+    else:
+        row = F.struct(*values)
+        same = F.min(row).eqNullSafe(F.max(row))
+        chosen = F.when(same, F.max(row)).otherwise(F.raise_error(F.lit("different rows for one key, and no order to choose by")))
+        out = df.groupBy(*keys).agg(chosen.alias(_PACK)).select(*keys, *[F.col(f"{_PACK}.{v}").alias(v) for v in values])
+    present = [F.coalesce(F.col(k), F.raise_error(F.lit(f"null in key column {k}"))).alias(k) if k in keys else F.col(k) for k in df.columns]
+    return out.select(*present)
+
+
 def apply_upserts(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   values: Sequence[str], is_delete: Column) -> DataFrame:
     """Read an upsert log back into its current table.

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from rivulet.operators.lookup import MAX_BROADCAST_ROWS
+
 
 def map_in_batches(df: DataFrame, setup: Callable[[], object],
                    fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: str) -> DataFrame:
@@ -26,11 +28,14 @@ def map_in_batches(df: DataFrame, setup: Callable[[], object],
     return df.mapInPandas(run, schema)
 
 
-def lookup_in_batches(df: DataFrame, side: dict, key: str, out: str, out_type: str) -> DataFrame:
+def lookup_in_batches(df: DataFrame, side: dict, key: str, out: str, out_type: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``out`` = ``side[key]`` (null when absent) using a broadcast dictionary.
 
-    The dictionary must be small; it is copied once to every executor.
+    The dictionary is copied once to every executor, so more than ``max_rows``
+    entries are refused; ``operators.lookup.left_lookup`` joins side data of any size.
     """
+    if len(side) > max_rows:
+        raise ValueError(f"{len(side)} entries are too many to copy to every executor; join them as a table")
     shared = df.sparkSession.sparkContext.broadcast(side)
 
     def fn(batch: pd.DataFrame, table: dict) -> pd.DataFrame:

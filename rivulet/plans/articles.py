@@ -19,8 +19,8 @@ from rivulet.operators.columns import add_columns, drop_columns, replace_columns
 from rivulet.operators.constraints import check_rows, split_violations
 from rivulet.operators.reconcile import reconcile
 from rivulet.session import scratch_dir
-from rivulet.sinks import keyed_table
-from rivulet.sources.tables import read_table
+from rivulet.sinks import upsert_log
+from rivulet.sources.tables import read_table, table_path
 
 TABLE = "articles"
 COLUMNS = ["id", "title", "author", "submission_date"]
@@ -73,7 +73,7 @@ POSITIONAL_SINK = TableSpec(
 
 def insert_select_positional(spark: SparkSession, base_dir: str) -> DataFrame:
     """``INSERT INTO sink SELECT id, author, title FROM articles``; the sink read back."""
-    read_articles(spark, base_dir).createOrReplaceTempView("articles")
+    catalog.register(spark, TableSpec("articles", COPY_COLUMNS, path=table_path(base_dir, TABLE)))
     sink = TableSpec(POSITIONAL_SINK.name, POSITIONAL_SINK.columns,
                      path=f"{scratch_dir(spark, 'positional-sink')}/data")
     catalog.insert_into(sink, spark.sql("SELECT id, author, title FROM articles"))
@@ -134,9 +134,9 @@ def jdbc_article_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.read(spark, target)
 
 
-def upsert_articles(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
-    """Write articles into a table keyed by id; the table read back."""
-    return keyed_table.upsert(spark, target_path, catalog.to_record_type(source, ARTICLES), ["id"])
+def upsert_articles(spark: SparkSession, target_path: str, source: DataFrame, batch_id: int) -> DataFrame:
+    """Write articles into a table keyed by id, as batch ``batch_id``; the table read back."""
+    return upsert_log.upsert(spark, target_path, catalog.to_record_type(source, ARTICLES), batch_id, ["id"])
 
 
 def reconcile_articles(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -22,9 +22,8 @@ from rivulet.functions.json_codec import to_json_keep_nulls
 from rivulet.operators.keyed import apply_upserts, latest_per_key
 from rivulet.operators.running import DEFAULT_CHUNK_SPAN, running_aggregates
 from rivulet.session import scratch_dir
-from rivulet.sinks import keyed_table, upsert_log
+from rivulet.sinks import upsert_log
 from rivulet.sources.tables import read_table
-from rivulet.streaming.replica import batch_merger, read_replica
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available, run_one_batch, table_stream
 
 TABLE = "article_changes"
@@ -45,7 +44,7 @@ def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _anchored_any(patterns: Sequence[str]) -> str:
-    return "^(?:" + "|".join(f"(?:{p})" for p in patterns) + ")$"
+    return r"\A(?:" + "|".join(f"(?:{p})" for p in patterns) + r")\z"
 
 
 def capture_filter(feed: DataFrame, databases: Sequence[str] = ("blog",),
@@ -209,16 +208,23 @@ def feed_snapshot(spark: SparkSession, base_dir: str) -> tuple[str, int] | None:
 
 
 def replica_writer(feed: DataFrame, snapshot: tuple[str, int] | None, replica_path: str) -> DataStreamWriter:
-    """Keep a replica current from a CDC feed stream, one merge per micro-batch.
+    """Keep a replica current from a CDC feed stream, as a log of changes by id.
 
-    Rows before the snapshot position are dropped, and each micro-batch's
-    changelog rows are merged into the replica by id.  The latest position
-    decides, so replayed envelopes and repeated batches change nothing and
-    the stream keeps no state.
+    Rows before the snapshot position are dropped; each micro-batch's
+    changelog rows are added to the replica's log, and the latest position of
+    an id decides on its row.  So replayed envelopes and repeated batches
+    change nothing and the stream keeps no state.
     """
     kept = capture_filter(feed.select("payload"), ["blog"], ["blog\\.articles"])
     rows = changelog_rows(after_snapshot(parse_envelopes(kept), snapshot))
-    return rows.writeStream.foreachBatch(batch_merger(replica_path, "id", ARTICLE_COLUMNS[1:]))
+    applied = rows.filter(F.col("op") != "-U").select("op", *ARTICLE_COLUMNS, *POSITION)
+    upsert_log.init_log(feed.sparkSession, replica_path, applied.schema)
+    return for_each_batch(applied, upsert_log.batch_writer(replica_path), "append")
+
+
+def read_replica(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a replica's log."""
+    return replica(upsert_log.read_log(spark, path))
 
 
 def cdc_article_replica(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -226,7 +232,7 @@ def cdc_article_replica(spark: SparkSession, base_dir: str, files_per_batch: int
     work = scratch_dir(spark, "article-replica")
     feed = file_stream(spark, base_dir, read_feed(spark, base_dir).schema, files_per_batch, table=TABLE)
     run_available(replica_writer(feed, feed_snapshot(spark, base_dir), f"{work}/replica"), f"{work}/checkpoint")
-    return read_replica(spark, f"{work}/replica", "id", ARTICLE_COLUMNS[1:], ARTICLE_SCHEMA)
+    return read_replica(spark, f"{work}/replica")
 
 
 def cdc_article_replica_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,7 +241,7 @@ def cdc_article_replica_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     writer = replica_writer(table_stream(spark, base_dir, TABLE), feed_snapshot(spark, base_dir), f"{work}/replica")
     run_one_batch(writer, f"{work}/checkpoint")
     run_available(writer, f"{work}/checkpoint")
-    return read_replica(spark, f"{work}/replica", "id", ARTICLE_COLUMNS[1:], ARTICLE_SCHEMA)
+    return read_replica(spark, f"{work}/replica")
 
 
 # ---------------------------------------------------------------- tables by their latest event
@@ -270,17 +276,14 @@ def comment_view(states: DataFrame) -> DataFrame:
 def cdc_article_comment_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles with their comments, from one feed that carries both tables.
 
-    A stream merges each micro-batch into one keyed table of current rows;
-    the view joins what that table holds, so a change of either side shows.
+    A stream adds each micro-batch to a log keyed by table and id; the view
+    joins the rows that are current in it, so a change of either side shows.
     """
-    path = f"{scratch_dir(spark, 'comment-view')}"
+    path = scratch_dir(spark, "comment-view")
     states = table_states(table_stream(spark, base_dir, TABLE), "blog", ["articles", "comments"])
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        keyed_table.merge_latest(batch.sparkSession, f"{path}/rows", batch, ["table_name", "id"], ROW_POSITION)
-
-    run_available(states.writeStream.foreachBatch(merge), f"{path}/checkpoint")
-    return comment_view(keyed_table.read_current(spark, f"{path}/rows", states.schema))
+    upsert_log.init_log(spark, f"{path}/rows", states.schema)
+    run_available(for_each_batch(states, upsert_log.batch_writer(f"{path}/rows"), "append"), f"{path}/checkpoint")
+    return comment_view(latest_per_key(upsert_log.read_log(spark, f"{path}/rows"), ["table_name", "id"], ROW_POSITION, ["image"]))
 
 
 MEMBER_SCHEMA = "nick string, born_on int, joined_at bigint, last_seen string, tier string"

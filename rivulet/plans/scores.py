@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rivulet.functions.envelopes import CREATE, DELETE, UPDATE, envelope_json, image, null_image
 from rivulet.functions.json_codec import to_json_keep_nulls
@@ -23,7 +24,7 @@ from rivulet.sinks.quarantine import write_quarantine
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available, run_one_batch, table_stream
 from rivulet.streaming.replay import replay_in_slices, slices_by
-from rivulet.streaming.stateful import stream_change_trace
+from rivulet.streaming.stateful import LATE, stream_change_trace, stream_ordered_trace
 
 TABLE = "score_changes"
 
@@ -156,6 +157,27 @@ def stream_score_trace(spark: SparkSession, base_dir: str, slices: int = 3) -> D
     return upsert_log.read_log(spark, out).drop(upsert_log.BATCH_COL)
 
 
+def ordered_trace_writer(changes: DataFrame, trace_path: str, late_path: str, delay: str = "20 seconds") -> DataStreamWriter:
+    """Write the change trace of a stream that arrives out of order, and the changes that came too late.
+
+    ``changes`` has ``emitted_at``, the time when a change happened.  Both
+    outputs are logs of one folder per micro-batch; late changes keep all their columns.
+    """
+    traced = stream_ordered_trace(changes, "emitted_at", delay)
+    spark = changes.sparkSession
+    upsert_log.init_log(spark, trace_path, "seq bigint, ord int, name string, op string, score bigint")
+    upsert_log.init_log(spark, late_path, "seq bigint, op string, name string, score bigint, emitted_at timestamp")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        late = F.col("op") == LATE
+        upsert_log.write_batch(batch.filter(~late).drop("late_op", "at"), batch_id, trace_path)
+        upsert_log.write_batch(batch.filter(late).select("seq", F.col("late_op").alias("op"), "name", "score", F.col("at").alias("emitted_at")), batch_id, late_path)
+        batch.unpersist()
+
+    return for_each_batch(traced, write, "append")
+
+
 def upsert_records_from_trace(trace: DataFrame) -> DataFrame:
     """Keyed JSON upsert records; ``-U`` rows give none, ``-D`` a null value."""
     key = to_json_keep_nulls("name")

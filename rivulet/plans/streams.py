@@ -45,11 +45,11 @@ def stream_replay_bounded(spark: SparkSession, base_dir: str, files_per_batch: i
     return batches.select("event_id", "ts", "name")
 
 
-def console_sink_print(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Print the name event stream to standard output; returns the rows printed."""
+def console_sink_print(spark: SparkSession, base_dir: str, single_writer: bool = False) -> DataFrame:
+    """Print the name event stream, by the tasks or by a single writer; returns the rows printed."""
     work = scratch_dir(spark, "console")
     stream = table_stream(spark, base_dir, EVENTS)
-    run_available(console_writer(stream, f"{work}/printed"), f"{work}/checkpoint")
+    run_available(console_writer(stream, f"{work}/printed", single_writer=single_writer), f"{work}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{work}/printed/*")
 
 

@@ -22,7 +22,7 @@ from rivulet.operators.running import running_aggregates
 from rivulet.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from rivulet.operators.topk import top_k_per_group
 from rivulet.session import scratch_dir
-from rivulet.sinks import keyed_table, upsert_log
+from rivulet.sinks import upsert_log
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import file_stream, for_each_batch, run_available, table_stream
 
@@ -199,21 +199,22 @@ def topic_upsert_totals_int_sink(spark: SparkSession, base_dir: str) -> DataFram
     return too_large
 
 
-def compact_log(spark: SparkSession, path: str, records: DataFrame) -> None:
-    """Merge keyed ``records`` into the compacted log at ``path``: the last one per topic, partition and key.
+def compact_log(records: DataFrame, path: str) -> None:
+    """Write keyed ``records`` to a new compacted log: the last one per topic, partition and key.
 
     A null value stays, as it tells readers that the key is deleted; records
-    without a key are left out.  Merging records again changes nothing.
+    without a key are left out.  A compacted log may be compacted again,
+    alone or with newer records.
     """
-    keyed_table.merge_latest(spark, path, records.filter(F.col("key").isNotNull()), ["topic", "partition", "key"], ["offset"])
+    upsert_log.fold(records.filter(F.col("key").isNotNull()), path, ["topic", "partition", "key"], ["offset"])
 
 
 def topic_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic as a compacted log, which readers use in place of the full one."""
     path = scratch_dir(spark, "compacted-log")
-    records = read_table(spark, base_dir, TABLE).select("topic", "partition", "offset", "timestamp", "key", "value")
-    compact_log(spark, path, records)
-    return keyed_table.read_current(spark, path, records.schema).select(records.columns)
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    compact_log(read_table(spark, base_dir, TABLE).select(columns), path)
+    return upsert_log.read_log(spark, path).select(columns)
 
 
 def topic_totals(spark: SparkSession, base_dir: str) -> DataFrame:

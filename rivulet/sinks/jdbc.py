@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from rivulet.operators.keyed import one_per_key
 
 # Rows per JDBC batch insert.
 BATCH_SIZE = 1000
@@ -56,20 +57,15 @@ def merge_statement(target: str, staging: str, columns: Sequence[str], key: Sequ
 
 def upsert_rows(df: DataFrame, url: str, target: str, key: Sequence[str],
                 properties: dict[str, str], run_statement: Callable[[str], None],
-                staging: str, batch_size: int = BATCH_SIZE) -> None:
+                staging: str, order: Sequence[str] = (), batch_size: int = BATCH_SIZE) -> None:
     """Write ``df`` into ``target`` by key, idempotently.
 
-    A null key fails the job.  Rows are deduplicated by key (the largest row
-    wins) before staging so that the ``MERGE`` never sees two rows for one
-    key.  ``staging`` must be a table name unique to this query and batch;
+    Of several rows with one key the last by ``order`` is written; without an
+    order, different rows of one key fail the job, as does a null key.  So the
+    ``MERGE`` never sees two rows for one key.  ``staging`` must be a table name unique to this query and batch;
     rerunning with the same rows leaves the target unchanged.
     """
-    guard = F.lit(None)
-    for k in key:
-        guard = F.when(F.col(k).isNull(), F.raise_error(F.lit(f"null key column {k}"))).otherwise(guard)
-    rows = (df.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
-              .groupBy(*key).agg(F.max(F.struct(*[c for c in df.columns if c not in key])).alias("_r"))
-              .select(*key, "_r.*").select(*df.columns))
+    rows = one_per_key(df, key, order).select(*df.columns)
     rows.write.option("batchsize", batch_size).option("truncate", "true").jdbc(
         url, staging, mode="overwrite", properties=properties)
     run_statement(merge_statement(target, staging, df.columns, key))

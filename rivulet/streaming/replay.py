@@ -26,11 +26,6 @@ from rivulet.streaming.runner import for_each_batch, run_available
 SLICE = "_slice"
 
 
-def stage_files(df: DataFrame, folder: str, rows_per_file: int) -> None:
-    """Write ``df`` as Parquet files of at most ``rows_per_file`` rows each."""
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-
-
 def collect_batches(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
                     output_mode: str = "append") -> DataFrame:
     """Run ``stream`` to the end of its input, one output folder per micro-batch.
@@ -79,20 +74,20 @@ def replay_in_slices(spark: SparkSession, sliced: DataFrame, slices: int, work:
                           build: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Feed ``sliced`` (with ``_slice`` in ``0..slices-1``) to a stream in order.
 
-    The rows are staged once, partitioned by slice.  For each slice in turn
-    its rows are appended to the stream's input folder and the query built
-    by ``build`` runs until that input is consumed, resuming from its
+    The rows are written once, a folder for each slice.  For each in turn the
+    query built by ``build`` reads that folder to its end, resuming from its
     checkpoint; so each slice is exactly one micro-batch (plus any no-data
     batch Spark runs to advance the watermark).
     """
-    staged, feed = f"{work}/staged", f"{work}/input"
-    sliced.write.partitionBy(SLICE).parquet(staged)
+    feed = f"{work}/input"
+    sliced.write.partitionBy(SLICE).parquet(feed)
     schema = sliced.drop(SLICE).schema
     for i in range(slices):
+        folder = f"{feed}/{SLICE}={i}"
         try:
-            part = spark.read.schema(schema).parquet(f"{staged}/{SLICE}={i}")
+            spark.read.schema(schema).parquet(folder)
         except AnalysisException:
             continue  # no rows fell into this slice
-        part.write.mode("append").parquet(feed)
-        stream = spark.readStream.schema(schema).parquet(feed)
-        run_available(build(stream), f"{work}/checkpoint")
+        # a pattern, so that the query may go on in another folder than it began in
+        part = spark.readStream.schema(schema).parquet(folder.replace(f"{SLICE}=", f"{SLICE[:-1]}[{SLICE[-1]}]="))
+        run_available(build(part), f"{work}/checkpoint")

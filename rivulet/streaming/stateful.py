@@ -1,11 +1,13 @@
 """Stateful streaming operators written with ``applyInPandasWithState``.
 
-Two results need state that Spark's built-in aggregates do not keep:
+Some results need state that Spark's built-in aggregates do not keep:
 
 * processing-time windows emitted exactly once, after they close, even when
   input goes idle (a timer per window flushes it);
 * a record-by-record change trace of per-key totals, which needs the total
-  before each change.
+  before each change, and, where changes arrive out of order, those that wait
+  for earlier ones;
+* how keys move from one total to another, for aggregates over the totals.
 
 Rows reach Python in Arrow batches per key; all other work stays in the JVM.
 """
@@ -13,8 +15,9 @@ Rows reach Python in Arrow batches per key; all other work stays in the JVM.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,36 +108,39 @@ def run_until_flushed(query: StreamingQuery) -> None:
         query.stop()
 
 
-TRACE_OUTPUT = "seq bigint, ord int, {key} string, op string, score bigint"
-TRACE_STATE = "n bigint, m bigint, t bigint"
-
-
-def _trace(key_col: str, seq: str, value: str, op: str):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, m, t = state.get if state.exists else (0, 0, 0)
-        frames = [b for b in batches]
-        rows = pd.concat(frames).sort_values(seq) if frames else pd.DataFrame()
-        out = []
-        for r in rows.itertuples(index=False):
-            w = 1 if getattr(r, op) in ("+I", "+U") else -1
-            v = getattr(r, value)
-            has = v is not None and not pd.isna(v)
-            old = t if m > 0 else None
-            n2, m2 = n + w, m + (w if has else 0)
-            t2 = t + (w * int(v) if has else 0)
-            new = t2 if m2 > 0 else None
-            s = int(getattr(r, seq))
-            if n <= 0 < n2:
-                out.append((s, 0, key[0], "+I", new))
-            elif n > 0 and n2 > 0 and new != old:
-                out += [(s, 0, key[0], "-U", old), (s, 1, key[0], "+U", new)]
-            elif n > 0 >= n2:
-                out.append((s, 0, key[0], "-D", old))
-            n, m, t = n2, m2, t2
-        state.update((n, m, t))
-        yield pd.DataFrame(out, columns=[seq, "ord", key_col, "op", "score"]).astype(
-            {"ord": "int32", "score": "Int64"})
-    return step
+TOTALS_STATE = "n bigint, m bigint, t bigint"
+TRACE_OUTPUT = "seq bigint, ord int, name string, op string, score bigint"
+
+
+class _Totals:
+    """A key's live rows, those with a value, and their sum, before and after each of some changes."""
+
+    def __init__(self, start: tuple[int, int, int], adds: np.ndarray, values: pd.Series) -> None:
+        known = values.notna().to_numpy()
+        weight = np.where(adds, 1, -1)
+        steps = np.stack((weight, weight * known, weight * values.fillna(0).to_numpy(np.int64)))
+        self.after = np.array(start, np.int64)[:, None] + np.cumsum(steps, axis=1)
+        self.before = self.after - steps
+        self.end = tuple(self.after[:, -1].tolist()) if len(weight) else start
+
+    @staticmethod
+    def total(state: np.ndarray) -> pd.Series:
+        """The totals; null where no live row has a value."""
+        return pd.Series(state[2]).astype("Int64").mask(state[1] <= 0)
+
+
+def _adds(op: pd.Series) -> np.ndarray:
+    return op.isin(["+I", "+U"]).to_numpy()
+
+
+def _trace_rows(name: str | None, seq: np.ndarray, totals: _Totals) -> pd.DataFrame:
+    """How a total appears, changes and disappears, in the order of the changes."""
+    was, now = totals.before[0] > 0, totals.after[0] > 0
+    old, new = totals.total(totals.before), totals.total(totals.after)
+    same = ((old == new).fillna(False) | (old.isna() & new.isna())).to_numpy(bool)
+    kinds = (("+I", 0, ~was & now, new), ("-D", 0, was & ~now, old), ("-U", 0, was & now & ~same, old), ("+U", 1, was & now & ~same, new))
+    out = pd.concat([pd.DataFrame({"seq": seq[at], "ord": np.int32(order), "name": name, "op": op, "score": score[at].array}) for op, order, at, score in kinds])
+    return out.sort_values(["seq", "ord"])
 
 
 def stream_change_trace(changes: DataFrame, key: str = "name", seq: str = "seq",
@@ -142,9 +148,89 @@ def stream_change_trace(changes: DataFrame, key: str = "name", seq: str = "seq",
     """Trace of per-key totals (+I, -U, +U, -D) over a stream of valid changes.
 
     Each key's changes are applied in ``seq`` order within a micro-batch and
-    must arrive in ``seq`` order across micro-batches.  The state per key is
-    the live row count, the count of rows with a value, and the total.
+    must arrive in ``seq`` order across micro-batches; ``stream_ordered_trace``
+    has no such need.  The state per key is the live row count, the count of
+    rows with a value, and the total.
+    """
+    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(batches).sort_values("seq")
+        totals = _Totals(state.get if state.exists else (0, 0, 0), _adds(rows["op"]), rows["score"])
+        state.update(totals.end)
+        yield _trace_rows(group[0], rows["seq"].to_numpy(), totals)
+
+    rows = changes.select(F.col(key).alias("name"), F.col(seq).alias("seq"), F.col(op).alias("op"), F.col(value).alias("score"))
+    traced = rows.groupBy("name").applyInPandasWithState(step, TRACE_OUTPUT, TOTALS_STATE, "append", GroupStateTimeout.NoTimeout)
+    return traced.withColumnRenamed("name", key)
+
+
+def stream_total_moves(changes: DataFrame, key: str = "name", value: str = "score", op: str = "op") -> DataFrame:
+    """(total, names): how keys move between totals over a stream of valid changes.
+
+    A key whose total changes leaves the old total (-1) and joins the new one
+    (+1).  The order of changes doesn't matter, and a key with no rows left has no total.
     """
-    return changes.select(key, seq, op, value).groupBy(key).applyInPandasWithState(
-        _trace(key, seq, value, op), TRACE_OUTPUT.format(key=key), TRACE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+    def step(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(batches)
+        totals = _Totals(state.get if state.exists else (0, 0, 0), _adds(rows["op"]), rows["score"])
+        state.update(totals.end)
+        ends = np.stack((totals.before[:, 0], totals.after[:, -1]), axis=1)
+        moves = pd.DataFrame({"total": totals.total(ends), "names": np.array([-1, 1])})[ends[0] > 0]
+        yield moves if moves["total"].nunique(dropna=False) == len(moves) else moves[:0]
+
+    rows = changes.select(F.col(key).alias("name"), F.col(op).alias("op"), F.col(value).alias("score"))
+    return rows.groupBy("name").applyInPandasWithState(step, "total bigint, names int", TOTALS_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+LATE = "late"
+WAITING = {"at": "int64", "seq": "int64", "op": "object", "score": "Int64"}
+ORDERED_OUTPUT = f"{TRACE_OUTPUT}, late_op string, at timestamp"
+ORDERED_STATE = f"{TOTALS_STATE}, held array<struct<at:bigint,seq:bigint,op:string,score:bigint>>"
+
+
+def _waiting(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    """The changes of all ``frames``, typed also where there are none."""
+    full = [f[list(WAITING)].astype(WAITING) for f in frames if len(f)]
+    return pd.concat(full) if full else pd.DataFrame({c: pd.Series(dtype=t) for c, t in WAITING.items()})
+
+
+def stream_ordered_trace(changes: DataFrame, happened: str, delay: str, key: str = "name", seq: str = "seq",
+                         value: str = "score", op: str = "op") -> DataFrame:
+    """``stream_change_trace`` for a stream whose changes arrive out of order.
+
+    Changes are held back until the watermark, ``delay`` behind the latest
+    time of ``happened``, has passed them; then they are applied in order.
+    One that comes when the watermark has already passed it gives a row with ``op``
+    ``late``, its own ``late_op`` and time ``at``, and changes no total.
+
+    Changes without a time are left out.  Rows without a valid change kind only move the watermark.  Send such a
+    row (a heartbeat) when the source falls idle, or the last changes stay held.
+    """
+    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *start, held = state.get if state.exists else (0, 0, 0, [])
+        passed = state.getCurrentWatermarkMs()
+        new = _waiting([] if state.hasTimedOut else batches)
+        too_late = (new["at"] < passed).to_numpy(bool)
+        if too_late.any():
+            late = new[too_late]
+            yield pd.DataFrame({"seq": late["seq"], "ord": np.int32(0), "name": group[0], "op": LATE, "score": late["score"], "late_op": late["op"],
+                                "at": pd.to_datetime(late["at"], unit="ms")})
+        held = _waiting([pd.DataFrame([tuple(h) for h in held], columns=list(WAITING)), new[~too_late]]).sort_values(["at", "seq"])
+        due = (held["at"] < passed).to_numpy(bool)
+        ready, held = held[due], held[~due]
+        totals = _Totals(tuple(start), _adds(ready["op"]), ready["score"])
+        if len(ready):
+            yield _trace_rows(group[0], ready["seq"].to_numpy(), totals).assign(late_op=None, at=pd.NaT)
+        if not len(held) and not any(totals.end):
+            state.remove()
+            return
+        state.update((*totals.end, [(int(a), int(s), o, None if pd.isna(v) else int(v)) for a, s, o, v in held.itertuples(index=False)]))
+        if len(held):
+            state.setTimeoutTimestamp(int(held["at"].iloc[0]) + 1)
+
+    # a condition on the time as well stays above the watermark, so heartbeats count for it
+    valid = F.when(F.col(happened).isNotNull(), F.col(op).isin("+I", "-U", "+U", "-D"))
+    timed = changes.withWatermark(happened, delay).filter(valid)
+    # Spark drops rows whose watermarked column is behind; an empty one in its place lets late rows reach the step
+    clock = F.lit(None).cast("timestamp").alias("clock", metadata={"spark.watermarkDelayMs": 0})
+    rows = timed.select(clock, F.col(key).alias("name"), F.unix_millis(happened).alias("at"), F.col(seq).alias("seq"), F.col(op).alias("op"), F.col(value).cast("bigint").alias("score"))
+    return rows.groupBy("name").applyInPandasWithState(step, ORDERED_OUTPUT, ORDERED_STATE, "append", GroupStateTimeout.EventTimeTimeout)

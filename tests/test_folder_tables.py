@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet import session
 from rivulet.functions import csv_fields
 from rivulet.functions.json_codec import decode_counted_messages
+from rivulet.sinks.console import print_rows
 from rivulet.plans import cdc, scores, streams, topics, words
 from tests.util import rows
 
@@ -39,10 +40,17 @@ def test_emit_once_reads_folders_and_repeats_no_window(spark, folders):
 
 
 def test_console_prints_every_row(spark, folders, capfd):
-    n = streams.console_sink_print(spark, folders).count()
+    n = streams.console_sink_print(spark, folders, single_writer=True).count()
     assert n > 60 and len(capfd.readouterr().out.splitlines()) >= n
 
 
+def test_tasks_print_a_line_for_each_row(spark, folders, capsys):
+    # what tasks print goes to the executors' logs, so their function is called here too
+    print_rows([("a", None), (1, "b c")])
+    assert capsys.readouterr().out == "a\tNone\n1\tb c\n"
+    assert streams.console_sink_print(spark, folders).count() > 60
+
+
 def test_json_with_text_after_the_object_is_refused(spark):
     """Made-up damaged messages."""
     bad = ['{"COUNT":1} x}', '{"COUNT":1}{"COUNT":2}', '{"COUNT":1},{"COUNT":2}', "[1]", "{", ""]

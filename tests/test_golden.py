@@ -12,27 +12,18 @@ from tests.util import rows
 SCHEMA = "seq long, op string, name string, score int"
 
 
-def test_score_changelog_trace_and_totals(spark):
-    changes = values(spark, [(1, "+I", "Amund", 31), (2, "+I", "Belis", 5),
-                             (3, "-U", "Amund", 31), (4, "+U", "Amund", -40)], SCHEMA)
+def test_update_that_leaves_the_total_gives_no_trace(spark):
+    # two live rows of one name swap their scores in turn; the sum is the same after each pair
+    changes = values(spark, [(1, "+I", "kiln", 4), (2, "+I", "kiln", 9), (3, "-D", "kiln", 4), (4, "+I", "kiln", None), (5, "-D", "kiln", None)], SCHEMA)
     assert rows(cl.change_trace(changes, "name", "seq", "score")) == [
-        (1, 0, "Amund", "+I", 31), (2, 0, "Belis", "+I", 5),
-        (3, 0, "Amund", "-D", 31), (4, 0, "Amund", "+I", -40)]
-    assert rows(cl.changelog_totals(changes, ["name"], "score", "score")) == [("Amund", -40), ("Belis", 5)]
+        (1, 0, "kiln", "+I", 4), (2, 0, "kiln", "-U", 4), (2, 1, "kiln", "+U", 13), (3, 0, "kiln", "-U", 13), (3, 1, "kiln", "+U", 9)]
 
 
-def test_further_changes(spark):
-    base = [(1, "+I", "Amund", 31), (2, "+I", "Belis", 5), (3, "-U", "Amund", 31),
-            (4, "+U", "Amund", -40)]
-    more = [(5, "-D", "Belis", 5), (6, "+I", "Amund", 1), (7, "+I", "Cy", 3), (8, "+I", "Cy", -3),
-            (9, "+I", "Di", None), (10, "+I", "Di", 4), (11, "-D", "Di", 4),
-            (12, "+I", "Ed", 2), (13, "+I", "Ed", 2), (14, "-D", "Ed", 2)]
-    changes = values(spark, base + more, SCHEMA)
-    assert rows(cl.changelog_totals(changes, ["name"], "score", "score")) == [
-        ("Amund", -39), ("Cy", 0), ("Di", None), ("Ed", 2)]
-    trace = rows(cl.change_trace(changes, "name", "seq", "score"))
-    assert (5, 0, "Belis", "-D", 5) in trace
-    assert (6, 0, "Amund", "-U", -40) in trace and (6, 1, "Amund", "+U", -39) in trace
+def test_null_name_and_null_scores_have_totals(spark):
+    changes = values(spark, [(10, "+I", None, None), (11, "+I", None, 6), (12, "-D", None, 6), (13, "+I", "oast", 0), (14, "+I", "flue", 2), (15, "-D", "flue", 2)], SCHEMA)
+    assert rows(cl.changelog_totals(changes, ["name"], "score", "score")) == [("oast", 0), (None, None)]
+    assert rows(cl.change_trace(changes, "name", "seq", "score"))[-3:] == [
+        (13, 0, "oast", "+I", 0), (14, 0, "flue", "+I", 2), (15, 0, "flue", "-D", 2)]
 
 
 def test_column_edits_and_counts(spark):
@@ -45,8 +36,8 @@ def test_column_edits_and_counts(spark):
 
 
 def test_names_upper(spark):
-    names = values(spark, [("Amund",), ("Belis",), ("Žofie",)], "f0 string")
-    assert rows(names.select(upper_text(F.col("f0")))) == [("AMUND",), ("BELIS",), ("ŽOFIE",)]
+    names = values(spark, [("straße",), ("ĳssel 7",), ("",), (None,)], "f0 string")
+    assert rows(names.select(upper_text(F.col("f0")))) == [("",), ("STRASSE",), ("ĲSSEL 7",), (None,)]
 
 
 def test_ages_lookup(spark):

@@ -9,10 +9,11 @@ from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rivulet.plans import cdc, employees, scores, topics
-from rivulet.sinks import keyed_table
+from rivulet.sinks import jdbc, upsert_log
 from tests.util import rows
 
 
@@ -21,41 +22,49 @@ def path():
     return f"{tempfile.mkdtemp(prefix='rivulet-current-')}/table"
 
 
-# ---------------------------------------------------------------- the keyed table
+# ---------------------------------------------------------------- keyed logs
 
 def test_killed_write_is_invisible_and_can_run_again(spark, path):
     first = spark.createDataFrame([(i, "old") for i in range(20)], "k long, v string")
-    keyed_table.upsert(spark, path, first, ["k"])
-    # what a writer leaves that dies before its commit: data files that no commit names
-    spark.createDataFrame([(1, "half")], "k long, v string").write.parquet(f"{path}/data/killed/bucket=0")
-    assert rows(keyed_table.read_current(spark, path)) == rows(first)
-    again = keyed_table.upsert(spark, path, spark.createDataFrame([(1, "new"), (99, None)], "k long, v string"), ["k"])
-    assert rows(again) == sorted([(i, "old") for i in range(20) if i != 1] + [(1, "new"), (99, None)])
+    upsert_log.upsert(spark, path, first, 0, ["k"])
+    # what a writer leaves that dies before it commits: files in a folder that readers skip
+    spark.createDataFrame([(1, "half")], "k long, v string").write.parquet(f"{path}/batch=1/_temporary/0")
+    current = upsert_log.read_current(spark, path, ["k"], ["v"], F.lit(False))
+    assert rows(current) == rows(first)
+    for _ in range(2):
+        again = upsert_log.upsert(spark, path, spark.createDataFrame([(1, "new"), (99, None)], "k long, v string"), 1, ["k"])
+        assert rows(again) == sorted([(i, "old") for i in range(20) if i != 1] + [(1, "new"), (99, None)])
 
 
 def test_last_row_of_a_key_wins_and_unordered_rows_fail(spark, path):
     twice = spark.createDataFrame([(1, 1, "z"), (1, 2, "a")], "k long, at int, v string")
-    assert rows(keyed_table.upsert(spark, path, twice, ["k"], order=["at"])) == [(1, 2, "a")]
+    assert rows(upsert_log.upsert(spark, path, twice, 0, ["k"], order=["at"])) == [(1, 2, "a")]
     with pytest.raises(PySparkException, match="no order"):
-        keyed_table.upsert(spark, path, twice, ["k"])
+        upsert_log.upsert(spark, path, twice, 1, ["k"])
     with pytest.raises(PySparkException, match="null in key"):
-        keyed_table.upsert(spark, path, spark.createDataFrame([(None, 1, "n")], twice.schema), ["k"])
-    assert rows(keyed_table.read_current(spark, path)) == [(1, 2, "a")]
+        upsert_log.upsert(spark, path, spark.createDataFrame([(None, 1, "n")], twice.schema), 1, ["k"])
+    assert rows(upsert_log.read_current(spark, path, ["k"], ["at", "v"], F.lit(False))) == [(1, 2, "a")]
 
 
-def test_small_write_leaves_other_buckets_alone(spark, path):
-    keyed_table.upsert(spark, path, spark.range(500).select("id", F.lit(0).alias("v")), ["id"])
-    before = {c["bucket"]: c["folder"] for c in keyed_table.newest_commits(spark, path)}
-    keyed_table.upsert(spark, path, spark.range(1).select("id", F.lit(1).alias("v")), ["id"])
-    after = {c["bucket"]: c["folder"] for c in keyed_table.newest_commits(spark, path)}
-    assert sum(before[b] != after[b] for b in before) == 1
+def test_database_upsert_stages_the_last_row_of_a_key(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, table, **_: staged.append((table, rows(writer._df))))
+    twice = spark.createDataFrame([(1, 1, "z"), (1, 2, "a")], "k long, at int, v string")
+    jdbc.upsert_rows(twice, "jdbc:none", "target", ["k"], {}, staged.append, "staging", order=["at"])
+    assert staged[0] == ("staging", [(1, 2, "a")]) and staged[1].startswith("MERGE INTO target")
 
 
-def test_merge_ignores_older_rows_and_repeats(spark, path):
-    schema = "k string, at int, v string"
-    for batch in ([("a", 5, "new"), (None, 1, "n")], [("a", 3, "late")], [("a", 5, "new")], []):
-        keyed_table.merge_latest(spark, path, spark.createDataFrame(batch, schema), ["k"], ["at"])
-    assert rows(keyed_table.read_current(spark, path)) == rows(spark.createDataFrame([("a", 5, "new"), (None, 1, "n")], schema))
+def test_folded_log_reads_the_same_and_goes_on(spark, path):
+    schema = "k string, v int"
+    for i, batch in enumerate([[("a", 1), ("b", 2), (None, 3)], [("a", None), ("c", 4)], [("b", 5)]]):
+        upsert_log.write_batch(spark.createDataFrame(batch, schema), i, path)
+    upsert_log.fold(upsert_log.read_log(spark, path), f"{path}-folded", ["k"])
+    assert upsert_log.read_log(spark, f"{path}-folded").count() == 4  # with the delete of "a"
+    for later in ([], [("a", 7), ("c", None)]):
+        for log in (path, f"{path}-folded"):
+            upsert_log.write_batch(spark.createDataFrame(later, schema), 3, log)
+        full, folded = (rows(upsert_log.read_current(spark, log, ["k"], ["v"], F.col("v").isNull())) for log in (path, f"{path}-folded"))
+        assert full == folded and len(full) == 3
 
 
 # ---------------------------------------------------------------- topics
@@ -83,9 +92,10 @@ def test_compacted_log_holds_the_last_record_of_each_key(spark, sf, path):
             last[r["topic"], r["partition"], r["key"]] = r["offset"]
     got = topics.topic_log_compaction(spark, sf)
     assert {(r["topic"], r["partition"], r["key"]): r["offset"] for r in got.collect()} == last
-    for part in (log.where("offset % 2 = 1"), log.where("offset % 2 = 0"), got):
-        topics.compact_log(spark, path, part)
-    assert rows(keyed_table.read_current(spark, path).select(got.columns)) == rows(got)
+    topics.compact_log(log.where("offset % 2 = 1"), f"{path}-odd")
+    half = upsert_log.read_log(spark, f"{path}-odd").select(got.columns)
+    topics.compact_log(half.unionByName(log.where("offset % 2 = 0")), path)
+    assert rows(upsert_log.read_log(spark, path).select(got.columns)) == rows(got)
 
 
 # ---------------------------------------------------------------- scores

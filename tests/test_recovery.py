@@ -87,7 +87,6 @@ def test_totals_of_sources_that_never_repeat(spark, sf):
 
 def test_repeated_batch_leaves_the_upsert_log_unchanged(spark):
     from rivulet.sinks import upsert_log
-    from rivulet.sinks import keyed_table
     work = tempfile.mkdtemp(prefix="rivulet-repeat-")
     # Made-up keyed records written as two micro-batches; the second is delivered twice.
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
@@ -97,9 +96,6 @@ def test_repeated_batch_leaves_the_upsert_log_unchanged(spark):
     upsert_log.write_batch(second, 1, f"{work}/log")
     current = upsert_log.read_current(spark, f"{work}/log", ["k"], ["v"], F.col("v").isNull())
     assert rows(current) == [("a", 5)]
-    keyed_table.upsert(spark, f"{work}/table", first, ["k"])
-    again = keyed_table.upsert(spark, f"{work}/table", first, ["k"])
-    assert rows(again) == [("a", 1), ("b", 2)]
 
 
 def test_emptied_group_becomes_a_delete(spark):
