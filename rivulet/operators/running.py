@@ -3,7 +3,7 @@
 A window partitioned by a key sorts all of that key's rows in one task; when
 one key holds a third of the data that task dominates the job.  These
 operators cut each key's rows into chunks of the ordering column
-(``floor(order / chunk_span)``), aggregate each chunk, carry the aggregate of
+of about a million rows, aggregate each chunk, carry the aggregate of
 all earlier chunks in through a small table, and finish with a window that
 is bounded by the chunk size.  Results equal those of a single window.
 
@@ -20,7 +20,21 @@ from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
-DEFAULT_CHUNK_SPAN = 1 << 20
+CHUNK_ROWS = 1 << 20
+
+
+def chunk_of(df: DataFrame, order: str, span: int | None = None) -> Column:
+    """The chunk of each row: ``floor(order / span)``.
+
+    Without a ``span`` it follows from the number of rows and their first and
+    last ``order``, so that chunks hold about ``CHUNK_ROWS`` rows whether the values are
+    dense, like a row number, or sparse, like microseconds.  Spark works that
+    out from the one column while the query runs.
+    """
+    if span is None:
+        value = F.col(order).cast("double")
+        span = df.select(F.greatest(F.lit(1.0), (F.max(value) - F.min(value) + 1) * CHUNK_ROWS / F.greatest(F.count(value), F.lit(1)))).scalar()
+    return F.floor(F.col(order) / span)
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -41,7 +55,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
                        aggregates: Mapping[str, tuple],
                        inclusive: bool = True,
-                       chunk_span: int = DEFAULT_CHUNK_SPAN,
+                       chunk_span: int | None = None,
                        drop_copies: bool = False,
                        following: bool = False,
                        chunk: Column | None = None) -> DataFrame:
@@ -56,8 +70,8 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: str | Sequence
     total order within a key; rows without such neighbours get null for an
     exclusive aggregate.  All entries share one shuffle.
 
-    Chunks are ``floor(order / chunk_span)`` for a single numeric order, or
-    the ``chunk`` expression, which must not decrease along ``order``.
+    Chunks are those of ``chunk_of`` for a single numeric order, or the
+    ``chunk`` expression, which must not decrease along ``order``.
 
     With ``drop_copies`` identical rows are removed first, inside the same
     shuffle (by key and chunk) that the final window needs.
@@ -70,7 +84,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: str | Sequence
         specs[name] = (kind, expr, after, incl)
     orders = [order] if isinstance(order, str) else list(order)
     if chunk is None:
-        chunk = F.floor(F.col(orders[0]) / F.lit(chunk_span))
+        chunk = chunk_of(df, orders[0], chunk_span)
     staged = df.withColumn("_chunk", chunk)
     if drop_copies:
         staged = staged.repartition(*keys, "_chunk").distinct()
@@ -102,27 +116,22 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: str | Sequence
 
 
 def next_row(df: DataFrame, order: str, columns: Sequence[str], prefix: str = "next_",
-             chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+             previous: str | None = None, chunk_span: int | None = None) -> DataFrame:
     """Add the ``columns`` of the row that follows each row in global ``order``.
 
-    ``order`` must be numeric and unique.  Rows are split into chunks of the
-    ordering column; inside a chunk the successor comes from ``lead``, and
-    the last row of a chunk takes the first row of the next non-empty chunk
-    from a table with one row per chunk.
+    With ``previous``, a second prefix, those of the row before it are added
+    too, in the same pass.  ``order`` must be numeric and unique.  Rows are
+    split into chunks of the ordering column; the neighbours of a chunk's
+    first and last row come from a table with one row per chunk.
     """
-    chunk = F.floor(F.col(order) / F.lit(chunk_span))
-    staged = df.withColumn("_chunk", chunk)
     fields = [order, *[c for c in columns if c != order]]
-    heads = (staged.groupBy("_chunk")
-                   .agg(F.min(F.struct(*[F.col(c) for c in fields])).alias("_head")))
-    following = heads.select(
-        "_chunk",
-        F.lead("_head").over(Window.orderBy("_chunk")).alias("_next_head"))
-    joined = staged.join(following, "_chunk", "left")
+    staged = df.withColumn("_chunk", chunk_of(df, order, chunk_span))
+    row = F.struct(*fields)
+    by_chunk = Window.orderBy("_chunk")
+    ends = staged.groupBy("_chunk").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    around = ends.select("_chunk", F.lead("_first").over(by_chunk).alias("_after"), F.lag("_last").over(by_chunk).alias("_before"))
     within = Window.partitionBy("_chunk").orderBy(order)
-    out = joined.withColumn("_is_last", F.lead(F.col(order)).over(within).isNull())
-    for c in fields:
-        out = out.withColumn(
-            f"{prefix}{c}",
-            F.when(F.col("_is_last"), F.col(f"_next_head.{c}")).otherwise(F.lead(c).over(within)))
-    return out.drop("_chunk", "_next_head", "_is_last")
+    out = staged.join(around, "_chunk", "left").select(
+        *df.columns, F.coalesce(F.lead(row).over(within), "_after").alias("_after"), F.coalesce(F.lag(row).over(within), "_before").alias("_before"))
+    sides = [("_after", prefix), *([("_before", previous)] if previous else [])]
+    return out.select(*df.columns, *[F.col(side)[c].alias(f"{name}{c}") for side, name in sides for c in fields])

@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import is_valid_op, weight
-from rivulet.operators.running import DEFAULT_CHUNK_SPAN, next_row
+from rivulet.operators.running import chunk_of, next_row
 
 STATUSES = ("repeat", "bad_op", "absent", "orphan_update")
 
 
 def _mark_absent(valid: DataFrame, row_cols: Sequence[str], seq: str,
-                 chunk_span: int) -> DataFrame:
+                 chunk_span: int | None) -> DataFrame:
     """Add ``_absent`` to weighted changes (``_w``), in one shuffle.
 
     Per row value and chunk of ``seq``: local prefix sums and the smallest
@@ -40,7 +40,7 @@ def _mark_absent(valid: DataFrame, row_cols: Sequence[str], seq: str,
     reached in them come from a small table.  The running sum before a
     change and the lowest level reached before it follow by addition.
     """
-    chunked = valid.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk_span)))
+    chunked = valid.withColumn("_chunk", chunk_of(valid, seq, chunk_span))
     in_chunk = Window.partitionBy(*row_cols, "_chunk").orderBy(seq)
     local = (chunked
              .withColumn("_ls", F.sum("_w").over(
@@ -66,7 +66,7 @@ def _mark_absent(valid: DataFrame, row_cols: Sequence[str], seq: str,
 
 def validate_changes(df: DataFrame, keys: Sequence[str], values: Sequence[str],
                      seq: str = "seq", op: str = "op",
-                     chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                     chunk_span: int | None = None) -> DataFrame:
     """Rows of ``df`` that fail a check, with all their columns and ``status``."""
     cols = df.columns
     copies = Window.partitionBy(seq).orderBy(*[F.col(c) for c in cols if c != seq])

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rivulet.functions.json_codec import to_json_keep_nulls
 from rivulet.operators.keyed import apply_upserts, latest_per_key
-from rivulet.operators.running import DEFAULT_CHUNK_SPAN, running_aggregates
+from rivulet.operators.running import chunk_of, running_aggregates
 from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
 from rivulet.sources.tables import read_table
@@ -312,7 +312,7 @@ def cdc_article_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = DEFAUL
 
 def version_history(changelog: DataFrame, key: str = "id",
                     columns: Sequence[str] = ARTICLE_COLUMNS,
-                    chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                    chunk_span: int | None = None) -> DataFrame:
     """One row per version of each key: its image, where it starts and ends.
 
     ``+I``/``+U`` rows start versions (numbered from 1 per key); a version
@@ -324,7 +324,7 @@ def version_history(changelog: DataFrame, key: str = "id",
     starts = F.col("op").isin("+I", "+U")
     ending = F.when(F.col("op").isin("-U", "-D"),
                     F.struct("file", "pos", "row", "ord", (F.col("op") == "-D").alias("deleted")))
-    chunk = F.struct(F.col("file"), F.floor(F.col("pos") / F.lit(chunk_span)).alias("c"))
+    chunk = F.struct(F.col("file"), chunk_of(changelog, "pos", chunk_span).alias("c"))
     ended = running_aggregates(
         changelog, [key], POSITION,
         {"_version": ("sum", F.when(starts, 1).otherwise(0), "preceding", True),

@@ -218,9 +218,7 @@ IMAGE = [("name", "string"), ("score", "int")]
 def changelog_envelopes(changes: DataFrame) -> DataFrame:
     """Encode valid changes as CDC envelopes, pairing each ``-U`` with the
     ``+U`` of the same name at the next change into one ``u`` envelope."""
-    both = next_row(changes, "seq", ["op", "name", "score", "emitted_at"], prefix="_n_")
-    flipped = both.withColumn("_neg", -F.col("seq"))
-    both = next_row(flipped, "_neg", ["op", "name"], prefix="_p_").drop("_neg", "_p__neg")
+    both = next_row(changes, "seq", ["op", "name", "score"], prefix="_n_", previous="_p_")
     starts_pair = ((F.col("op") == "-U") & (F.col("_n_op") == "+U")
                    & F.col("_n_name").eqNullSafe(F.col("name")))
     ends_pair = ((F.col("op") == "+U") & (F.col("_p_op") == "-U")

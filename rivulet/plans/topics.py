@@ -115,22 +115,24 @@ def stream_upsert_totals(spark: SparkSession, stream: DataFrame, sink_path: str,
     Two queries share the source: one keeps the totals per (SOURCE, TOPIC)
     in update mode and appends each micro-batch's changed keys to a keyed
     upsert log; the other writes rejected records with their reason to a
-    quarantine folder.  Both resume from their checkpoints.  Repeated
-    deliveries are removed before decoding, so the decoding runs after the
-    shuffle by record identity, on all of its partitions.  Every record
-    identity then stays in the state; with ``may_repeat=False``, for a source
-    that delivers each record once, none does.
+    quarantine folder.  Both resume from their checkpoints.
+
+    Repeated deliveries are removed after decoding, so short typed fields are
+    shuffled instead of message text, and each query remembers only the
+    records that it keeps: every identity is in one state or the other.  With
+    ``may_repeat=False``, for a source that delivers each record once, none is.
     """
-    records = with_topic_name(stream).select(*IDENTITY, "value")
-    if may_repeat:
-        records = drop_copies(records, IDENTITY)
-    decoded = decode_messages(records)
+    decoded = decode_messages(with_topic_name(stream).select(*IDENTITY, "value"))
+
+    def once(records: DataFrame) -> DataFrame:
+        return drop_copies(records, IDENTITY) if may_repeat else records
+
     accepted = decoded.filter(F.col("error").isNull()).select(*IDENTITY, "SOURCE", "TOPIC", "COUNT")
-    totals = upsert_records(running_totals(accepted), count_type)
+    totals = upsert_records(running_totals(once(accepted)), count_type)
     upsert_log.init_log(spark, sink_path, totals.schema)
     run_available(for_each_batch(totals, upsert_log.batch_writer(sink_path)),
                   f"{checkpoint}/totals")
-    rejected = decoded.filter(F.col("error").isNotNull()).select(*IDENTITY, "error")
+    rejected = once(decoded.filter(F.col("error").isNotNull()).select(*IDENTITY, "error"))
     run_available(rejected.writeStream.format("parquet").option("path", quarantine_path)
                   .outputMode("append"), f"{checkpoint}/quarantine")
 
@@ -146,8 +148,7 @@ def topic_upsert_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the topic from its first record, keep keyed running totals and
     publish them as upserts; returns the upsert table read back."""
     work = scratch_dir(spark, "topic-totals")
-    schema = read_table(spark, base_dir, TABLE).schema
-    stream = file_stream(spark, base_dir, schema, table=TABLE)
+    stream = table_stream(spark, base_dir, TABLE, batches=1)
     stream_upsert_totals(spark, stream, f"{work}/upserts", f"{work}/quarantine",
                          f"{work}/checkpoint")
     return read_upsert_totals(spark, f"{work}/upserts")

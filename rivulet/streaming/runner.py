@@ -34,15 +34,16 @@ def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int =
 def table_stream(spark: SparkSession, base_dir: str, table: str, batches: int = 4) -> DataFrame:
     """Stream a stored table in about ``batches`` micro-batches.
 
-    A table of fewer files than that is first written as several.
+    A table of fewer files than that, or of a single one, is first written as
+    several for each micro-batch, since a stream reads a small file in one task.
     """
     stored = spark.read.parquet(table_path(base_dir, table))
     files = len(stored.inputFiles())
-    if files >= batches:
+    if files >= max(batches, 2):
         return file_stream(spark, base_dir, stored.schema, math.ceil(files / batches), table=table)
-    parts = scratch_dir(spark, f"{table}-parts")
-    stored.repartition(batches).write.parquet(parts)
-    return file_stream(spark, parts, stored.schema)
+    parts, tasks = scratch_dir(spark, f"{table}-parts"), min(8, spark.sparkContext.defaultParallelism)
+    stored.repartition(batches * tasks).write.parquet(parts)
+    return file_stream(spark, parts, stored.schema, tasks)
 
 
 def run_one_batch(writer: DataStreamWriter, checkpoint: str) -> None:
