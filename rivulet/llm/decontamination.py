@@ -11,6 +11,7 @@ looked for word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from .words import WordTable, in_groups, in_slices
 WINDOW = 8  # template words
 LITERAL = 5  # of them at least so many that are no placeholder
 NUMBER = regex.compile(r"[$€£]?[+-]?\p{N}+(?:[.,:/]\p{N}+)*%?")
+AROUND = regex.compile(r"^[^\p{L}\p{N}$€£+-]+|[^\p{L}\p{N}%]+$")  # punctuation before and behind a word
+_BEFORE, _BEHIND = ("".join(chr(c) for c in range(128) if not chr(c).isalnum() and chr(c) not in kept) for kept in ("$+-", "%"))  # the same for ASCII
 UNITS = frozenset("""mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg lb lbs pound pounds ounce ounces ton tons ml l liter
 liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years
 percent degrees dollar dollars euro euros cent cents mph kmh w kw v hz""".split())
@@ -33,11 +36,22 @@ _NUMBER, _UNIT, _NAME, _STOP, _WORD = 1, 2, 4, 8, 16
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
+@lru_cache(maxsize=1)
+def _all_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.full(n, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse; those for the usual number of words are kept."""
+    power, inverse = _all_powers(1 << max(18, n.bit_length()))
+    return power[:n], inverse[:n]
+
+
 def _run_hashes(word: np.ndarray, text: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length: the first words (by index) of all runs of so many words within one text, and the runs' hashes."""
     if not lengths:
         return
-    power, inverse = (np.cumprod(np.full(len(word), b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    power, inverse = _powers(len(word))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(word * power)))
     for length in lengths:
         n = max(len(word) - length + 1, 0)
@@ -51,26 +65,28 @@ class Templates:
     def __init__(self) -> None:
         self.words = WordTable(self._rows)
         self.placeholders = mix(np.arange(101, 104, dtype=np.uint64))
-        self.factors = mix(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
 
     @staticmethod
     def _rows(words: list[str]) -> np.ndarray:
         """For each word: its hash in lower case without punctuation around it, and what it can be."""
         out = np.zeros((len(words), 2), np.uint64)
         for i, word in enumerate(words):
-            core = regex.sub(r"^[^\p{L}\p{N}$€£+-]+|[^\p{L}\p{N}%]+$", "", word)
-            kind = (_WORD if core else 0) | (_STOP if word[-1] in ".!?:" else 0)
-            if NUMBER.fullmatch(core):
+            core = word.lstrip(_BEFORE).rstrip(_BEHIND) if word.isascii() else AROUND.sub("", word)
+            kind, lower = (_WORD if core else 0) | (_STOP if word[-1] in ".!?:" else 0), (core or word).lower()
+            if not core.isalpha() and NUMBER.fullmatch(core):
                 kind |= _NUMBER
-            elif core.lower() in UNITS:
+            elif lower in UNITS:
                 kind |= _UNIT
             elif core[:1].isupper():
                 kind |= _NAME
-            out[i] = xxhash.xxh3_64_intdigest((core or word).lower().encode("utf-8", "surrogatepass")), kind
+            out[i] = xxhash.xxh3_64_intdigest(lower.encode("utf-8", "surrogatepass")), kind
         return out
 
     def windows(self, texts: list[str | None], lengths: Sequence[int] | None = None) -> Iterator[tuple]:
-        """For some texts at a time: 0, each window's first word (by index) and hash, then text (by number), position, slot type and hash of each word.
+        """For some texts at a time: 0, each window's first word (by index) and hash, and a function that tells about the words.
+
+        That function gives text (by number), position, slot type and hash of
+        each word.  It is called for windows that matter, which are few.
 
         Windows with too few literal words are left out.  Runs of words as they
         stand follow in the same form, with their length in place of 0 and no
@@ -81,41 +97,43 @@ class Templates:
         for group in in_groups(texts):
             split = [t.split() if t else [] for t in group]
             word, kind = self.words.take([w for ws in split for w in ws]).T
-            text = np.repeat(np.arange(done, done + len(group)), [len(ws) for ws in split])
+            every_word, every_text = word, np.repeat(np.arange(done, done + len(group)), [len(ws) for ws in split])  # signs between numbers tell one sum from another
             done += len(group)
-            every_word, every_text = word, text  # signs between numbers tell one sum from another
             real = (kind & np.uint64(_WORD)) > 0  # punctuation on its own is skipped
-            word, kind, text = word[real], kind[real], text[real]
-            n = max(len(word) - WINDOW + 1, 0)
+            word, kind, text = (every_word, kind, every_text) if real.all() else (word[real], kind[real], every_text[real])
             if not len(word):
                 continue
             first = np.concatenate(([True], text[1:] != text[:-1]))
-            opens = first | np.concatenate(([False], (kind[:-1] & np.uint64(_STOP)) > 0))  # a capital at a sentence's start is no name
-            number = (kind & np.uint64(_NUMBER)) > 0
-            unit = ((kind & np.uint64(_UNIT)) > 0) & ~first & np.concatenate(([False], number[:-1]))
-            name = ((kind & np.uint64(_NAME)) > 0) & ~opens
-            slot = number * 1 + unit * 2 + name * 3
-            template = np.where(slot > 0, self.placeholders[slot - 1], word)
-            h, slots_before = np.zeros(n, np.uint64), np.concatenate(([0], np.cumsum(slot > 0)))
-            for k in range(WINDOW):
-                h += template[k:k + n] * self.factors[k]
-            good = (slots_before[WINDOW:] - slots_before[:n] <= WINDOW - LITERAL) & (text[:n] == text[WINDOW - 1:])
-            place = np.arange(len(word))
-            place -= np.maximum.accumulate(np.where(first, place, 0))
-            at = np.flatnonzero(good)
-            yield 0, at, mix(h[at]) | np.uint64(1), text, place, slot, word
-            begin = np.searchsorted(every_text, every_text)
-            place, slot = np.arange(len(every_text)) - begin, np.zeros(len(every_text), np.int64)
+            special = np.flatnonzero(kind & np.uint64(_NUMBER | _UNIT | _NAME))  # most words are none of these
+            before = special - 1  # what counts for the first word of all is ``first``
+            begins, kinds = first[special], kind[special]
+            opens = begins | ((kind[before] & np.uint64(_STOP)) > 0)  # a capital at a sentence's start is no name
+            number = (kinds & np.uint64(_NUMBER)) > 0
+            unit = ((kinds & np.uint64(_UNIT)) > 0) & ~begins & ((kind[before] & np.uint64(_NUMBER)) > 0)
+            found = number * 1 + unit * 2 + (((kinds & np.uint64(_NAME)) > 0) & ~opens) * 3
+            slot, template = np.zeros(len(word), np.int8), word.copy()
+            slot[special] = found
+            template[special[found > 0]] = self.placeholders[found[found > 0] - 1]
+            slots_before = np.concatenate(([0], np.cumsum(slot > 0)))
+            for _, at, h in _run_hashes(template, text, [WINDOW]):
+                good = slots_before[at + WINDOW] - slots_before[at] <= WINDOW - LITERAL
+                at, h = at[good], h[good]
+            yield 0, at, h, partial(self._about, text, slot, word)
+            about = partial(self._about, every_text, np.zeros(len(every_text), np.int8), every_word)
             if lengths is None:
                 bare = np.setdiff1d(text, text[at])
                 size = np.bincount(every_text)[bare]
                 for length in np.unique(size).tolist():
                     those = np.isin(every_text, bare[size == length])
                     for _, at, h in _run_hashes(every_word[those], every_text[those], [length]):
-                        yield length, np.flatnonzero(those)[at], h, every_text, place, slot, every_word
+                        yield length, np.flatnonzero(those)[at], h, about
             else:
                 for length, at, h in _run_hashes(every_word, every_text, lengths):
-                    yield length, at, h, every_text, place, slot, every_word
+                    yield length, at, h, about
+
+    @staticmethod
+    def _about(text: np.ndarray, slot: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        return text, np.arange(len(text)) - np.searchsorted(text, text), slot, word
 
 
 def _matches(texts: DataFrame, wanted: np.ndarray | None, lengths: Sequence[int] | None = None) -> DataFrame:
@@ -131,10 +149,13 @@ def _matches(texts: DataFrame, wanted: np.ndarray | None, lengths: Sequence[int]
         bits = None if shared.value is None else np.unpackbits(shared.value).astype(bool)
         for batch in in_slices(batches):
             row, h, position, filled, run = [], [], [], [], []
-            for length, at, hashes, text, place, slot, word in templates.windows(batch.column("text").to_pylist(), lengths):
+            for length, at, hashes, about in templates.windows(batch.column("text").to_pylist(), lengths):
                 if bits is not None:
                     hit = bits[slots(hashes >> np.uint64(20))]
                     at, hashes = at[hit], hashes[hit]
+                if not len(at):
+                    continue
+                text, place, slot, word = about()
                 row.append(text[at])
                 h.append(hashes.view(np.int64))
                 position.append(place[at])

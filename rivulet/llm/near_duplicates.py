@@ -10,8 +10,8 @@ groups without comparing all pairs:
   within a short prefix of that order, so only prefixes are joined.
 * The prefix is longer by one shingle for every fifty of a set, and as many
   more must be shared: long texts often have a few shingles in common.
-* Pairs of very different length, whose first common shingle stands too far
-  back (positional filter), or whose sets are spread too differently over
+* Pairs of very different length, whose common shingles stand too far back
+  (positional filter, inside the join), or whose sets are spread too differently over
   hash ranges (suffix filter) cannot overlap enough and are dropped.
 * The rest are verified on the whole sets, once per pair.
 
@@ -99,10 +99,23 @@ def _enough(percent: int, common: Column, n_a: Column, n_b: Column) -> Column:
     return common * (100 + percent) >= (n_a + n_b) * percent
 
 
+def _may_overlap(percent: int) -> Column:
+    """Whether two sets can overlap enough, judged by one prefix shingle that they share.
+
+    Sets that do share at least ``_shared`` shingles of their prefixes.  Before
+    the first so many of these there is less than that in common, and behind
+    each no more than the rest of the shorter remainder.  So a pair that
+    overlaps enough passes at all of them, and most others nowhere.
+    """
+    earlier = F.floor(F.least("n_a", "n_b") / 50)
+    rest = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
+    return _enough(percent, earlier + rest, F.col("n_a"), F.col("n_b"))
+
+
 def _candidates(pairs: DataFrame, spread: DataFrame, tested: DataFrame | None, percent: int) -> DataFrame:
     """Pairs (a, b, with a common prefix shingle at pos_a and pos_b) that the filters leave, once each."""
     flip = F.col("a") > F.col("b")
-    pairs = (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    pairs = (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).where(_may_overlap(percent))
                   .select(*[F.when(flip, F.col(y)).otherwise(F.col(x)).alias(z) for x, y, z in
                             (("a", "b", "a"), ("b", "a", "b"), ("n_a", "n_b", "n_a"), ("n_b", "n_a", "n_b"),
                              ("pos_a", "pos_b", "pos_a"), ("pos_b", "pos_a", "pos_b"))])

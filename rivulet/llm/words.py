@@ -31,7 +31,7 @@ class _Numbers(dict):
 class WordTable:
     """A numpy row for each word, computed by ``rows_of(words)`` when first met."""
 
-    def __init__(self, rows_of: Callable[[list[Word]], np.ndarray], limit: int = 400_000) -> None:
+    def __init__(self, rows_of: Callable[[list[Word]], np.ndarray], limit: int = 150_000) -> None:
         self.rows_of, self.limit = rows_of, limit
         self.numbers, self.rows = _Numbers(), None
 

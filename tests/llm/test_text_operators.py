@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rivulet.llm import repeats
+from rivulet.llm import line_dedup, near_duplicates, repeats
 from rivulet.llm.byte_bpe import GPT2_PATTERN, decode_ids, encode_texts, piece_encoder, read_ranks, token_bytes
 from rivulet.llm.components import connected
 from rivulet.llm.decontamination import find_leaks
@@ -70,6 +70,27 @@ def test_near_duplicate_groups(spark, texts, width, percent):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_large_group_of_near_copies(spark, monkeypatch):
+    """The join on prefix shingles hardly grows faster than the number of copies, and no link is lost."""
+    rng = random.Random(6)
+    base, edited = words(rng, 300, 5000).split(), []
+    for _ in range(240):
+        w = list(base)
+        for k in rng.sample(range(300), rng.randrange(2, 13)):
+            w[k] = f"new{rng.randrange(10**6)}"
+        edited.append(" ".join(w))
+    joined = []
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest, check=near_duplicates._verified: joined.append(pairs.count()) or check(pairs, *rest))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(table(spark, edited), 4, 85).collect()}
+    sets, group = [shingles(t, 4) for t in edited], list(range(len(edited)))
+    for a, b in itertools.combinations(range(len(edited)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert got == dict(enumerate(group)) and len(set(group)) < 240
+    assert sum(joined) < 240 * 239 / 8
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (60, 61), (61, 60), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected(links).collect()} == {(i, 0) for i in range(41)} | {(60, 60), (61, 60)}
@@ -242,6 +263,18 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert got == ["first line\nsecond line"] * 20 + ["first line \n\nsecond line \n"] * 5 + [f"own {i}" for i in range(9)]
 
 
+@pytest.mark.parametrize("copied", [False, True])
+def test_edited_copies_keep_the_lines_that_they_share(spark, monkeypatch, copied):
+    if not copied:  # as if the lists were too long to copy to every task
+        monkeypatch.setattr(line_dedup, "MAX_BROADCAST_BYTES", 0)
+    shared = [f"a shared paragraph, number {k}" for k in range(6)]
+    edited = ["\n".join([*shared[:i % 6], f"edited {i}", *shared[i % 6 + 1:]]) for i in range(30)]
+    pages = ["\n".join(["menu", *[f"own text {i} {k}" for k in range(3)]]) for i in range(30)]
+    rows = spark.createDataFrame([(i, t, "h") for i, t in enumerate([*edited, *pages, None, ""])], "n long, text string, host string")
+    got = [r["text"] for r in drop_boilerplate_lines(rows, "host", most=0.5).orderBy("n").collect()]
+    assert got == [*edited, *[p.removeprefix("menu\n") for p in pages], None, ""]
+
+
 def test_boilerplate_of_small_hosts(spark):
     pages = [("small", f"Menu\nown {i}") for i in range(3)] + [("middle", f"Menu\nown {i}" if i < 4 else f"own {i}\nRare" if i < 7 else f"own {i}") for i in range(15)]
     df = spark.createDataFrame([(i, h, t) for i, (h, t) in enumerate(pages)], "id long, host string, text string")
