@@ -30,8 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take out the lines that many documents of one source share; no document is left out."""
-    cleaned = drop_boilerplate_lines(docs, "source")
+    """Take out the lines that many documents of one source share; no document is left out.
+
+    Documents that consist mostly of such lines are edited copies of each
+    other; they stay whole for the next stage, which keeps one of them.
+    """
+    cleaned = drop_boilerplate_lines(docs, "source", most=0.5)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
