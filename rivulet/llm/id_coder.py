@@ -1,15 +1,15 @@
 """A compressed form of token ids: context mixing and range coding.
 
-Ids are cut into blocks of ``BLOCK``, each coded from a fresh start and with a
-checksum, so that a damaged block costs no other.  All blocks at hand advance
-together, one id at a time, as numpy columns.
-
-Each id is first compared with three predictions: what followed the last two
-ids before (order 2), what followed the last id (order 1), and the last id
-itself (order 0).  The coded symbol says which of them is right, or else how
-many bits the id has; the bits then follow.  The symbol's probabilities are a
-mixture of three adaptive distributions, given no, one and two earlier
-symbols; each weighs as much as it has lately given to the right symbol.
+Ids are cut into blocks, each coded from a fresh start and with a checksum, so
+that a damaged block costs no other.  A block is dealt to many lanes, which
+advance together, one id at a time, as numpy columns; all learn from and add
+to one model.
+
+An id is compared with the one that last followed the same two ids (order 2),
+then with the one that last followed the same single id (order 1).  The chance that
+such a prediction is right mixes what both orders know: it adapts for each
+pair of how often either has lately been right.  An id that none of them
+predicts is coded by how often it has come so far (order 0).
 """
 
 from __future__ import annotations
@@ -19,164 +19,180 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096  # ids
-LANES = 2048  # blocks coded side by side, to bound memory
-SYMBOLS = 16  # 0 to 2: right prediction of order 2, 1, 0; from 3: ids of up to 4, 5, ... 16 bits
-TOTAL = 1 << 15  # of a cumulative distribution
-RATE = 5
-SLOTS = 4096  # remembered successors for each order
+BLOCK = 1 << 22  # ids
+LANES = 8192
+SLOTS = 1 << 18  # contexts remembered for each order
+SURE = 8  # right predictions in a row that are told apart
+BITS, SPREAD = 16, 22  # of an id, and of the scale of its frequency
 _HEADER = struct.Struct("<4sIII")  # mark, ids, checksum of the ids, 16-bit words of code
-MARK = b"IDS1"
-_TARGET = np.array([[i if i <= s else TOTAL - SYMBOLS + i for i in range(SYMBOLS + 1)] for s in range(SYMBOLS)], np.int32)
+MARK = b"IDS2"
 
 
 class DamagedBlock(ValueError):
     """A block's ids don't match its checksum, or its frame is broken."""
 
 
-class _Model:
-    """What is known of each block so far; coder and decoder keep it alike."""
+class _Coder:
+    """Range coders of many lanes: each keeps a span and narrows it to the part that stands for what is coded."""
 
     def __init__(self, lanes: int) -> None:
-        n = self.n = lanes
-        self.lane = np.arange(n)
-        flat = np.linspace(0, TOTAL, SYMBOLS + 1).astype(np.int32)
-        self.tables = [np.tile(flat, (n * SYMBOLS**k, 1)) for k in range(3)]
-        self.weights = np.full((3, n), TOTAL // SYMBOLS, np.int64)
-        self.follow = [np.zeros(n * SLOTS, np.int64) for _ in range(2)]
-        self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.symbol, self.earlier = np.zeros(n, np.int64), np.zeros(n, np.int64)
-
-    def look(self) -> np.ndarray:
-        """The mixed cumulative distribution of the next symbol, a row for each block."""
-        self.slots = [self.lane * SLOTS + (self.last * 40503 >> 4) % SLOTS, self.lane * SLOTS + (self.last * 40503 + self.before * 30011 >> 4) % SLOTS]
-        self.guess = [self.follow[1][self.slots[1]], self.follow[0][self.slots[0]], self.last]
-        self.rows = [self.lane, self.lane * SYMBOLS + self.symbol, (self.lane * SYMBOLS + self.earlier) * SYMBOLS + self.symbol]
-        self.seen = [table.take(rows, axis=0) for table, rows in zip(self.tables, self.rows, strict=True)]
-        share = (self.weights << 12) // self.weights.sum(axis=0)
-        share[0] = 4096 - share[1] - share[2]
-        share = share.astype(np.int32)[:, :, None]
-        return (self.seen[0] * share[0] + self.seen[1] * share[1] + self.seen[2] * share[2]) >> 12
-
-    def learn(self, symbol: np.ndarray, ids: np.ndarray) -> None:
-        at = self.lane * (SYMBOLS + 1) + symbol
-        target = _TARGET.take(symbol, axis=0)
-        for k in range(3):
-            seen = self.seen[k]
-            given = seen.ravel()[at + 1] - seen.ravel()[at]
-            self.weights[k] += ((given - self.weights[k]) >> 4) + 1
-            self.tables[k][self.rows[k]] = seen + ((target - seen) >> RATE)
-        for follow, slots in zip(self.follow, self.slots, strict=True):
-            follow[slots] = ids
-        self.before, self.last = self.last, ids
-        self.earlier, self.symbol = self.symbol, symbol
-
-
-_BITS = np.array([max(4, x.bit_length()) for x in range(1 << 16)], np.int64)
-
-
-def _rest(symbol: np.ndarray) -> np.ndarray:
-    """How many bits follow a symbol: none after a right prediction; the leading 1 of a longer id goes without saying."""
-    return np.where(symbol < 3, 0, np.where(symbol == 3, 4, symbol))
+        self.value, self.span = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 48, np.uint64)
+
+    def narrow(self, lanes: np.ndarray, start: np.ndarray, width: np.ndarray, bits: int) -> None:
+        """Narrow the spans of some lanes to ``width`` parts of 2**bits, from part ``start`` on."""
+        unit = self.span[lanes] >> np.uint64(bits)
+        self._move(lanes, unit * start.astype(np.uint64))
+        self.span[lanes] = span = unit * width.astype(np.uint64)
+        while len(lanes := lanes[span < 1 << 32]):
+            self._shift(lanes)
+            self.span[lanes] = span = self.span[lanes] << np.uint64(16)
+
+
+class _Writer(_Coder):
+    def __init__(self, lanes: int, steps: int) -> None:
+        super().__init__(lanes)
+        self.words, self.size = np.zeros((lanes, 2 * steps + 8), np.uint32), np.zeros(lanes, np.int64)
+
+    def _move(self, lanes: np.ndarray, by: np.ndarray) -> None:
+        self.value[lanes] += by
+
+    def _shift(self, lanes: np.ndarray) -> None:
+        value, size = self.value[lanes], self.size[lanes]
+        self.words[lanes, size] = value >> np.uint64(32)  # may exceed 16 bits by a carry
+        self.size[lanes] = size + 1
+        self.value[lanes] = (value & np.uint64(0xFFFFFFFF)) << np.uint64(16)
+
+    def finish(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many words each lane has, and the words of all, lane by lane."""
+        for _ in range(3):
+            self._shift(np.arange(len(self.value)))
+        for k in range(int(self.size.max()) - 1, 0, -1):  # carries go to the word before
+            self.words[:, k - 1] += self.words[:, k] >> 16
+        return self.size, self.words[np.arange(self.words.shape[1]) < self.size[:, None]].astype("<u2")
+
+
+class _Reader(_Coder):
+    def __init__(self, size: np.ndarray, words: np.ndarray) -> None:
+        super().__init__(len(size))
+        self.words, self.at = np.append(words, np.zeros(8, words.dtype)).astype(np.uint64), np.cumsum(size) - size
+        for _ in range(3):
+            self._shift(np.arange(len(size)))
+
+    def share(self, lanes: np.ndarray, bits: int) -> np.ndarray:
+        """The part of 2**bits that each lane's code lies in."""
+        return np.minimum(self.value[lanes] // (self.span[lanes] >> np.uint64(bits)), (1 << bits) - 1).astype(np.int64)
+
+    def _move(self, lanes: np.ndarray, by: np.ndarray) -> None:
+        self.value[lanes] -= by
+
+    def _shift(self, lanes: np.ndarray) -> None:
+        at = self.at[lanes]
+        self.value[lanes] = self.value[lanes] << np.uint64(16) | self.words[np.minimum(at, len(self.words) - 1)]
+        self.at[lanes] = at + 1
+
+
+class _Followers:
+    """The id that last followed each context, and how often in a row it has been right."""
+
+    def __init__(self) -> None:
+        self.ids, self.runs = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
+
+    def learn(self, context: np.ndarray, ids: np.ndarray) -> None:
+        self.runs[context] = np.where(self.ids[context] == ids, np.minimum(self.runs[context] + 1, SURE - 1), 0)
+        self.ids[context] = ids
+
+
+class _Frequencies:
+    """How often ids came that nothing predicted; brought up to date ever less often."""
+
+    def __init__(self) -> None:
+        self.counts, self.added, self.due = np.zeros(1 << BITS, np.int64), 0, 0
+        self.renew()
+
+    def renew(self) -> None:
+        every = np.ones(1 << BITS, np.int64)  # each id stays possible
+        every += self.counts * ((1 << SPREAD) - (2 << BITS)) // max(1, self.added)
+        self.ends = np.concatenate(([0], np.cumsum(every)))
+        self.due = self.added + self.added // 8
+
+    def add(self, ids: np.ndarray) -> None:
+        self.counts += np.bincount(ids, minlength=1 << BITS)
+        self.added += len(ids)
+        if self.added > self.due:
+            self.renew()
+
+
+def _run(coder: _Writer | _Reader, lanes: int, steps: int, ids: np.ndarray | None = None) -> np.ndarray:
+    """Code ``ids`` (a row for each step), or read them where there are none; returns them."""
+    every, orders, frequencies = np.arange(lanes), (_Followers(), _Followers()), _Frequencies()
+    asked, right = np.full((2, SURE * SURE), 4), np.full((2, SURE * SURE), 2)
+    last = before = np.zeros(lanes, np.int64)
+    out = np.zeros((steps, lanes), np.int32)
+    for step in range(steps):
+        contexts = [(last * 0x9E3779B1 + before * 0x85EBCA77 >> 12) % SLOTS, (last * 0x9E3779B1 >> 12) % SLOTS]
+        sure = orders[0].runs[contexts[0]] * SURE + orders[1].runs[contexts[1]]
+        left = every
+        for k, (order, context) in enumerate(zip(orders, contexts, strict=True)):
+            value, known = order.ids[context[left]], sure[left]
+            chance = np.clip((right[k] << BITS) // asked[k], 64, (1 << BITS) - 64)[known]
+            yes = coder.share(left, BITS) < chance if ids is None else ids[step, left] == value
+            coder.narrow(left, np.where(yes, 0, chance), np.where(yes, chance, (1 << BITS) - chance), BITS)
+            asked[k] += np.bincount(known, minlength=SURE * SURE)
+            right[k] += np.bincount(known[yes], minlength=SURE * SURE)
+            out[step, left[yes]] = value[yes]
+            left = left[~yes]
+        ends = frequencies.ends
+        value = np.searchsorted(ends, coder.share(left, SPREAD), side="right") - 1 if ids is None else ids[step, left]
+        coder.narrow(left, ends[value], ends[value + 1] - ends[value], SPREAD)
+        frequencies.add(value)
+        out[step, left] = value
+        for order, context in zip(orders, contexts, strict=True):
+            order.learn(context, out[step])
+        last, before = out[step].astype(np.int64), last
+    return out
+
+
+def _lanes(n: int) -> int:
+    return min(LANES, max(1, n // 256))
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
     """Blocks of coded ids; none for no ids.  Ids must be below 65,536."""
-    if len(ids) and int(ids.max()) >= 1 << 16:
+    if len(ids) and int(ids.max()) >= 1 << BITS:
         raise ValueError("ids must be below 65536")
-    return b"".join(_encode_lanes(ids[i:i + LANES * BLOCK]) for i in range(0, len(ids), LANES * BLOCK))
-
-
-def _encode_lanes(ids: np.ndarray) -> bytes:
-    lanes, length = -(-len(ids) // BLOCK), min(BLOCK, len(ids))
-    table = np.zeros(lanes * length, np.int64)  # the last block is filled up with zeros
-    table[:len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(lanes, length).T)
-    model, lane = _Model(lanes), np.arange(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 48, np.uint64)
-    words, size = np.zeros((lanes, 2 * length + 3), np.uint32), np.zeros(lanes, np.int64)
-    for x in table:
-        mixed = model.look()
-        symbol = _BITS[x] - 1
-        for k in (2, 1, 0):
-            symbol = np.where(x == model.guess[k], k, symbol)
-        bits = _rest(symbol)
-        start = mixed[lane, symbol].astype(np.uint64)
-        width = mixed[lane, symbol + 1].astype(np.uint64) - start
-        span >>= np.uint64(15)
-        low += span * start
-        span *= width
-        span >>= bits.astype(np.uint64)
-        low += span * (x & ((1 << bits) - 1)).astype(np.uint64)
-        model.learn(symbol, x)
-        while (at := np.flatnonzero(span < 1 << 32)).size:
-            words[at, size[at]] = low[at] >> np.uint64(32)  # may exceed 16 bits by a carry
-            size[at] += 1
-            low[at] = (low[at] & np.uint64(0xFFFFFFFF)) << np.uint64(16)
-            span[at] <<= np.uint64(16)
-    for _ in range(3):
-        words[lane, size] = low >> np.uint64(32)
-        size += 1
-        low = (low & np.uint64(0xFFFFFFFF)) << np.uint64(16)
-    for k in range(words.shape[1] - 1, 0, -1):  # carries go to the word before
-        words[:, k - 1] += words[:, k] >> 16
-    words = words.astype("<u2")
     out = []
-    for i in range(lanes):
-        own = ids[i * length:(i + 1) * length].astype("<u4").tobytes()
-        out += [_HEADER.pack(MARK, len(own) // 4, zlib.crc32(own), int(size[i])), words[i, :size[i]].tobytes()]
+    for start in range(0, len(ids), BLOCK):
+        own = ids[start:start + BLOCK]
+        lanes = _lanes(len(own))
+        steps = -(-len(own) // lanes)
+        table = np.zeros(lanes * steps, np.int32)  # the last lane is filled up with zeros
+        table[:len(own)] = own
+        coder = _Writer(lanes, steps)
+        _run(coder, lanes, steps, np.ascontiguousarray(table.reshape(lanes, steps).T))
+        size, words = coder.finish()
+        words = np.concatenate((size.astype("<u2"), words))
+        out += [_HEADER.pack(MARK, len(own), zlib.crc32(own.astype("<u4").tobytes()), len(words)), words.tobytes()]
     return b"".join(out)
 
 
 def decode_ids(data: bytes | memoryview) -> np.ndarray:
     """The ids of consecutive blocks; raises DamagedBlock if one is damaged."""
-    blocks, at = [], 0
+    found, at = [np.empty(0, np.uint32)], 0
     while at < len(data):
         if len(data) - at < _HEADER.size:
             raise DamagedBlock("block header is cut short")
         mark, n, checksum, size = _HEADER.unpack_from(data, at)
         at += _HEADER.size
-        if mark != MARK or n > BLOCK or at + 2 * size > len(data):
+        lanes = _lanes(n)
+        if mark != MARK or not 0 < n <= BLOCK or size < 4 * lanes or at + 2 * size > len(data):
             raise DamagedBlock("not a block of ids, or cut short")
-        blocks.append((n, checksum, np.frombuffer(data, "<u2", size, at)))
+        words = np.frombuffer(data, "<u2", size, at)
         at += 2 * size
-    return np.concatenate([np.empty(0, np.uint32), *[_decode_lanes(blocks[i:i + LANES]) for i in range(0, len(blocks), LANES)]])
-
-
-def _decode_lanes(blocks: list[tuple[int, int, np.ndarray]]) -> np.ndarray:
-    lanes, length = len(blocks), max(n for n, _, _ in blocks)
-    words = np.zeros((lanes, max(len(w) for _, _, w in blocks) + 2), np.uint64)
-    for row, (_, _, w) in zip(words, blocks, strict=True):
-        row[:len(w)] = w
-    model, lane = _Model(lanes), np.arange(lanes)
-    span, at = np.full(lanes, 1 << 48, np.uint64), np.full(lanes, 3)
-    offset = words[:, 0] << np.uint64(32) | words[:, 1] << np.uint64(16) | words[:, 2]
-    out = np.empty((length, lanes), np.uint32)
-    for k in range(length):
-        mixed = model.look()
-        span >>= np.uint64(15)
-        share = np.minimum(offset // span, TOTAL - 1).astype(np.int32)
-        symbol = (mixed[:, 1:] <= share[:, None]).sum(axis=1)
-        start = mixed[lane, symbol].astype(np.uint64)
-        offset -= span * start
-        span *= mixed[lane, symbol + 1].astype(np.uint64) - start
-        bits = _rest(symbol)
-        span >>= bits.astype(np.uint64)
-        rest = np.minimum(offset // span, (1 << bits) - 1)
-        offset -= span * rest.astype(np.uint64)
-        x = rest.astype(np.int64) + np.where(symbol > 3, 1 << bits, 0)
-        for g in range(3):
-            x = np.where(symbol == g, model.guess[g], x)
-        out[k] = x
-        model.learn(symbol, x)
-        while (low := np.flatnonzero(span < 1 << 32)).size:
-            offset[low] = offset[low] << np.uint64(16) | words[low, np.minimum(at[low], words.shape[1] - 1)]
-            at[low] += 1
-            span[low] <<= np.uint64(16)
-    found = []
-    for ids, (n, checksum, _) in zip(out.T, blocks, strict=True):
-        own = np.ascontiguousarray(ids[:n], "<u4")
-        if zlib.crc32(own.tobytes()) != checksum:
+        sizes = words[:lanes].astype(np.int64)
+        if sizes.sum() != size - lanes:
+            raise DamagedBlock("lanes do not fill the block")
+        ids = _run(_Reader(sizes, words[lanes:]), lanes, -(-n // lanes)).T.ravel()[:n].astype("<u4")
+        if zlib.crc32(ids.tobytes()) != checksum:
             raise DamagedBlock("checksum does not match")
-        found.append(own)
+        found.append(ids)
     return np.concatenate(found)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.lookup import MAX_BROADCAST_BYTES
 from .tables import stored
 
+LISTS = 1 << 25  # bytes of common lines that are copied to every task, at most
 SPLIT = 32  # tasks that the pages of one host are dealt to, where the lists are too large to copy to all
 # possessive and atomic: no step back over long pages
 SKIPPED = r"<(?>(?i:(script|style|head|template))\b(?s:.*?)</(?i:\1)\s*+>|!--(?s:.*?)-->)"
@@ -56,7 +56,7 @@ def drop_boilerplate_lines(pages: DataFrame, host_col: str, text_col: str = "tex
 
     rows = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("row"), F.col(host_col).alias("host"), F.split(text_col, "\n").alias("lines"))
     hosts, lines = common.agg(F.count("*"), F.coalesce(F.sum(F.size("common")), F.lit(0))).first()
-    if 64 * hosts + 8 * lines <= MAX_BROADCAST_BYTES:
+    if 64 * hosts + 8 * lines <= LISTS:
         rows = rows.join(F.broadcast(common), "host", "left")
     else:  # pages of a large host go to several tasks, each with a copy of its list
         part = F.pmod(F.xxhash64("lines"), F.lit(SPLIT)).cast("int")

@@ -22,16 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .id_coder import BLOCK, LANES, DamagedBlock, decode_ids, encode_ids
+from .id_coder import BLOCK, DamagedBlock, decode_ids, encode_ids
 from .words import PieceIds, in_groups, in_slices
 
 MARK = b"SEG1"
 _HEADER = struct.Struct("<4sIQI")  # mark, bytes of index, bytes of blocks, checksum of the index
-SEGMENT = BLOCK * LANES  # token ids, about
+SEGMENT = BLOCK  # token ids, about
 
 
 def tokenizer_ids(tokenizer_json: str) -> PieceIds:
-    """Ids by a tokenizers file whose tokens never span white space, without the special tokens that it would add."""
+    """Ids by a tokenizers file whose tokens span neither white space nor letters and punctuation, without the special tokens that it would add."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -40,7 +40,10 @@ def tokenizer_ids(tokenizer_json: str) -> PieceIds:
         found = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
-    return PieceIds(re.compile(r"[^ \n]+").findall, encode)
+    # a word and the punctuation behind it are encoded on their own, and where that changes no id in lower case, so they have fewer forms
+    find = re.compile(r"[A-Za-z]++(?=[.,;:!?]*+(?:[ \n]|\Z))|[.,;:!?]++(?=[ \n]|\Z)|[^ \n]++").findall
+    lowers = encode(["aZ"])[0].tolist() == encode(["az"])[0].tolist()
+    return PieceIds(lambda text: find(text.lower() if lowers and text.isascii() else text), encode)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -173,7 +174,7 @@ def test_token_files_round_trip(spark, texts, tmp_path):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, path = Tokenizer.from_file(file), str(tmp_path / "ids")
-    odd = [*texts, "<|endoftext|> It's\tİ Σ é\x85x"]
+    odd = [*texts, "<|endoftext|> It's\tİ Σ é\x85x", "end. So?! a.b c,\nIt's, e\u0301, x1. ... can't.", "tail.", "I'll, we'd."]
     with open(file, encoding="utf-8") as content:
         write_token_files(table(spark, odd), path, content.read(), end_id=2)
     rows = read_token_files(spark, path).collect()
@@ -192,6 +193,14 @@ def test_id_blocks(ids):
             decode_blocks(broken)
 
 
+def test_coded_ids_are_shorter_than_deflated_ones():
+    """On ids of made-up words, a few hundred of which make up most of the text."""
+    rng = np.random.default_rng(2)
+    forms = [rng.integers(0, 49_000, rng.integers(1, 5)) for _ in range(20_000)]
+    ids = np.concatenate([forms[k] for k in np.minimum(rng.zipf(1.3, 150_000), len(forms)) - 1]).astype(np.uint32)
+    assert len(encode_ids(ids)) < 0.9 * len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
 def test_toxic_passages(spark):
     """Made-up insults: two words, and one stem with changing endings."""
     rng = random.Random(3)
@@ -266,7 +275,7 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
 @pytest.mark.parametrize("copied", [False, True])
 def test_edited_copies_keep_the_lines_that_they_share(spark, monkeypatch, copied):
     if not copied:  # as if the lists were too long to copy to every task
-        monkeypatch.setattr(line_dedup, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(line_dedup, "LISTS", 0)
     shared = [f"a shared paragraph, number {k}" for k in range(6)]
     edited = ["\n".join([*shared[:i % 6], f"edited {i}", *shared[i % 6 + 1:]]) for i in range(30)]
     pages = ["\n".join(["menu", *[f"own text {i} {k}" for k in range(3)]]) for i in range(30)]
