@@ -19,7 +19,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 1 << 22  # ids
+BLOCK = 1 << 21  # ids
 LANES = 8192
 SLOTS = 1 << 18  # contexts remembered for each order
 SURE = 8  # right predictions in a row that are told apart

@@ -21,7 +21,7 @@ from .samples import sample_of_each
 from .tables import stored
 from .words import WordTable, in_groups, in_slices, sums
 
-WORD = regex.compile(r"[\p{L}\p{M}]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")  # marks alone are no word
 LONGEST = 4
 UNKNOWN = "und"
 
