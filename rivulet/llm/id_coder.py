@@ -19,8 +19,8 @@ import zlib
 
 import numpy as np
 
-BLOCK = 1 << 21  # ids
-LANES = 8192
+BLOCK = 1 << 20  # ids
+LANES = 4096
 SLOTS = 1 << 18  # contexts remembered for each order
 SURE = 8  # right predictions in a row that are told apart
 BITS, SPREAD = 16, 22  # of an id, and of the scale of its frequency

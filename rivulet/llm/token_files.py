@@ -43,7 +43,7 @@ def tokenizer_ids(tokenizer_json: str) -> PieceIds:
     # a word and the punctuation behind it are encoded on their own, and where that changes no id in lower case, so they have fewer forms
     find = re.compile(r"[A-Za-z]++(?=[.,;:!?]*+(?:[ \n]|\Z))|[.,;:!?]++(?=[ \n]|\Z)|[^ \n]++").findall
     lowers = encode(["aZ"])[0].tolist() == encode(["az"])[0].tolist()
-    return PieceIds(lambda text: find(text.lower() if lowers and text.isascii() else text), encode)
+    return PieceIds(lambda text: find(text.lower() if lowers and text.isascii() else text), encode, limit=150_000)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
