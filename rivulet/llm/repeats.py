@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shingles import mix
-from .suffix_order import suffix_order
+from .suffix_order import suffix_order, suffix_orders
 from .tables import stored
 from .words import in_slices
 
@@ -35,6 +35,8 @@ CORE = 20
 PARTS = 1024  # by hash; Spark deals them out to its shuffle partitions
 BLOCK = 1 << 21  # records that a task settles at once
 ORDERED = 1 << 17  # bytes that go into one suffix array, about
+TOGETHER = 4  # as many times more bytes are put in order at once
+SHORT = 1500  # bytes of a group that is put in order side by side with others
 SPREAD = 1000  # runs of one name that are ordered together
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RECORD = np.dtype([("name", "<u8"), ("run", "<u8"), ("id", "<i8"), ("at", "<i4")])
@@ -166,13 +168,24 @@ def _pieces(data: bytes, doc: int, name: np.ndarray, first: np.ndarray, last: np
             yield group - (1 << 63), groups > 1, doc, at, data[at:min(at + ORDERED - 1, b) + LENGTH]
 
 
+def _order_of_groups(data: bytes, starts: np.ndarray) -> np.ndarray:
+    """The suffix order of each group of pieces, one after the other; groups begin at ``starts``."""
+    size = np.diff(np.append(starts, len(data)))
+    short = size <= SHORT
+    orders = [starts[k] + np.array(suffix_order(data[starts[k]:starts[k] + size[k]])) for k in np.flatnonzero(~short)]
+    if short.any():
+        places = np.flatnonzero(np.repeat(short, size))
+        orders.append(places[suffix_orders(np.frombuffer(data, np.uint8)[places], size[short])])
+    return np.concatenate(orders)
+
+
 def _shared_strings(held: list[tuple]) -> pa.RecordBatch:
     """(id, at, string) for strings that a smaller id has too; with ``string`` for the first ones of open names."""
-    _, is_open, ids, at, pieces = zip(*held, strict=True)
-    data = b"\xff".join(pieces)  # no UTF-8 text holds this byte
+    group, is_open, ids, at, pieces = zip(*held, strict=True)
+    data = b"\xff".join(pieces) + b"\xff"  # no UTF-8 text holds this byte
     size = np.array([len(p) for p in pieces])
     begin = np.cumsum(size + 1) - size - 1
-    order = np.array(suffix_order(data))
+    order = _order_of_groups(data, begin[np.flatnonzero(np.append(True, np.diff(group) != 0))])
     piece = np.searchsorted(begin, order, side="right") - 1
     whole = order + LENGTH <= (begin + size)[piece]
     order, piece = order[whole], piece[whole]
@@ -191,11 +204,11 @@ def _shared_strings(held: list[tuple]) -> pa.RecordBatch:
 
 
 def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings shared within each group of pieces; many groups go into one suffix array.
+    """Strings shared within each group of pieces, which has a suffix array of its own.
 
     A group that outgrows one is settled in parts, which then count as open.
     """
-    held, size, cut = [], 0, set()
+    held, size, own, cut = [], 0, 0, set()
 
     def settle() -> pa.RecordBatch:
         return _shared_strings([(group, is_open or group in cut, *rest) for group, is_open, *rest in held])
@@ -203,13 +216,15 @@ def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
             goes_on = held and row[0] == held[-1][0]
-            if size >= (2 * ORDERED if goes_on else ORDERED):
+            own = own if goes_on else 0
+            if own >= 2 * ORDERED if goes_on else size >= TOGETHER * ORDERED:
                 if goes_on:
                     cut.add(row[0])
                 yield settle()
-                held, size, cut = [], 0, cut & {row[0]}
+                held, size, own, cut = [], 0, 0, cut & {row[0]}
             held.append(row)
             size += len(row[4])
+            own += len(row[4])
     if held:
         yield settle()
 

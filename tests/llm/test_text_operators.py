@@ -24,7 +24,7 @@ from rivulet.llm.language import identify_language, learn_languages
 from rivulet.llm.line_dedup import drop_boilerplate_lines, html_lines
 from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.repeats import remove_repeats
-from rivulet.llm.suffix_order import suffix_order
+from rivulet.llm.suffix_order import suffix_order, suffix_orders
 from rivulet.llm.token_counts import SPACE, PieceCounter, count_tokens
 from rivulet.llm.token_files import read_token_files, write_token_files
 from rivulet.llm.toxicity import drop_toxic_texts, learn_toxicity, maximal_runs, score_toxicity
@@ -137,6 +137,15 @@ def test_suffix_order_against_sorting():
         assert suffix_order(data) == sorted(range(len(data)), key=lambda i: data[i:])
 
 
+def test_suffix_orders_of_many_texts_against_sorting():
+    rng = random.Random(9)
+    for _ in range(300):
+        texts = [bytes(rng.choices(range(rng.choice([1, 2, 3, 256])), k=rng.choice([0, 1, 2, 5, 30, 200]))) for _ in range(rng.randint(1, 12))]
+        starts = itertools.accumulate(map(len, texts), initial=0)
+        want = [start + i for start, text in zip(starts, texts, strict=False) for i in sorted(range(len(text)), key=lambda i: text[i:])]
+        assert suffix_orders(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])).tolist() == want
+
+
 def test_byte_bpe_matches_tiktoken_and_decodes(spark, texts):
     import tiktoken
 
