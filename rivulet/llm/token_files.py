@@ -28,6 +28,7 @@ from .words import PieceIds, in_groups, in_slices
 MARK = b"SEG1"
 _HEADER = struct.Struct("<4sIQI")  # mark, bytes of index, bytes of blocks, checksum of the index
 SEGMENT = BLOCK  # token ids, about
+WORDS = 2000  # encoded at once; the tokenizer's answers take far more memory than their ids
 
 
 def tokenizer_ids(tokenizer_json: str) -> PieceIds:
@@ -37,13 +38,17 @@ def tokenizer_ids(tokenizer_json: str) -> PieceIds:
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+        ids, counts = [np.empty(0, np.uint32)], []
+        for start in range(0, len(words), WORDS):
+            found = [x.ids for x in tokenizer.encode_batch_fast(words[start:start + WORDS], add_special_tokens=False)]
+            ids.append(np.array([i for some in found for i in some], np.uint32))
+            counts += map(len, found)
+        return np.concatenate(ids), np.array(counts, np.int64)
 
     # a word and the punctuation behind it are encoded on their own, and where that changes no id in lower case, so they have fewer forms
     find = re.compile(r"[A-Za-z]++(?=[.,;:!?]*+(?:[ \n]|\Z))|[.,;:!?]++(?=[ \n]|\Z)|[^ \n]++").findall
     lowers = encode(["aZ"])[0].tolist() == encode(["az"])[0].tolist()
-    return PieceIds(lambda text: find(text.lower() if lowers and text.isascii() else text), encode, limit=150_000)
+    return PieceIds(lambda text: find(text.lower() if lowers and text.isascii() else text), encode)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
