@@ -24,7 +24,7 @@ from rivulet.operators.running import chunk_of, running_aggregates
 from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import file_stream, for_each_batch, run_available, run_one_batch, table_stream
+from rivulet.streaming.runner import for_each_batch, run_available, run_one_batch, stored_stream, table_stream
 
 TABLE = "article_changes"
 
@@ -227,10 +227,10 @@ def read_replica(spark: SparkSession, path: str) -> DataFrame:
     return replica(upsert_log.read_log(spark, path))
 
 
-def cdc_article_replica(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+def cdc_article_replica(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The articles replica, kept current by a streaming merge of the feed."""
     work = scratch_dir(spark, "article-replica")
-    feed = file_stream(spark, base_dir, read_feed(spark, base_dir).schema, files_per_batch, table=TABLE)
+    feed = stored_stream(spark, base_dir, TABLE, files_per_batch=files_per_batch)
     run_available(replica_writer(feed, feed_snapshot(spark, base_dir), f"{work}/replica"), f"{work}/checkpoint")
     return read_replica(spark, f"{work}/replica")
 

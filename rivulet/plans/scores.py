@@ -22,7 +22,7 @@ from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
 from rivulet.sinks.quarantine import write_quarantine
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import file_stream, for_each_batch, run_available, run_one_batch, table_stream
+from rivulet.streaming.runner import for_each_batch, run_available, run_one_batch, stored_stream, table_stream
 from rivulet.streaming.replay import replay_in_slices, slices_by
 from rivulet.streaming.stateful import LATE, stream_change_trace, stream_ordered_trace
 
@@ -72,9 +72,7 @@ def read_score_totals(spark: SparkSession, sink_path: str) -> DataFrame:
 def changelog_score_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of score per name over the live rows, computed as a stream."""
     work = scratch_dir(spark, "score-totals")
-    stream = file_stream(spark, base_dir, read_changes(spark, base_dir).schema,
-                         table=TABLE)
-    stream_score_totals(spark, stream, f"{work}/upserts", f"{work}/quarantine",
+    stream_score_totals(spark, stored_stream(spark, base_dir, TABLE), f"{work}/upserts", f"{work}/quarantine",
                         f"{work}/checkpoint")
     return read_score_totals(spark, f"{work}/upserts")
 

@@ -12,6 +12,8 @@ from rivulet.sources.csv_files import read_csv, split_corrupt
 from rivulet.sources.generated import generated_rows
 from rivulet.sources.topic import as_text_records
 from rivulet.sources.values import values
+from rivulet.streaming.replay import collect_batches
+from rivulet.streaming.runner import stored_stream
 from tests.util import rows
 
 
@@ -71,3 +73,12 @@ def test_generated_text_files(spark):
     lines = sorted(r[0] for r in got.collect())
     assert len(lines) == 500
     assert "7919 00:00:37" in lines
+
+
+def test_a_table_of_many_files_is_streamed_in_few_micro_batches(spark):
+    base = tempfile.mkdtemp(prefix="rivulet-many-files-")
+    spark.range(90).repartition(9).write.parquet(f"{base}/numbers.parquet")
+    for given, batches in ({}, 3), ({"batches": 1}, 1), ({"files_per_batch": 1}, 9):
+        work = tempfile.mkdtemp(prefix="rivulet-many-files-out-")
+        got = collect_batches(spark, stored_stream(spark, base, "numbers", **given), f"{work}/out", f"{work}/ck")
+        assert (got.count(), got.select("id").distinct().count(), got.select("batch").distinct().count()) == (90, 90, batches)
