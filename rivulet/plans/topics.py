@@ -24,7 +24,7 @@ from rivulet.operators.topk import top_k_per_group
 from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import file_stream, for_each_batch, run_available, table_stream
+from rivulet.streaming.runner import for_each_batch, run_available, stored_stream, table_stream
 
 TABLE = "topic_messages"
 # The Kafka topic name is renamed: Spark resolves column names without
@@ -242,8 +242,7 @@ def topic_latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last decoded message per (SOURCE, TOPIC), kept by a stream in update
     mode whose keyed sink holds one row per key; the sink read back."""
     work = scratch_dir(spark, "topic-latest")
-    schema = read_table(spark, base_dir, TABLE).schema
-    stream = with_topic_name(file_stream(spark, base_dir, schema, table=TABLE))
+    stream = with_topic_name(stored_stream(spark, base_dir, TABLE))
     latest = latest_messages(decode_messages(stream.select(*IDENTITY, "timestamp", "value")))
     sink = f"{work}/latest"
     upsert_log.init_log(spark, sink, latest.schema)
