@@ -16,7 +16,7 @@ from rivulet.operators.topk import top_k_per_group
 from rivulet.session import scratch_dir
 from rivulet.sinks import upsert_log
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import file_stream, for_each_batch, run_available
+from rivulet.streaming.runner import for_each_batch, run_available, stored_stream
 
 TABLE = "text_lines"
 WINDOW = "5 seconds"
@@ -74,8 +74,7 @@ def stream_window_word_count(spark: SparkSession, stream: DataFrame, sink_path:
 def window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words per 5-second window of arrival, counted by a streaming query."""
     work = scratch_dir(spark, "window-words")
-    stream = file_stream(spark, base_dir, read_lines(spark, base_dir).schema,
-                         table=TABLE)
+    stream = stored_stream(spark, base_dir, TABLE)
     stream_window_word_count(spark, stream.select("arrival", "value"), f"{work}/counts",
                              f"{work}/checkpoint")
     return upsert_log.read_current(spark, f"{work}/counts", ["window_start", "word"],
