@@ -23,24 +23,18 @@ from rivulet.sinks.rolling_text import read_text_lines, write_rolling_text
 from rivulet.sources.generated import generated_rows
 from rivulet.sources.tables import read_table
 from rivulet.streaming.replay import collect_batches, replay_in_slices, time_bounds, time_slices
-from rivulet.streaming.runner import file_stream, for_each_batch, run_available
+from rivulet.streaming.runner import for_each_batch, run_available, stored_stream
 from rivulet.streaming.stateful import emit_once_word_counts, run_until_flushed
 from rivulet.sinks import upsert_log
 
 EVENTS = "name_events"
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the stored table ``name`` (its files, oldest first)."""
-    schema = read_table(spark, base_dir, name).schema
-    return file_stream(spark, base_dir, schema, files_per_batch, table=name)
-
-
-def stream_replay_bounded(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_replay_bounded(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Replay the name events as a stream that ends by itself; the union of
     all micro-batches read back."""
     work = scratch_dir(spark, "replay")
-    batches = collect_batches(spark, table_stream(spark, base_dir, EVENTS, files_per_batch),
+    batches = collect_batches(spark, stored_stream(spark, base_dir, EVENTS, files_per_batch=files_per_batch),
                               f"{work}/batches", f"{work}/checkpoint")
     return batches.select("event_id", "ts", "name")
 
@@ -48,7 +42,7 @@ def stream_replay_bounded(spark: SparkSession, base_dir: str, files_per_batch: i
 def console_sink_print(spark: SparkSession, base_dir: str, single_writer: bool = False) -> DataFrame:
     """Print the name event stream, by the tasks or by a single writer; returns the rows printed."""
     work = scratch_dir(spark, "console")
-    stream = table_stream(spark, base_dir, EVENTS)
+    stream = stored_stream(spark, base_dir, EVENTS)
     run_available(console_writer(stream, f"{work}/printed", single_writer=single_writer), f"{work}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{work}/printed/*")
 
@@ -57,7 +51,7 @@ def text_lines_rolling_files(spark: SparkSession, base_dir: str,
                              records_per_file: int = 50000) -> DataFrame:
     """Write the text line stream as rolling UTF-8 part files; read them back."""
     work = scratch_dir(spark, "rolling")
-    stream = table_stream(spark, base_dir, words.TABLE).select("value")
+    stream = stored_stream(spark, base_dir, words.TABLE).select("value")
     write_rolling_text(stream, f"{work}/files", f"{work}/checkpoint", records_per_file,
                        available_now=True)
     return read_text_lines(spark, f"{work}/files")
@@ -68,7 +62,7 @@ def name_upper(spark: SparkSession, base_dir: str) -> DataFrame:
     column is named by position (``f0``) and queried with SQL."""
     work = scratch_dir(spark, "name-upper")
     stream = rename_by_position(
-        table_stream(spark, base_dir, EVENTS).select("event_id", "name"), "event_id", "f0")
+        stored_stream(spark, base_dir, EVENTS).select("event_id", "name"), "event_id", "f0")
     view = f"names_{abs(hash(work)) % 10**9}"
     stream.createOrReplaceTempView(view)
     upper = spark.sql(f"SELECT event_id, upper(f0) AS f0 FROM {view}")
@@ -151,7 +145,7 @@ def window_word_count_emit_once(spark: SparkSession, base_dir: str, width_second
     (window, word) emitted once after the window closes; all rows emitted
     over the run read back."""
     work = scratch_dir(spark, "emit-once")
-    lines = table_stream(spark, base_dir, words.TABLE).select("value")
+    lines = stored_stream(spark, base_dir, words.TABLE).select("value")
     counts = emit_once_word_counts(lines, width_seconds=width_seconds)
     out = f"{work}/windows"
     upsert_log.init_log(spark, out, counts.schema)
