@@ -9,17 +9,20 @@ Some results need state that Spark's built-in aggregates do not keep:
   for earlier ones;
 * how keys move from one total to another, for aggregates over the totals.
 
-Rows reach Python in Arrow batches per key; all other work stays in the JVM.
+A call of Python and its state have a fixed cost.  So state is kept per hash
+bucket of the keys, and one call serves all keys of a bucket that a
+micro-batch changes; all other work stays in the JVM.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -108,38 +111,68 @@ def run_until_flushed(query: StreamingQuery) -> None:
         query.stop()
 
 
-TOTALS_STATE = "n bigint, m bigint, t bigint"
+BUCKETS = 256
+TOTALS = pa.schema([("name", pa.string()), ("n", pa.int64()), ("m", pa.int64()), ("t", pa.int64())])
+WAITING = pa.schema([("name", pa.string()), ("at", pa.int64()), ("seq", pa.int64()), ("op", pa.string()), ("score", pa.int64())])
 TRACE_OUTPUT = "seq bigint, ord int, name string, op string, score bigint"
 
 
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("bucket")
+
+
+def _pack(frame: pd.DataFrame, schema: pa.Schema) -> bytes:
+    return pa.RecordBatch.from_pandas(frame, schema, preserve_index=False).serialize().to_pybytes()
+
+
+def _unpack(state: GroupState, *schemas: pa.Schema) -> list[pd.DataFrame]:
+    """The tables that a bucket's state holds, or empty ones."""
+    batches = [pa.ipc.read_record_batch(pa.py_buffer(data), schema) for data, schema in zip(state.get, schemas, strict=True)] if state.exists else [s.empty_table() for s in schemas]
+    return [batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get) for batch in batches]
+
+
 class _Totals:
-    """A key's live rows, those with a value, and their sum, before and after each of some changes."""
+    """Each name's live rows, those with a value, and their sum, before and after each of some changes.
 
-    def __init__(self, start: tuple[int, int, int], adds: np.ndarray, values: pd.Series) -> None:
-        known = values.notna().to_numpy()
-        weight = np.where(adds, 1, -1)
-        steps = np.stack((weight, weight * known, weight * values.fillna(0).to_numpy(np.int64)))
-        self.after = np.array(start, np.int64)[:, None] + np.cumsum(steps, axis=1)
+    ``known`` has the totals before the first change.  ``changes`` come in the
+    order in which they apply, and are kept name by name.
+    """
+
+    def __init__(self, known: pd.DataFrame, changes: pd.DataFrame) -> None:
+        codes, self.names = pd.factorize(pd.concat([known["name"], changes["name"]]).astype(object), use_na_sentinel=False)
+        by_name = np.argsort(codes[len(known):], kind="stable")
+        codes, self.changes = codes[len(known):][by_name], changes.iloc[by_name]
+        values, weight = self.changes["score"], np.where(self.changes["op"].isin(["+I", "+U"]), 1, -1)
+        steps = np.stack((weight, weight * values.notna().to_numpy(bool), weight * values.fillna(0).to_numpy(np.int64)))
+        sums = np.cumsum(steps, axis=1)
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        sizes, changed = np.diff(first, append=len(codes)), codes[first]
+        self.end = np.zeros((3, len(self.names)), np.int64)
+        self.end[:, :len(known)] = known[["n", "m", "t"]].to_numpy(np.int64).T
+        self.after = sums + np.repeat(self.end[:, changed] - (sums - steps)[:, first], sizes, axis=1)
         self.before = self.after - steps
-        self.end = tuple(self.after[:, -1].tolist()) if len(weight) else start
+        # of the changed names only: before their first change and after their last
+        self.old, self.new = self.before[:, first], self.after[:, first + sizes - 1]
+        self.end[:, changed] = self.new
 
-    @staticmethod
-    def total(state: np.ndarray) -> pd.Series:
-        """The totals; null where no live row has a value."""
-        return pd.Series(state[2]).astype("Int64").mask(state[1] <= 0)
+    def known(self) -> pd.DataFrame:
+        """The totals after the last change, of the names that have any."""
+        return pd.DataFrame({"name": self.names, "n": self.end[0], "m": self.end[1], "t": self.end[2]})[self.end.any(axis=0)]
 
 
-def _adds(op: pd.Series) -> np.ndarray:
-    return op.isin(["+I", "+U"]).to_numpy()
+def _moves(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pd.Series, pd.Series]:
+    """Whether there was a total, is one, and is the same one; the old and new totals, null where no live row has a value."""
+    old, new = (pd.Series(state[2]).astype("Int64").mask(state[1] <= 0) for state in (before, after))
+    was, now = before[0] > 0, after[0] > 0
+    return was, now, was & now & ((old == new).fillna(False) | (old.isna() & new.isna())).to_numpy(bool), old, new
 
 
-def _trace_rows(name: str | None, seq: np.ndarray, totals: _Totals) -> pd.DataFrame:
-    """How a total appears, changes and disappears, in the order of the changes."""
-    was, now = totals.before[0] > 0, totals.after[0] > 0
-    old, new = totals.total(totals.before), totals.total(totals.after)
-    same = ((old == new).fillna(False) | (old.isna() & new.isna())).to_numpy(bool)
-    kinds = (("+I", 0, ~was & now, new), ("-D", 0, was & ~now, old), ("-U", 0, was & now & ~same, old), ("+U", 1, was & now & ~same, new))
-    out = pd.concat([pd.DataFrame({"seq": seq[at], "ord": np.int32(order), "name": name, "op": op, "score": score[at].array}) for op, order, at, score in kinds])
+def _trace_rows(totals: _Totals) -> pd.DataFrame:
+    """How totals appear, change and disappear, in the order of the changes."""
+    was, now, same, old, new = _moves(totals.before, totals.after)
+    changed, seq, name = was & now & ~same, totals.changes["seq"].to_numpy(np.int64), totals.changes["name"].to_numpy(object)
+    kinds = (("+I", 0, ~was & now, new), ("-D", 0, was & ~now, old), ("-U", 0, changed, old), ("+U", 1, changed, new))
+    out = pd.concat([pd.DataFrame({"seq": seq[at], "ord": np.int32(order), "name": name[at], "op": op, "score": score[at].array}) for op, order, at, score in kinds])
     return out.sort_values(["seq", "ord"])
 
 
@@ -152,14 +185,13 @@ def stream_change_trace(changes: DataFrame, key: str = "name", seq: str = "seq",
     has no such need.  The state per key is the live row count, the count of
     rows with a value, and the total.
     """
-    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches).sort_values("seq")
-        totals = _Totals(state.get if state.exists else (0, 0, 0), _adds(rows["op"]), rows["score"])
-        state.update(totals.end)
-        yield _trace_rows(group[0], rows["seq"].to_numpy(), totals)
-
-    rows = changes.select(F.col(key).alias("name"), F.col(seq).alias("seq"), F.col(op).alias("op"), F.col(value).alias("score"))
-    traced = rows.groupBy("name").applyInPandasWithState(step, TRACE_OUTPUT, TOTALS_STATE, "append", GroupStateTimeout.NoTimeout)
+    def step(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        totals = _Totals(*_unpack(state, TOTALS), pd.concat(batches).sort_values("seq"))
+        state.update((_pack(totals.known(), TOTALS),))
+        yield _trace_rows(totals)
+
+    rows = changes.select(_bucket(key), F.col(key).alias("name"), F.col(seq).alias("seq"), F.col(op).alias("op"), F.col(value).alias("score"))
+    traced = rows.groupBy("bucket").applyInPandasWithState(step, TRACE_OUTPUT, "totals binary", "append", GroupStateTimeout.NoTimeout)
     return traced.withColumnRenamed("name", key)
 
 
@@ -170,27 +202,18 @@ def stream_total_moves(changes: DataFrame, key: str = "name", value: str = "scor
     (+1).  The order of changes doesn't matter, and a key with no rows left has no total.
     """
     def step(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches)
-        totals = _Totals(state.get if state.exists else (0, 0, 0), _adds(rows["op"]), rows["score"])
-        state.update(totals.end)
-        ends = np.stack((totals.before[:, 0], totals.after[:, -1]), axis=1)
-        moves = pd.DataFrame({"total": totals.total(ends), "names": np.array([-1, 1])})[ends[0] > 0]
-        yield moves if moves["total"].nunique(dropna=False) == len(moves) else moves[:0]
+        totals = _Totals(*_unpack(state, TOTALS), pd.concat(batches))
+        state.update((_pack(totals.known(), TOTALS),))
+        was, now, same, old, new = _moves(totals.old, totals.new)
+        left, joined = old[was & ~same], new[now & ~same]
+        yield pd.DataFrame({"total": pd.concat([left, joined]).array, "names": np.repeat(np.array([-1, 1], np.int32), [len(left), len(joined)])})
 
-    rows = changes.select(F.col(key).alias("name"), F.col(op).alias("op"), F.col(value).alias("score"))
-    return rows.groupBy("name").applyInPandasWithState(step, "total bigint, names int", TOTALS_STATE, "append", GroupStateTimeout.NoTimeout)
+    rows = changes.select(_bucket(key), F.col(key).alias("name"), F.col(op).alias("op"), F.col(value).alias("score"))
+    return rows.groupBy("bucket").applyInPandasWithState(step, "total bigint, names int", "totals binary", "append", GroupStateTimeout.NoTimeout)
 
 
 LATE = "late"
-WAITING = {"at": "int64", "seq": "int64", "op": "object", "score": "Int64"}
 ORDERED_OUTPUT = f"{TRACE_OUTPUT}, late_op string, at timestamp"
-ORDERED_STATE = f"{TOTALS_STATE}, held array<struct<at:bigint,seq:bigint,op:string,score:bigint>>"
-
-
-def _waiting(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
-    """The changes of all ``frames``, typed also where there are none."""
-    full = [f[list(WAITING)].astype(WAITING) for f in frames if len(f)]
-    return pd.concat(full) if full else pd.DataFrame({c: pd.Series(dtype=t) for c, t in WAITING.items()})
 
 
 def stream_ordered_trace(changes: DataFrame, happened: str, delay: str, key: str = "name", seq: str = "seq",
@@ -205,25 +228,25 @@ def stream_ordered_trace(changes: DataFrame, happened: str, delay: str, key: str
     Changes without a time are left out.  Rows without a valid change kind only move the watermark.  Send such a
     row (a heartbeat) when the source falls idle, or the last changes stay held.
     """
-    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *start, held = state.get if state.exists else (0, 0, 0, [])
+    def step(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, held = _unpack(state, TOTALS, WAITING)
         passed = state.getCurrentWatermarkMs()
-        new = _waiting([] if state.hasTimedOut else batches)
+        new = held[:0] if state.hasTimedOut else pd.concat(batches)[WAITING.names].astype({"at": "Int64", "seq": "Int64", "score": "Int64"})
         too_late = (new["at"] < passed).to_numpy(bool)
         if too_late.any():
             late = new[too_late]
-            yield pd.DataFrame({"seq": late["seq"], "ord": np.int32(0), "name": group[0], "op": LATE, "score": late["score"], "late_op": late["op"],
-                                "at": pd.to_datetime(late["at"], unit="ms")})
-        held = _waiting([pd.DataFrame([tuple(h) for h in held], columns=list(WAITING)), new[~too_late]]).sort_values(["at", "seq"])
+            yield pd.DataFrame({"seq": late["seq"], "ord": np.int32(0), "name": late["name"], "op": LATE, "score": late["score"], "late_op": late["op"],
+                                "at": late["at"].to_numpy(np.int64).astype("datetime64[ms]")})
+        held = pd.concat([held, new[~too_late]]).sort_values(["at", "seq"])
         due = (held["at"] < passed).to_numpy(bool)
-        ready, held = held[due], held[~due]
-        totals = _Totals(tuple(start), _adds(ready["op"]), ready["score"])
-        if len(ready):
-            yield _trace_rows(group[0], ready["seq"].to_numpy(), totals).assign(late_op=None, at=pd.NaT)
-        if not len(held) and not any(totals.end):
+        totals, held = _Totals(known, held[due]), held[~due]
+        if due.any():
+            yield _trace_rows(totals).assign(late_op=None, at=pd.NaT)
+        known = totals.known()
+        if not len(held) and not len(known):
             state.remove()
             return
-        state.update((*totals.end, [(int(a), int(s), o, None if pd.isna(v) else int(v)) for a, s, o, v in held.itertuples(index=False)]))
+        state.update((_pack(known, TOTALS), _pack(held, WAITING)))
         if len(held):
             state.setTimeoutTimestamp(int(held["at"].iloc[0]) + 1)
 
@@ -232,5 +255,5 @@ def stream_ordered_trace(changes: DataFrame, happened: str, delay: str, key: str
     timed = changes.withWatermark(happened, delay).filter(valid)
     # Spark drops rows whose watermarked column is behind; an empty one in its place lets late rows reach the step
     clock = F.lit(None).cast("timestamp").alias("clock", metadata={"spark.watermarkDelayMs": 0})
-    rows = timed.select(clock, F.col(key).alias("name"), F.unix_millis(happened).alias("at"), F.col(seq).alias("seq"), F.col(op).alias("op"), F.col(value).cast("bigint").alias("score"))
-    return rows.groupBy("name").applyInPandasWithState(step, ORDERED_OUTPUT, ORDERED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    rows = timed.select(clock, _bucket(key), F.col(key).alias("name"), F.unix_millis(happened).alias("at"), F.col(seq).alias("seq"), F.col(op).alias("op"), F.col(value).cast("bigint").alias("score"))
+    return rows.groupBy("bucket").applyInPandasWithState(step, ORDERED_OUTPUT, "totals binary, waiting binary", "append", GroupStateTimeout.EventTimeTimeout)
