@@ -92,6 +92,20 @@ def test_large_group_of_near_copies(spark, monkeypatch):
     assert sum(joined) < 240 * 239 / 8
 
 
+def test_one_large_group_among_many_small_ones(spark, monkeypatch):
+    """Copies of one text are not all paired with each other, however many other texts have few copies."""
+    rng = random.Random(8)
+    copies = []
+    for size in [120, *[2] * 700]:
+        base = words(rng, 120, 10**6).split()
+        copies += [(" ".join([*base[:k], "edited", *base[k + 1:]]), len(copies)) for k in (rng.randrange(120) for _ in range(size))]
+    joined = []
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda pairs, *rest, check=near_duplicates._candidates: joined.append(pairs.count()) or check(pairs, *rest))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(table(spark, [t for t, _ in copies]), 4, 85).collect()}
+    assert got == {i: first for i, (_, first) in enumerate(copies)}
+    assert sum(joined) < 35_000
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (60, 61), (61, 60), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected(links).collect()} == {(i, 0) for i in range(41)} | {(60, 60), (61, 60)}
