@@ -26,7 +26,7 @@ from rivulet.llm.near_duplicates import near_duplicate_groups
 from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.suffix_order import suffix_order, suffix_orders
 from rivulet.llm.token_counts import SPACE, PieceCounter, count_tokens
-from rivulet.llm.token_files import read_token_files, write_token_files
+from rivulet.llm.token_files import WordIds, read_token_files, write_token_files
 from rivulet.llm.toxicity import drop_toxic_texts, learn_toxicity, maximal_runs, score_toxicity
 
 SCHEMA = "doc_id long, text string, id string, n long, word string"  # with columns that operators use inside
@@ -207,6 +207,23 @@ def test_token_files_round_trip(spark, texts, tmp_path):
     assert [i for some in ids for i in some] == list(range(len(odd)))  # files are in order of ids
 
 
+def test_words_are_encoded_together_and_looked_up_later():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    library, rng = Tokenizer.from_str(content), random.Random(4)
+    encoder, given = WordIds(content, limit=2000), []
+    encode = encoder._encode
+    encoder._encode = lambda texts: given.extend(texts) or encode(texts)
+    forms = ["".join(rng.choices("abcdeé", k=7)) + rng.choice(["", ".", "?!"]) for _ in range(5000)]
+    for some in (forms[:3000], forms[:3000], forms[1000:], ["it's x² \x01", None, "", *forms[:9]], forms[4000:]):
+        ids, counts = encoder.of_texts(pa.array([t and f"{t} {t}" for t in some]), 2)
+        want = [[*library.encode(f"{t} {t}" if t else "", add_special_tokens=False).ids, 2] for t in some]
+        assert ids.tolist() == [i for text in want for i in text] and counts.tolist() == [len(text) for text in want]
+    assert len(given) < 300  # texts for the tokenizer, though there are 5000 words
+
+
 @pytest.mark.parametrize("ids", [[], [65535], [7] * (BLOCK + 1), list(range(0, 65536, 3)), [1, 2, 3, 4] * 3000])
 def test_id_blocks(ids):
     coded = encode_ids(np.array(ids, np.uint32))
