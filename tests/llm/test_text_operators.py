@@ -28,6 +28,7 @@ from rivulet.llm.suffix_order import suffix_order, suffix_orders
 from rivulet.llm.token_counts import SPACE, PieceCounter, count_tokens
 from rivulet.llm.token_files import WordIds, read_token_files, write_token_files
 from rivulet.llm.toxicity import drop_toxic_texts, learn_toxicity, maximal_runs, score_toxicity
+from rivulet.llm.words import in_slices
 
 SCHEMA = "doc_id long, text string, id string, n long, word string"  # with columns that operators use inside
 
@@ -181,6 +182,18 @@ def test_piece_cache_forgets_without_changing_ids():
         assert decode_ids(encoder.of_texts([text])[0].astype("<u4").tobytes(), tokens) == text.encode()
 
 
+def test_a_task_gives_back_what_earlier_ones_freed():
+    def resident():
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    blocks = [b"x" * (60_000 + i) for i in range(4000)]  # 240 MB
+    full, last = resident(), blocks.pop()
+    blocks.clear()
+    assert list(in_slices([])) == [] and last
+    assert resident() < full - 200
+
+
 def test_token_counts_match_the_library(spark, texts):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
