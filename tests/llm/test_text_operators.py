@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import line_dedup, near_duplicates, repeats
 from rivulet.llm.byte_bpe import GPT2_PATTERN, decode_ids, encode_texts, piece_encoder, read_ranks, token_bytes
@@ -386,6 +387,25 @@ def test_fingerprints(spark, texts):
     assert (same, far, empty) == (1, 0, 1) and near > 0.8
 
 
+def test_anchors_are_runs_with_their_smallest_pair_at_an_end(spark, texts):
+    texts = [*texts[:20], *texts[72:], "a a a a a a a", "a b a b a b a b", "  a b c d e\n"]
+    docs = table(spark, texts).unionByName(table(spark, texts[:3]))  # some ids come twice
+    df = with_anchors(docs, "text", "anchors")
+    runs = [(i, n, *w[n:n + 5]) for i, text in enumerate(texts) for w in [(text or "").split()] for n in range(len(w) - 4)]
+    rows = spark.createDataFrame(runs, "doc_id long, position int, a string, b string, c string, d string, e string")
+    a, b, c, d, e = (F.xxhash64(x) for x in "abcde")
+    pairs = [F.xxhash64(x, y) for x, y in itertools.pairwise((a, b, c, d, e))]
+    expected = {i: [] for i in range(len(texts))}
+    for i, n, run, *p in sorted(rows.select("doc_id", "position", F.xxhash64(F.xxhash64(pairs[0], pairs[2]), e), *pairs).collect()):
+        if min(p) in (p[0], p[3]):
+            expected[i].append((n, run))
+    got = [(r["doc_id"], [tuple(x) for x in r["anchors"]]) for r in df.collect()]
+    assert len(got) == len(texts) + 3
+    assert all(anchors == expected[i] for i, anchors in got if len((texts[i] or "").split()) >= 5)
+    plan = with_anchors(table(spark, texts), "text", "anchors")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction(") == 5  # passes over the words of a text
+
+
 def test_likeness_counts_every_anchor_in_order(spark):
     rng = random.Random(8)
     long, passage = words(rng, 3000, 10**6), words(rng, 40, 10**6)
