topic_latest_per_key: plain messages are parsed once instead of three times

Symptom: Keeping the latest message per key took 625 CPU seconds for each GB of messages, nearly all of it in the JVM.
Evidence: Decoding alone took 25 of about 38 CPU seconds for 2.5 million messages; each message was parsed three times, twice only to find out whether anything follows its JSON object.
Fix: Where the first closing brace ends the text, nothing can follow, so the message is not parsed again; other text is tested as before. All jobs that decode messages use this, with the same results.
Effect: at 1 GB of input CPU 840 -> 698 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3212 -> 2125 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 66 -> 40 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 729 -> 727 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,16 +17,20 @@ NOT_OBJECT = "not_object"
 BAD_COUNT = "bad_count"
 
 _INT_TEXT = r"^-?[0-9]+\z"
+# One pair of braces around all of a text, but for white space.
+_ONE_PAIR = r"\A[ \t\r\n]*\{[^}]*\}[ \t\r\n]*\z"
 
 
 def is_json_object(text: Column, v: Column) -> Column:
-    """True when ``text`` is one complete JSON object.
+    """True when ``text``, parsed as ``v``, is one complete JSON object.
 
-    The parser ignores what follows the first value.  Text that also parses
-    as the only element of an array and as a field's value has nothing after it.
+    The parser ignores what follows the first value.  Where the first closing
+    brace ends the text, as in most messages, nothing can follow.  Other text
+    is parsed again: if it is also valid as the only element of an array and
+    as a field's value, it has nothing after it.
     """
     alone = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & alone[0] & alone[1]
+    return v.isNotNull() & (text.rlike(_ONE_PAIR) | (F.schema_of_variant(v).startswith("OBJECT") & alone[0] & alone[1]))
 
 
 def decode_counted_messages(df: DataFrame, value: str = "value") -> DataFrame:

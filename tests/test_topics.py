@@ -66,6 +66,18 @@ EDGE_VALUES = [
 ]
 
 
+def test_plain_objects_are_parsed_once(spark):
+    """Made-up bodies: what follows an object rejects it, whichever way that is found out."""
+    whole = ['{"COUNT":1}', ' \t\r\n{"COUNT":1}\n ', '{}', '{"SOURCE":"}","COUNT":1}', '{"x":{"y":[1]},"COUNT":1}', '{"x":"{","COUNT":1}']
+    broken = ['{"COUNT":1} x', '{"COUNT":1}}', '{"COUNT":1}] }', '{"COUNT":1},{"COUNT":1}', '{"COUNT":1}{', '{"COUNT":1}\u00a0', '\f{"COUNT":1}',
+              '\ufeff{"COUNT":1}', '{COUNT}', '[{"COUNT":1}]', '{"COUNT":1', '"{}"', '', ' ']
+    df = decode_counted_messages(spark.createDataFrame([(v,) for v in [*whole, *broken, None]], "value string"))
+    errors = {r["value"]: r["error"] for r in df.collect()}
+    assert errors == dict.fromkeys(whole) | dict.fromkeys(broken, "not_object") | {None: "null_value"}
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RLIKE.* OR .*concat\(\[", plan)  # parsed again only if the pattern doesn't hold
+
+
 def test_decode_edge_cases(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(EDGE_VALUES)], "i int, value string")
     got = decode_counted_messages(df).select(
